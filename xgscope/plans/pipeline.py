@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xgscope.operators import clean, load
+from xgscope.operators import clean, load, profile
+from xgscope.plans import analyses
 from xgscope.operators.constraints import check_constraints
 from xgscope.sources.feeds import read_feed
 from xgscope.sources.payloads import ingest_team_history
@@ -62,6 +63,9 @@ class Feeds:
     team_payloads: DataFrame
 
 
+FEED_NAMES = tuple(f.name for f in fields(Feeds))
+
+
 def read_feeds(spark: SparkSession, feeds_dir: str) -> Feeds:
     return Feeds(**{f.name: read_feed(spark, feeds_dir, f.name) for f in fields(Feeds)})
 
@@ -197,3 +201,96 @@ def warehouse_from_feeds(spark: SparkSession, feeds_dir: str) -> Warehouse:
             load_warehouse(spark, root, staged)
             _BUILT[key] = root
     return read_warehouse(spark, root)
+
+
+def refresh_warehouse(spark: SparkSession, feeds_dir: str, root: str) -> DataFrame:
+    """Clean the feeds and load them into the warehouse at ``root``, as one restartable job.
+
+    The processed datasets are rewritten in full (never appended) and the
+    load publishes all six tables together or not at all, so a run stopped
+    anywhere leaves either the previous warehouse or the new one visible, and
+    running again gives the same tables as one uninterrupted run. Returns
+    each table's row count in the current warehouse.
+    """
+    staged = write_processed(spark, os.path.join(root, "_processed"), clean_feeds(read_feeds(spark, feeds_dir)))
+    load_warehouse(spark, root, staged)
+    return table_counts(read_warehouse(spark, root))
+
+
+def table_counts(wh: Warehouse) -> DataFrame:
+    """Row count per warehouse table."""
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+        for name, df in wh.tables().items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def categorical_columns(feeds: Feeds) -> list[tuple[str, DataFrame, list[str]]]:
+    """The categorical columns whose distinct values are profiled."""
+    return [
+        ("shots", feeds.shot_feed, ["result", "situation", "shotType", "h_a"]),
+        ("players", feeds.player_feed, ["position"]),
+    ]
+
+
+def counted_columns(feeds: Feeds) -> list[tuple[str, DataFrame, list[str]]]:
+    """The columns whose value frequencies are profiled, raw and cleaned."""
+    return [
+        ("matches", feeds.match_feed, ["season", "isResult"]),
+        ("shots", feeds.shot_feed, ["result", "h_a"]),
+        ("shots", clean.clean_shots(feeds.shot_feed), ["is_goal"]),
+        ("players", clean.clean_players(feeds.player_feed), ["position"]),
+    ]
+
+
+def xg_columns(feeds: Feeds) -> list[tuple[str, DataFrame, str]]:
+    """The xG columns whose ranges are profiled."""
+    return [("shots", feeds.shot_feed, "xG"), ("players", feeds.player_feed, "xG")]
+
+
+def profile_raw_feeds(feeds: Feeds, folder: str) -> DataFrame:
+    """Column profiles of the raw matches, shots, players and team stats.
+
+    The exploration side outputs (distinct values, value counts, xG ranges,
+    multi-club players, dict keys and parse failures, first rows of each
+    dataset) are written as Parquet tables under ``folder``.
+    """
+    history = ingest_team_history(feeds.team_payloads)
+    datasets = {"matches": feeds.match_feed, "shots": feeds.shot_feed, "players": feeds.player_feed,
+                "team_stats": history}
+    side = {
+        "distinct_values": profile.profile_distinct_values(categorical_columns(feeds)),
+        "value_counts": profile.profile_value_counts(counted_columns(feeds)),
+        "xg_ranges": profile.profile_ranges(xg_columns(feeds)),
+        "multi_team_players": profile.multi_team_players(feeds.player_feed),
+        "dict_keys": profile.profile_dict_keys(feeds.match_feed, clean.DICT_COLUMNS),
+        "sample_matches": profile.profile_sample(feeds.match_feed, ["id", "fetched_at"]),
+        "sample_shots": profile.profile_sample(feeds.shot_feed, ["id", "fetched_at"]),
+        "sample_players": profile.profile_sample(feeds.player_feed, ["id", "season", "league", "fetched_at"]),
+        "sample_team_stats": profile.profile_sample(
+            history.drop("ppda", "ppda_allowed"), ["league", "season", "team_name", "date", "fetched_at"]
+        ),
+    }
+    for name, df in side.items():
+        profile.write_side_output(df, folder, name)
+    columns = [
+        profile.profile_columns(df).select(F.lit(name).alias("dataset"), "*") for name, df in datasets.items()
+    ]
+    return reduce(DataFrame.unionByName, columns)
+
+
+def run_analysis_scripts(spark: SparkSession, wh: Warehouse, folder: str) -> DataFrame:
+    """Write each of the seventeen analyses (default parameters) as its own Parquet table.
+
+    A rerun into the same folder replaces the results. Returns one row per
+    analysis with the row count of its written table.
+    """
+    counts = []
+    for name, build in analyses.ANALYSES.items():
+        path = os.path.join(folder, name)
+        build(wh).write.mode("overwrite").parquet(path)
+        counts.append(
+            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("query"), "rows")
+        )
+    return reduce(DataFrame.unionByName, counts)
