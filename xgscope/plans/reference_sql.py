@@ -28,7 +28,9 @@ def reference_sql() -> dict[str, str]:
         if text.startswith(_PREFIX_MARK):
             first, _, body = text.partition("\n")
             parts = [_read(f"{p.strip()}.part.sql") for p in first[len(_PREFIX_MARK):].split(",")]
-            text = "WITH " + ",\n".join(p.strip().rstrip(",") for p in parts) + ",\n" + body.strip()
-            text = text.replace(",\nWITH ", ",\n")
+            prefix = "WITH " + ",\n".join(p.strip().rstrip(",") for p in parts)
+            body = body.strip()
+            joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
+            text = prefix + joiner + body
         out[entry.name[: -len(".sql")]] = text
     return out
