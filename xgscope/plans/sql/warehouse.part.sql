@@ -96,6 +96,10 @@ shot_latest AS (
       coalesce(result = 'Goal', false) AS is_goal,
       CASE WHEN situation IN ('', 'None', 'NA', 'null', 'nan') THEN NULL ELSE situation END AS situation,
       CASE WHEN shotType IN ('', 'None', 'NA', 'null', 'nan') THEN NULL ELSE shotType END AS body_part,
+      CASE WHEN result IN ('', 'None', 'NA', 'null', 'nan') THEN NULL ELSE result END AS result,
+      minute, round_even(X * 10000, 0) / 10000 AS x, round_even(Y * 10000, 0) / 10000 AS y,
+      CASE WHEN player_assisted IN ('', 'None', 'NA', 'null', 'nan') THEN NULL ELSE player_assisted END AS player_assisted,
+      CASE WHEN lastAction IN ('', 'None', 'NA', 'null', 'nan') THEN NULL ELSE lastAction END AS last_action,
       row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) AS n
     FROM shot_feed
     WHERE result IS DISTINCT FROM 'OwnGoal') WHERE n = 1
@@ -103,7 +107,8 @@ shot_latest AS (
 team_by_name AS (SELECT team_name, max(team_id) AS team_id FROM teams_w GROUP BY team_name),
 shots_w AS (
   SELECT s.shot_id, s.match_id, s.player_id, t.team_id, CAST(s.xg AS DECIMAL(6,4)) AS xg_value,
-         CAST(round(s.xg * 10000) AS BIGINT) AS xg_units, s.is_goal, s.situation, s.body_part
+         CAST(round(s.xg * 10000) AS BIGINT) AS xg_units, s.is_goal, s.result, s.situation, s.body_part, s.minute,
+         CAST(s.x AS DECIMAL(5,4)) AS x_coord, CAST(s.y AS DECIMAL(5,4)) AS y_coord, s.player_assisted, s.last_action
   FROM shot_latest s
   JOIN team_by_name t ON t.team_name = s.shooter_team
   WHERE s.shooter_team NOT IN ('', 'None', 'NA', 'null', 'nan')
