@@ -20,6 +20,7 @@ from xgscope.operators import clean, constraints, load, profile
 from xgscope.plans import analyses, pipeline, reports, views
 from xgscope.sources import payloads, stage_csv, warehouse
 from xgscope.sources.feeds import read_feed
+from xgscope.streaming import shots as shots_stream
 
 
 def _wh(spark: SparkSession, feeds_dir: str) -> warehouse.Warehouse:
@@ -368,3 +369,30 @@ def report_situations(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def run_report_command(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The ``situations 2023/24`` command."""
     return reports.run_report_command(_wh(spark, feeds_dir), "situations", ["2023/24"])
+
+
+# -- streaming --------------------------------------------------------------
+
+
+def _stream_shot_feed(spark: SparkSession, feeds_dir: str) -> tuple[warehouse.Warehouse, str]:
+    """Stream the whole shot feed into fresh shot and match logs; return the warehouse and log root."""
+    wh = _wh(spark, feeds_dir)
+    root = warehouse.new_folder(spark, "shot-stream")
+    schema = read_feed(spark, feeds_dir, "shot_feed").schema
+    # A one-character class turns the file name into a glob, which the file stream source needs.
+    source = os.path.join(feeds_dir, "shot_feed.parque[t]")
+    stream = shots_stream.read_shot_stream(spark, source, schema)
+    shots_stream.start_shot_stream(spark, stream, wh, root).awaitTermination()
+    return wh, root
+
+
+def stream_shot_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The shot table kept by the stream once the whole shot feed has streamed."""
+    wh, root = _stream_shot_feed(spark, feeds_dir)
+    return shots_stream.current_shots(spark, root, wh)
+
+
+def stream_match_xg(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per-match shot-xG verdicts kept by the stream once the whole shot feed has streamed."""
+    wh, root = _stream_shot_feed(spark, feeds_dir)
+    return shots_stream.current_match_shadow(spark, root, wh)

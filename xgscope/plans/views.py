@@ -138,19 +138,25 @@ SHADOW_COLUMNS = [
 ]
 
 
-def v_match_shadow(wh: Warehouse, draw_gap: float = 1) -> DataFrame:
-    """Each match with a shot: actual score beside its shot-xG score, winners and a luck verdict.
+def match_side_xg(shots: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per match with a shot: the exact xG sums of home shots (``hx``) and away shots (``ax``).
 
-    Each side's xG is r2 of its shots' xG sum and NULL when that side took no
-    shot; winners and verdict compare the rounded values.
+    A side without shots has a NULL sum. Shots are first summed per (match,
+    team), so the join to matches sees at most two rows per match.
     """
-    sides = team_match_totals(wh).join(
-        wh.matches.select("match_id", "home_team_id", "away_team_id"), "match_id"
+    per_team = shots.groupBy("match_id", "team_id").agg(
+        F.sum("xg_value").alias("xg"), F.count(F.lit(1)).alias("n")
     )
-    per_match = sides.groupBy("match_id").agg(
+    sides = per_team.join(matches.select("match_id", "home_team_id", "away_team_id"), "match_id")
+    return sides.groupBy("match_id").agg(
         F.sum(F.when(F.col("team_id") == F.col("home_team_id"), F.col("xg"))).alias("hx"),
         F.sum(F.when(F.col("team_id") == F.col("away_team_id"), F.col("xg"))).alias("ax"),
+        F.sum("n").alias("shots"),
     )
+
+
+def shadow_from_sides(wh: Warehouse, per_match: DataFrame, draw_gap: float = 1) -> DataFrame:
+    """The match-shadow rows for matches with side xG sums ``hx`` and ``ax``."""
     m = match_frame(wh, wh.matches).join(per_match, "match_id")
     hx = round_decimal(F.col("hx"), 2)
     ax = round_decimal(F.col("ax"), 2)
@@ -164,6 +170,15 @@ def v_match_shadow(wh: Warehouse, draw_gap: float = 1) -> DataFrame:
     )
 
 
+def v_match_shadow(wh: Warehouse, draw_gap: float = 1) -> DataFrame:
+    """Each match with a shot: actual score beside its shot-xG score, winners and a luck verdict.
+
+    Each side's xG is r2 of its shots' xG sum and NULL when that side took no
+    shot; winners and verdict compare the rounded values.
+    """
+    return shadow_from_sides(wh, match_side_xg(wh.shots, wh.matches), draw_gap)
+
+
 def conversion_columns() -> list[Column]:
     """avg_xg_per_shot = r4(X / N), actual_conv_rate = r4(G / N)."""
     return [
