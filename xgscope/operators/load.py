@@ -51,14 +51,16 @@ def _outcome(present: Column, reason: Column) -> tuple[Column, Column]:
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "fetched_at") -> DataFrame:
     """One row per key: the one with the greatest ``order`` value.
 
-    A grouped ``max_by`` aggregates map-side, so a key delivered many times
-    never gathers in one task. Rows tied on ``order`` for one key are copies of
-    each other; the full row text breaks any remaining tie deterministically.
+    The greatest ``struct(order, *row)`` is taken with a grouped ``max``, which
+    aggregates map-side, so a key delivered many times never gathers in one
+    task. Rows tied on ``order`` for one key are copies of each other; the
+    rest of the row settles any remaining tie the same way on every run.
     """
-    rest = [c for c in df.columns if c not in keys]
-    row = F.struct(*rest)
-    picked = df.groupBy(*keys).agg(F.max_by(row, F.struct(F.col(order), F.to_json(row))).alias("r"))
-    return picked.select(*keys, "r.*")
+    rest = [c for c in df.columns if c not in keys and c != order]
+    picked = df.groupBy(*keys).agg(F.max(F.struct(F.col(order).alias("_order"), *rest)).alias("r"))
+    return picked.select(*keys, F.col("r._order").alias(order), *[F.col(f"r.{c}") for c in rest]).select(
+        *df.columns
+    )
 
 
 def load_seasons(existing: DataFrame, incoming: DataFrame) -> LoadResult:
@@ -94,9 +96,8 @@ def load_teams(existing: DataFrame, incoming: DataFrame) -> LoadResult:
 
 def latest_players(clean_players: DataFrame) -> DataFrame:
     """Each player's latest row: greatest season_name, then latest fetch, then greatest league."""
-    row = F.struct("full_name", "position", "team_name", "season_name", "league")
-    order = F.struct("season_name", "fetched_at", "league", F.to_json(row))
-    return clean_players.groupBy("player_id").agg(F.max_by(row, order).alias("p")).select(
+    latest = F.max(F.struct("season_name", "fetched_at", "league", "full_name", "position", "team_name"))
+    return clean_players.groupBy("player_id").agg(latest.alias("p")).select(
         "player_id", "p.full_name", "p.position", "p.team_name", "p.season_name", "p.league"
     )
 

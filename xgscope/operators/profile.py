@@ -114,20 +114,23 @@ def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: exact row and NULL counts and a HyperLogLog++ distinct-value estimate.
 
     ``rsd`` is the estimator's relative standard deviation; 0.01 keeps the
-    estimate well inside 5% of the true count with a few kilobytes of state
-    per column, merged map-side.
+    estimate well inside 5% of the true count. The table is unpivoted to
+    (column, 64-bit hash of the value) so that each column gets one sketch of
+    a few kilobytes, merged map-side, instead of one aggregate holding every
+    column's sketch at once; a NULL value stays NULL.
     """
-    total = F.count(F.lit(1))
-    rows = [
+    long = df.select(F.inline(F.array(*[
         F.struct(
             F.lit(f.name).alias("column"),
-            total.alias("rows"),
-            F.count_if(F.col(f"`{f.name}`").isNull()).alias("nulls"),
-            F.approx_count_distinct(F.col(f"`{f.name}`"), rsd).alias("approx_distinct"),
+            F.when(F.col(f"`{f.name}`").isNotNull(), F.xxhash64(F.col(f"`{f.name}`"))).alias("value"),
         )
         for f in df.schema.fields
-    ]
-    return _inline_rows(df, rows)
+    ])))
+    return long.groupBy("column").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.approx_count_distinct("value", rsd).alias("approx_distinct"),
+    )
 
 
 def approx_quantiles(

@@ -94,14 +94,13 @@ def ingest_players_payload(payloads: DataFrame) -> DataFrame:
 def latest_match_list(matches: DataFrame) -> DataFrame:
     """The latest-fetched row per match id of a nested match list.
 
-    A grouped ``max_by`` keeps this a partial (map-side) aggregation, so a
-    fixture fetched many times never gathers in one task.
+    The greatest ``struct(fetched_at, *row)`` per id is a grouped ``max``, a
+    partial (map-side) aggregation, so a fixture fetched many times never
+    gathers in one task; equal fetch times are settled by the rest of the row.
     """
-    cols = [c for c in matches.columns if c != "id"]
-    latest = matches.groupBy("id").agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", F.to_json(F.struct(*cols)))).alias("m")
-    )
-    return latest.select("id", "m.*")
+    cols = [c for c in matches.columns if c not in ("id", "fetched_at")]
+    latest = matches.groupBy("id").agg(F.max(F.struct("fetched_at", *cols)).alias("m"))
+    return latest.select("id", *[F.col(f"m.{c}") for c in cols], "m.fetched_at")
 
 
 def ingest_shots_payload(shot_payloads: DataFrame, match_list: DataFrame) -> DataFrame:
