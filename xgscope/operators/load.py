@@ -205,13 +205,13 @@ def match_day_lookup(matches: DataFrame) -> DataFrame:
     into an equi-join key instead of an OR condition.
     """
     day = F.to_date("match_date").alias("_day")
-    home = matches.select(day, F.lit("h").alias("h_a"), F.col("home_team_id").alias("_team_id"), "match_id")
-    away = matches.select(day, F.lit("a").alias("h_a"), F.col("away_team_id").alias("_team_id"), "match_id")
+    home = matches.select(day, F.lit("h").alias("h_a"), F.col("home_team_id").alias("_team_id"), "match_id", "match_date")
+    away = matches.select(day, F.lit("a").alias("h_a"), F.col("away_team_id").alias("_team_id"), "match_id", "match_date")
     return (
         home.unionByName(away)
         .filter(F.col("_day").isNotNull() & F.col("_team_id").isNotNull())
         .groupBy("_day", "h_a", "_team_id")
-        .agg(F.min("match_id").alias("match_id"))
+        .agg(F.min("match_id").alias("match_id"), F.min_by("match_date", "match_id").alias("_kickoff"))
     )
 
 
@@ -226,7 +226,9 @@ def load_team_match_stats(
 
     ``team_name`` must be the decimal text of a known team id (else no_team);
     the fixture is the smallest match that calendar day with the team on the
-    row's side (else no_match). The latest fetch wins per (match, team).
+    row's side (else no_match). The latest fetch wins per (match, team); when
+    one fetch holds several entries for the same fixture (an entry dated onto
+    another match's day), the one whose kick-off equals the fixture's wins.
     """
     tid = F.col("team_name").try_cast("bigint")
     with_id = clean_stats.withColumn(
@@ -244,12 +246,13 @@ def load_team_match_stats(
     )
     located = located.withColumn("_reason", reason)
 
-    placed = latest_per_key(
-        located.filter(F.col("_reason").isNull()).withColumnRenamed("_team_id", "team_id").drop(
-            "_known", "_day", "_reason"
-        ),
-        ["match_id", "team_id"],
+    candidates = (
+        located.filter(F.col("_reason").isNull())
+        .withColumnRenamed("_team_id", "team_id")
+        .withColumn("_pick", F.struct("fetched_at", F.coalesce(F.col("match_date") == F.col("_kickoff"), F.lit(False))))
+        .drop("_known", "_day", "_reason", "_kickoff")
     )
+    placed = latest_per_key(candidates, ["match_id", "team_id"], "_pick").drop("_pick")
     placed = placed.join(_flagged(existing, ["match_id", "team_id"], "_present"), ["match_id", "team_id"], "left")
     present = F.coalesce(F.col("_present"), F.lit(False))
     placed = placed.select("*", *_outcome(present, F.lit(None).cast("string")))

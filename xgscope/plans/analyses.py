@@ -332,3 +332,32 @@ ANALYSES = {
     "form_volatility": form_volatility,
 }
 """The seventeen analyses with their default parameters, by name."""
+
+
+def team_match_xg_gap(wh: Warehouse) -> DataFrame:
+    """Per team and season: the provider's team-history xG beside the summed xG of the team's shots.
+
+    Over the team-matches that have a stored team-history row, ``stats_xg`` sums
+    the history's ``xg_for`` and ``shot_xg`` the warehouse shots of that team in
+    those matches (0 when it took none); ``xg_gap = stats_xg - shot_xg``. All
+    three are exact sums rounded to two places. Large gaps point at shots the
+    load could not place, or at disagreement between the provider's figures.
+    """
+    shots = views.team_match_totals(wh).select("match_id", "team_id", F.col("xg").alias("shot_xg"))
+    per_match = (
+        wh.team_match_stats.select("match_id", "team_id", "xg_for")
+        .join(shots, ["match_id", "team_id"], "left")
+        .withColumn("shot_xg", F.coalesce(F.col("shot_xg"), F.lit(0)))
+    )
+    named = views.with_season(per_match, wh).join(wh.teams.select("team_id", "team_name"), "team_id")
+    grouped = named.groupBy("team_name", "season_name").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("xg_for").alias("stats_xg"),
+        F.sum("shot_xg").alias("shot_xg"),
+    )
+    return grouped.select(
+        "team_name", "season_name", "matches",
+        round_decimal(F.col("stats_xg"), 2, 12).alias("stats_xg"),
+        round_decimal(F.col("shot_xg"), 2, 12).alias("shot_xg"),
+        round_decimal(F.col("stats_xg") - F.col("shot_xg"), 2, 12).alias("xg_gap"),
+    ).orderBy(F.abs(F.col("xg_gap")).desc(), "team_name", "season_name")

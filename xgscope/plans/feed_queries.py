@@ -336,6 +336,10 @@ def form_volatility(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return analyses.form_volatility(_wh(spark, feeds_dir))
 
 
+def team_match_xg_gap(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analyses.team_match_xg_gap(_wh(spark, feeds_dir))
+
+
 def run_analysis_scripts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Write all seventeen analyses as tables; return each one's row count."""
     return pipeline.run_analysis_scripts(

@@ -115,4 +115,33 @@ shots_w AS (
     AND s.xg IS NOT NULL AND NOT isnan(s.xg)
     AND s.match_id IN (SELECT match_id FROM matches_w)
     AND s.player_id IN (SELECT player_id FROM players_w)
+),
+team_history AS (
+  SELECT e.key AS team_name, p.league, p.season, p.fetched_at,
+    json_extract_string(h.value, '$.h_a') AS h_a,
+    TRY_CAST(json_extract(h.value, '$.xG') AS DOUBLE) AS xg,
+    json_extract_string(h.value, '$.date') AS date_text
+  FROM team_payloads p, json_each(p.payload) e, json_each(json_extract(e.value, '$.history')) h
+  WHERE json_valid(p.payload)
+),
+day_lookup AS (
+  SELECT CAST(match_ts AS DATE) AS day, 'h' AS h_a, home_team_id AS team_id, min(match_id) AS match_id,
+    arg_min(match_ts, match_id) AS kickoff
+  FROM matches_w WHERE match_ts IS NOT NULL GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT CAST(match_ts AS DATE), 'a', away_team_id, min(match_id), arg_min(match_ts, match_id)
+  FROM matches_w WHERE match_ts IS NOT NULL GROUP BY 1, 2, 3
+),
+stats_w AS (
+  SELECT match_id, team_id, xg_for FROM (
+    SELECT d.match_id, d.team_id, CAST(t.xg4 AS DECIMAL(6,4)) AS xg_for,
+      row_number() OVER (PARTITION BY d.match_id, d.team_id
+                         ORDER BY t.fetched_at DESC, coalesce(t.ts = d.kickoff, false) DESC, t.ts DESC, t.xg4 DESC) AS n
+    FROM (SELECT *, round_even(xg * 10000, 0) / 10000 AS xg4,
+            CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+                 THEN TRY_CAST(date_text AS TIMESTAMP) END AS ts
+          FROM team_history) t
+    JOIN teams_w k ON CAST(k.team_id AS VARCHAR) = t.team_name
+    JOIN day_lookup d ON d.team_id = k.team_id AND d.h_a = t.h_a AND d.day = CAST(t.ts AS DATE)
+  ) WHERE n = 1
 )
