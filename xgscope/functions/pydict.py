@@ -52,7 +52,13 @@ def pydict_to_json(col: Column | str) -> Column:
     """Rewrite Python-literal dict text as JSON text (NULL for NULL input)."""
     c = F.col(col) if isinstance(col, str) else col
     tokens = F.regexp_extract_all(c, F.lit(_TOKENS), 0)
-    return F.array_join(F.transform(tokens, _json_token), "")
+
+    def rewrite(t: Column, i: Column) -> Column:
+        # Python allows a comma before the closing brace; JSON does not.
+        trailing = (t == ",") & (F.try_element_at(tokens, i + 2) == "}")
+        return F.when(trailing, F.lit("")).otherwise(_json_token(t))
+
+    return F.array_join(F.transform(tokens, rewrite), "")
 
 
 def parse_pydict(col: Column | str) -> Column:
