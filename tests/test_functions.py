@@ -22,6 +22,9 @@ DICT_TEXTS = [
     "{'id': '1', 'title': 'A\\xa0B', 'short_title': 'AB'}",
     "{'h': None, 'a': '1.0'}",
     "{'a': True, 'b': 1.5, 'c': -2, 'd': False}",
+    "{'n': 1, 'm': 0, 'e': 1e-3, 'p': +4}",
+    "{'a': [1]}",
+    "{1: 'x'}",
     "{'a': 'it\\'s'}",
     "{'a': \"St. Mary's\"}",
     "{'a': 'x \"q\" y'}",
@@ -39,13 +42,29 @@ DICT_TEXTS = [
 
 
 def _expected(text):
+    """The map a dict text denotes: quoted-string keys; string, number, None, True or False values.
+
+    Numbers keep their written text; anything else (lists, names, bare-number
+    keys, broken text) makes the whole text unparseable, giving an empty map.
+    """
     try:
-        value = ast.literal_eval(text) if text else {}
-    except (ValueError, SyntaxError):
+        node = ast.parse(text, mode="eval").body if text else None
+    except SyntaxError:
         return {}
-    if not isinstance(value, dict):
+    if not isinstance(node, ast.Dict):
         return {}
-    return {k: None if v is None else str(v) for k, v in value.items()}
+    out = {}
+    for k, v in zip(node.keys, node.values):
+        if not (isinstance(k, ast.Constant) and isinstance(k.value, str)):
+            return {}
+        number = v.operand if isinstance(v, ast.UnaryOp) and isinstance(v.op, (ast.UAdd, ast.USub)) else v
+        if isinstance(v, ast.Constant) and (v.value is None or isinstance(v.value, (str, bool))):
+            out[k.value] = None if v.value is None else str(v.value)
+        elif isinstance(number, ast.Constant) and type(number.value) in (int, float):
+            out[k.value] = ast.get_source_segment(text, v)
+        else:
+            return {}
+    return out
 
 
 def test_dict_parser_agrees_with_python(spark):

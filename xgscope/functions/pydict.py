@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 _TOKENS = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[A-Za-z0-9_.+\-]+|\S"""
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_WORD = r"^[A-Za-z_]"
 _INVALID = "#"
 """Stand-in for a token Python would reject, so that the JSON parse fails too."""
 
@@ -32,19 +31,21 @@ def _hex_escapes(s: Column) -> Column:
 
 
 def _json_token(t: Column) -> Column:
-    single = F.regexp_replace(
-        F.regexp_replace(_hex_escapes(_inner(t)), r"\\'", "'"), r'(?<!\\)"', r'\\"'
+    inner = _inner(t)
+    plain = ~inner.contains("\\") & ~inner.contains('"')
+    single = F.when(plain, inner).otherwise(
+        F.regexp_replace(F.regexp_replace(_hex_escapes(inner), r"\\'", "'"), r'(?<!\\)"', r'\\"')
     )
-    double = F.regexp_replace(_hex_escapes(_inner(t)), r"\\'", "'")
+    double = F.when(~inner.contains("\\"), inner).otherwise(F.regexp_replace(_hex_escapes(inner), r"\\'", "'"))
     quoted = F.length(t) >= 2
     return (
         F.when(t.startswith("'") & t.endswith("'") & quoted, F.concat(F.lit('"'), single, F.lit('"')))
         .when(t.startswith('"') & t.endswith('"') & quoted, F.concat(F.lit('"'), double, F.lit('"')))
+        .when(t.isin("{", "}", ":", ","), t)
         .when(t == "None", F.lit("null"))
         .when(t.isin("True", "False"), F.concat(F.lit('"'), t, F.lit('"')))
         .when(t.rlike(_NUMBER), F.concat(F.lit('"'), t, F.lit('"')))
-        .when(t.rlike(_WORD) | t.startswith("'") | t.startswith('"'), F.lit(_INVALID))
-        .otherwise(t)
+        .otherwise(F.lit(_INVALID))
     )
 
 
@@ -54,9 +55,12 @@ def pydict_to_json(col: Column | str) -> Column:
     tokens = F.regexp_extract_all(c, F.lit(_TOKENS), 0)
 
     def rewrite(t: Column, i: Column) -> Column:
+        following = F.try_element_at(tokens, i + 2)
         # Python allows a comma before the closing brace; JSON does not.
-        trailing = (t == ",") & (F.try_element_at(tokens, i + 2) == "}")
-        return F.when(trailing, F.lit("")).otherwise(_json_token(t))
+        trailing = (t == ",") & (following == "}")
+        # Keys must be quoted strings; a bare number before a colon is a key.
+        number_key = t.rlike(_NUMBER) & (following == ":")
+        return F.when(trailing, F.lit("")).when(number_key, F.lit(_INVALID)).otherwise(_json_token(t))
 
     return F.array_join(F.transform(tokens, rewrite), "")
 

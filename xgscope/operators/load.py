@@ -5,16 +5,21 @@ and one incoming row per key survives (the latest fetch). Players are the one
 upsert. Key lookups that a row-at-a-time loader would do through dicts are
 joins here; Spark picks broadcast or sort-merge from the tables' sizes, and
 adaptive execution splits a hot join key (such as the placeholder shooter id)
-across tasks.
-
-Each loader returns the new table and an ``outcomes`` frame with one row per
-incoming key: ``outcome`` is inserted, already_present or skipped, and
-``reason`` names the skip.
+across tasks. The stored-key check runs right after the latest-row
+aggregation on the same key, so it reuses that shuffle.
+
+A loader returns a :class:`LoadResult`: one *marked* row per incoming key,
+holding its ``outcome`` (inserted, already_present or skipped), the skip
+``reason`` and the typed columns of the row to insert, plus the rule that
+turns marked rows into the new table. Writing the marked rows once and
+deriving both the table and the load report from the written copy runs each
+merge once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,10 +31,25 @@ SKIPPED = "skipped"
 
 @dataclass(frozen=True)
 class LoadResult:
-    """A loaded table and the outcome of each incoming key."""
+    """Marked incoming rows of one table and how the new table follows from them."""
+
+    marked: DataFrame
+    build: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...] = ()
+
+    @property
+    def table(self) -> DataFrame:
+        """The table after the merge."""
+        return self.build(self.marked)
+
+    @property
+    def outcomes(self) -> DataFrame:
+        """One row per incoming key: its key columns, outcome and reason."""
+        return self.marked.filter(F.col("outcome").isNotNull()).select(*self.keys, "outcome", "reason")
 
-    table: DataFrame
-    outcomes: DataFrame
+    def with_marked(self, marked: DataFrame) -> LoadResult:
+        """The same merge over a copy of the marked rows (for example, written and read back)."""
+        return replace(self, marked=marked)
 
     def report(self, name: str) -> DataFrame:
         """Counts per (outcome, reason) for this table."""
@@ -45,7 +65,16 @@ def _flagged(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
 
 def _outcome(present: Column, reason: Column) -> tuple[Column, Column]:
     outcome = F.when(present, F.lit(PRESENT)).when(reason.isNotNull(), F.lit(SKIPPED)).otherwise(F.lit(INSERTED))
-    return outcome.alias("outcome"), F.when(~present, reason).alias("reason")
+    return outcome.alias("outcome"), F.when(~present, reason).cast("string").alias("reason")
+
+
+def _insert_missing(existing: DataFrame, cols: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Build rule of insert-if-absent tables: stored rows plus the rows marked inserted."""
+    def build(marked: DataFrame) -> DataFrame:
+        new = marked.filter(F.col("outcome") == INSERTED).select(*cols)
+        return existing.select(*cols).unionByName(new)
+
+    return build
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "fetched_at") -> DataFrame:
@@ -70,28 +99,30 @@ def load_seasons(existing: DataFrame, incoming: DataFrame) -> LoadResult:
     new rows with one ordered window is cheap.
     """
     key = ["season_name", "league"]
+    cols = ["season_id", "season_name", "league", "country", "start_date", "end_date"]
     inc = latest_per_key(incoming.withColumn("_o", F.lit(0)), key, "_o").drop("_o")
     marked = inc.join(_flagged(existing, key, "_present"), key, "left")
     present = F.coalesce(F.col("_present"), F.lit(False))
-    outcomes = marked.select(*key, *_outcome(present, F.lit(None).cast("string")))
-    new = marked.filter(~present).drop("_present")
-    top = existing.agg(F.coalesce(F.max("season_id"), F.lit(0)).cast("bigint")).scalar()
-    numbered = new.withColumn(
-        "season_id", top + F.row_number().over(Window.orderBy(*key)).cast("bigint")
-    )
-    cols = ["season_id", "season_name", "league", "country", "start_date", "end_date"]
-    return LoadResult(existing.select(*cols).unionByName(numbered.select(*cols)), outcomes)
+    marked = marked.select(*key, "country", "start_date", "end_date", *_outcome(present, F.lit(None)))
+
+    def build(m: DataFrame) -> DataFrame:
+        top = existing.agg(F.coalesce(F.max("season_id"), F.lit(0)).cast("bigint")).scalar()
+        new = m.filter(F.col("outcome") == INSERTED).withColumn(
+            "season_id", top + F.row_number().over(Window.orderBy(*key)).cast("bigint")
+        )
+        return existing.select(*cols).unionByName(new.select(*cols))
+
+    return LoadResult(marked, build, tuple(key))
 
 
 def load_teams(existing: DataFrame, incoming: DataFrame) -> LoadResult:
     """Insert teams whose id is not stored yet; stored rows win."""
     key = ["team_id"]
+    cols = ["team_id", "team_name", "short_name", "country", "league"]
     marked = incoming.join(_flagged(existing, key, "_present"), key, "left")
     present = F.coalesce(F.col("_present"), F.lit(False))
-    outcomes = marked.select(*key, *_outcome(present, F.lit(None).cast("string")))
-    cols = ["team_id", "team_name", "short_name", "country", "league"]
-    new = marked.filter(~present).select(*cols)
-    return LoadResult(existing.select(*cols).unionByName(new), outcomes)
+    marked = marked.select(*cols, *_outcome(present, F.lit(None)))
+    return LoadResult(marked, _insert_missing(existing, cols), tuple(key))
 
 
 def latest_players(clean_players: DataFrame) -> DataFrame:
@@ -103,7 +134,10 @@ def latest_players(clean_players: DataFrame) -> DataFrame:
 
 
 def load_players(existing: DataFrame, latest: DataFrame) -> LoadResult:
-    """Upsert: incoming name and position replace stored ones, even when NULL; nationality is kept."""
+    """Upsert: incoming name and position replace stored ones, even when NULL; nationality is kept.
+
+    Stored players that are not incoming keep their row and have no outcome.
+    """
     inc = latest.select("player_id", "full_name", "position", F.lit(True).alias("_in"))
     old = existing.select(
         "player_id",
@@ -115,34 +149,43 @@ def load_players(existing: DataFrame, latest: DataFrame) -> LoadResult:
     both = inc.join(old, "player_id", "full_outer")
     incoming = F.coalesce(F.col("_in"), F.lit(False))
     stored = F.coalesce(F.col("_stored"), F.lit(False))
-    table = both.select(
+    outcome, reason = _outcome(stored, F.lit(None))
+    marked = both.select(
         "player_id",
         F.when(incoming, F.col("full_name")).otherwise(F.col("_old_name")).alias("full_name"),
         F.when(incoming, F.col("position")).otherwise(F.col("_old_position")).alias("position"),
         "nationality",
+        F.when(incoming, outcome).alias("outcome"),
+        reason,
     )
-    outcomes = both.filter(incoming).select("player_id", *_outcome(stored, F.lit(None).cast("string")))
-    return LoadResult(table, outcomes)
+    cols = ["player_id", "full_name", "position", "nationality"]
+    return LoadResult(marked, lambda m: m.select(*cols), ("player_id",))
+
+
+MATCH_COLUMNS = [
+    "match_id", "season_id", "home_team_id", "away_team_id", "match_date", "gw", "home_goals",
+    "away_goals", "home_xg", "away_xg", "forecast_w", "forecast_d", "forecast_l",
+]
 
 
 def load_matches(existing: DataFrame, clean_matches: DataFrame, seasons: DataFrame, teams: DataFrame) -> LoadResult:
     """Insert fixtures: latest fetch per match id, season id resolved, unknown seasons or teams skipped."""
-    latest = latest_per_key(clean_matches, ["match_id"])
+    latest = latest_per_key(clean_matches, ["match_id"]).join(
+        _flagged(existing, ["match_id"], "_present"), "match_id", "left"
+    )
     season_ids = seasons.select("season_name", "league", "season_id")
     known = teams.select("team_id").distinct()
     resolved = (
         latest.join(season_ids, ["season_name", "league"], "left")
         .join(known.select(F.col("team_id").alias("home_team_id"), F.lit(True).alias("_home")), "home_team_id", "left")
         .join(known.select(F.col("team_id").alias("away_team_id"), F.lit(True).alias("_away")), "away_team_id", "left")
-        .join(_flagged(existing, ["match_id"], "_present"), "match_id", "left")
     )
     reason = (
         F.when(F.col("season_id").isNull(), F.lit("no_season"))
         .when(F.col("_home").isNull() | F.col("_away").isNull(), F.lit("no_team"))
     )
     present = F.coalesce(F.col("_present"), F.lit(False))
-    marked = resolved.select("*", *_outcome(present, reason))
-    new = marked.filter(F.col("outcome") == INSERTED).select(
+    marked = resolved.select(
         "match_id", "season_id", "home_team_id", "away_team_id", "match_date",
         F.lit(None).cast("int").alias("gw"), "home_goals", "away_goals",
         F.col("home_xg").try_cast("decimal(6,4)").alias("home_xg"),
@@ -150,9 +193,9 @@ def load_matches(existing: DataFrame, clean_matches: DataFrame, seasons: DataFra
         F.col("forecast_w").try_cast("decimal(5,4)").alias("forecast_w"),
         F.col("forecast_d").try_cast("decimal(5,4)").alias("forecast_d"),
         F.col("forecast_l").try_cast("decimal(5,4)").alias("forecast_l"),
+        *_outcome(present, reason),
     )
-    outcomes = marked.select("match_id", "outcome", "reason")
-    return LoadResult(existing.select(*new.columns).unionByName(new), outcomes)
+    return LoadResult(marked, _insert_missing(existing, MATCH_COLUMNS), ("match_id",))
 
 
 def team_ids_by_name(teams: DataFrame) -> DataFrame:
@@ -160,6 +203,12 @@ def team_ids_by_name(teams: DataFrame) -> DataFrame:
     return teams.groupBy("team_name").agg(F.max("team_id").alias("team_id"))
 
 
+SHOT_COLUMNS = [
+    "shot_id", "match_id", "player_id", "team_id", "xg_value", "is_goal", "result", "situation",
+    "body_part", "minute", "x_coord", "y_coord", "player_assisted", "last_action",
+]
+
+
 def load_shots(
     existing: DataFrame, clean_shots: DataFrame, teams: DataFrame, matches: DataFrame, players: DataFrame
 ) -> LoadResult:
@@ -167,7 +216,9 @@ def load_shots(
 
     Skip reasons, first that holds: no_team, null_xg, no_match, no_player.
     """
-    latest = latest_per_key(clean_shots, ["shot_id"])
+    latest = latest_per_key(clean_shots, ["shot_id"]).join(
+        _flagged(existing, ["shot_id"], "_present"), "shot_id", "left"
+    )
     named = latest.withColumn(
         "_team_name", F.when(F.col("h_a") == "h", F.col("home_team_name")).otherwise(F.col("away_team_name"))
     )
@@ -176,7 +227,6 @@ def load_shots(
         named.join(by_name, "_team_name", "left")
         .join(_flagged(matches, ["match_id"], "_match"), "match_id", "left")
         .join(_flagged(players, ["player_id"], "_player"), "player_id", "left")
-        .join(_flagged(existing, ["shot_id"], "_present"), "shot_id", "left")
     )
     reason = (
         F.when(F.col("team_id").isNull(), F.lit("no_team"))
@@ -185,17 +235,16 @@ def load_shots(
         .when(F.col("_player").isNull(), F.lit("no_player"))
     )
     present = F.coalesce(F.col("_present"), F.lit(False))
-    marked = resolved.select("*", *_outcome(present, reason))
-    new = marked.filter(F.col("outcome") == INSERTED).select(
+    marked = resolved.select(
         "shot_id", "match_id", "player_id", "team_id",
         F.col("xg_value").try_cast("decimal(6,4)").alias("xg_value"),
         "is_goal", "result", "situation", "body_part", "minute",
         F.col("x_coord").try_cast("decimal(5,4)").alias("x_coord"),
         F.col("y_coord").try_cast("decimal(5,4)").alias("y_coord"),
         "player_assisted", "last_action",
+        *_outcome(present, reason),
     )
-    outcomes = marked.select("shot_id", "outcome", "reason")
-    return LoadResult(existing.select(*new.columns).unionByName(new), outcomes)
+    return LoadResult(marked, _insert_missing(existing, SHOT_COLUMNS), ("shot_id",))
 
 
 def match_day_lookup(matches: DataFrame) -> DataFrame:
@@ -215,6 +264,12 @@ def match_day_lookup(matches: DataFrame) -> DataFrame:
     )
 
 
+STAT_COLUMNS = [
+    "stat_id", "match_id", "team_id", "h_a", "xg_for", "xg_against", "npxg_for", "npxg_against",
+    "ppda_att", "ppda_def", "ppda_allowed_att", "ppda_allowed_def", "deep", "deep_allowed", "xpts",
+    "result", "scored", "missed",
+]
+
 STAT_ENTRY_KEY = ["team_name", "league", "season", "h_a", "match_date"]
 """Identity of a team-history entry that could not be placed, for counting skips once per entry."""
 
@@ -255,14 +310,13 @@ def load_team_match_stats(
     placed = latest_per_key(candidates, ["match_id", "team_id"], "_pick").drop("_pick")
     placed = placed.join(_flagged(existing, ["match_id", "team_id"], "_present"), ["match_id", "team_id"], "left")
     present = F.coalesce(F.col("_present"), F.lit(False))
-    placed = placed.select("*", *_outcome(present, F.lit(None).cast("string")))
     skipped = (
         located.filter(F.col("_reason").isNotNull())
         .groupBy(*STAT_ENTRY_KEY)
         .agg(F.max_by("_reason", "fetched_at").alias("reason"))
         .select(F.lit(SKIPPED).alias("outcome"), "reason")
     )
-    new = placed.filter(F.col("outcome") == INSERTED).select(
+    marked = placed.select(
         (F.col("match_id") * 2 + F.when(F.col("h_a") == "a", 1).otherwise(0)).cast("bigint").alias("stat_id"),
         "match_id", "team_id", "h_a",
         F.col("xG").try_cast("decimal(6,4)").alias("xg_for"),
@@ -272,6 +326,6 @@ def load_team_match_stats(
         "ppda_att", "ppda_def", "ppda_allowed_att", "ppda_allowed_def", "deep", "deep_allowed",
         F.col("xpts").try_cast("decimal(5,4)").alias("xpts"),
         "result", "scored", "missed",
-    )
-    outcomes = placed.select("outcome", "reason").unionByName(skipped)
-    return LoadResult(existing.select(*new.columns).unionByName(new), outcomes)
+        *_outcome(present, F.lit(None)),
+    ).unionByName(skipped, allowMissingColumns=True)
+    return LoadResult(marked, _insert_missing(existing, STAT_COLUMNS))

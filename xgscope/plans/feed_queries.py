@@ -102,8 +102,7 @@ def ingest_team_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def clean_raw_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Write the six processed datasets (replacing earlier output); return the processed shots."""
     folder = warehouse.new_folder(spark, "processed")
-    written = pipeline.write_processed(spark, folder, _processed(spark, feeds_dir))
-    return written.shots
+    return pipeline.clean_and_write(spark, pipeline.read_feeds(spark, feeds_dir), folder).shots
 
 
 def write_stage_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -160,14 +159,14 @@ def load_team_match_stats(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def load_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load the feeds into a new, empty warehouse; return the load report of that run."""
     root = warehouse.new_folder(spark, "warehouse")
-    staged = pipeline.write_processed(spark, os.path.join(root, "_processed"), _processed(spark, feeds_dir))
+    staged = pipeline.clean_and_write(spark, pipeline.read_feeds(spark, feeds_dir), os.path.join(root, "_processed"))
     return pipeline.load_warehouse(spark, root, staged)
 
 
 def load_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Report of a second load of the same feeds into the warehouse a first load built."""
     root = warehouse.new_folder(spark, "warehouse")
-    staged = pipeline.write_processed(spark, os.path.join(root, "_processed"), _processed(spark, feeds_dir))
+    staged = pipeline.clean_and_write(spark, pipeline.read_feeds(spark, feeds_dir), os.path.join(root, "_processed"))
     pipeline.load_warehouse(spark, root, staged)
     return pipeline.load_warehouse(spark, root, staged)
 

@@ -115,20 +115,25 @@ class ConstraintViolation(RuntimeError):
 
 
 def _stage(spark: SparkSession, root: str, version: int, name: str, result: load.LoadResult) -> DataFrame:
-    """Write one loaded table and its report into the staged version; return the table read back.
+    """Write one table's merge into the staged version; return the new table read back.
 
-    Reading it back cuts the lineage, so the tables loaded later join against
-    written files instead of re-running this table's merge.
+    The marked incoming rows are written first, and both the table and its
+    report are derived from that written copy, so the merge runs once. Reading
+    the table back cuts the lineage: later tables join against written files.
     """
+    marked_path = os.path.join(version_path(root, version, MARKED), name)
+    result.marked.write.mode("overwrite").parquet(marked_path)
+    written = result.with_marked(spark.read.parquet(marked_path))
     path = version_path(root, version, name)
-    out = conform(result.table, name)
+    out = conform(written.table, name)
     if name in SORT_KEYS:
         out = out.sortWithinPartitions(*SORT_KEYS[name])
     out.write.mode("overwrite").parquet(path)
-    result.report(name).write.mode("overwrite").parquet(os.path.join(version_path(root, version, REPORT), name))
+    written.report(name).write.mode("overwrite").parquet(os.path.join(version_path(root, version, REPORT), name))
     return spark.read.schema(schema_of(name)).parquet(path)
 
 
+MARKED = "_marked"
 REPORT = "_load_report"
 REPORT_SCHEMA = "table string, outcome string, reason string, rows bigint"
 
@@ -182,6 +187,28 @@ def write_processed(spark: SparkSession, folder: str, processed: Processed) -> P
     return Processed(**{n: spark.read.parquet(os.path.join(folder, n)) for n in processed.datasets()})
 
 
+def clean_and_write(spark: SparkSession, feeds: Feeds, folder: str) -> Processed:
+    """Clean the feeds and write the six processed datasets, replacing earlier output.
+
+    The team dimension is built from the *written* matches, so the match
+    feed's dict texts are parsed once. Returns the datasets read back.
+    """
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(folder, name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    matches = write("matches", clean.clean_matches(feeds.match_feed))
+    return Processed(
+        shots=write("shots", clean.clean_shots(feeds.shot_feed)),
+        players=write("players", clean.clean_players(feeds.player_feed)),
+        matches=matches,
+        team_stats=write("team_stats", clean.clean_team_stats(ingest_team_history(feeds.team_payloads))),
+        teams=write("teams", clean.build_teams(matches, feeds.season_calendar)),
+        seasons=write("seasons", clean.build_seasons(feeds.season_calendar)),
+    )
+
+
 _BUILT: dict[tuple[str, str], str] = {}
 _LOCK = threading.Lock()
 
@@ -197,7 +224,7 @@ def warehouse_from_feeds(spark: SparkSession, feeds_dir: str) -> Warehouse:
         root = _BUILT.get(key)
         if root is None:
             root = new_folder(spark, "warehouse")
-            staged = write_processed(spark, os.path.join(root, "_processed"), clean_feeds(read_feeds(spark, feeds_dir)))
+            staged = clean_and_write(spark, read_feeds(spark, feeds_dir), os.path.join(root, "_processed"))
             load_warehouse(spark, root, staged)
             _BUILT[key] = root
     return read_warehouse(spark, root)
@@ -212,7 +239,7 @@ def refresh_warehouse(spark: SparkSession, feeds_dir: str, root: str) -> DataFra
     running again gives the same tables as one uninterrupted run. Returns
     each table's row count in the current warehouse.
     """
-    staged = write_processed(spark, os.path.join(root, "_processed"), clean_feeds(read_feeds(spark, feeds_dir)))
+    staged = clean_and_write(spark, read_feeds(spark, feeds_dir), os.path.join(root, "_processed"))
     load_warehouse(spark, root, staged)
     return table_counts(read_warehouse(spark, root))
 
