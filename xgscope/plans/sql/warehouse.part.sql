@@ -17,7 +17,8 @@ match_text AS (
     CASE WHEN regexp_full_match(h, '\{\s*(((''([^''\\]|\\.)*''|"([^"\\]|\\.)*")\s*:\s*(''([^''\\]|\\.)*''|"([^"\\]|\\.)*"|None|True|False|[-+]?[0-9.]+([eE][-+]?[0-9]+)?))(\s*,\s*((''([^''\\]|\\.)*''|"([^"\\]|\\.)*")\s*:\s*(''([^''\\]|\\.)*''|"([^"\\]|\\.)*"|None|True|False|[-+]?[0-9.]+([eE][-+]?[0-9]+)?)))*\s*,?)?\s*\}') THEN h END AS h,
     CASE WHEN regexp_full_match(a, '\{\s*(((''([^''\\]|\\.)*''|"([^"\\]|\\.)*")\s*:\s*(''([^''\\]|\\.)*''|"([^"\\]|\\.)*"|None|True|False|[-+]?[0-9.]+([eE][-+]?[0-9]+)?))(\s*,\s*((''([^''\\]|\\.)*''|"([^"\\]|\\.)*")\s*:\s*(''([^''\\]|\\.)*''|"([^"\\]|\\.)*"|None|True|False|[-+]?[0-9.]+([eE][-+]?[0-9]+)?)))*\s*,?)?\s*\}') THEN a END AS a,
     CASE WHEN regexp_full_match(goals, '\{\s*(((''([^''\\]|\\.)*''|"([^"\\]|\\.)*")\s*:\s*(''([^''\\]|\\.)*''|"([^"\\]|\\.)*"|None|True|False|[-+]?[0-9.]+([eE][-+]?[0-9]+)?))(\s*,\s*((''([^''\\]|\\.)*''|"([^"\\]|\\.)*")\s*:\s*(''([^''\\]|\\.)*''|"([^"\\]|\\.)*"|None|True|False|[-+]?[0-9.]+([eE][-+]?[0-9]+)?)))*\s*,?)?\s*\}') THEN goals END AS goals,
-    CASE WHEN regexp_full_match(xG, '\{\s*(((''([^''\\]|\\.)*''|"([^"\\]|\\.)*")\s*:\s*(''([^''\\]|\\.)*''|"([^"\\]|\\.)*"|None|True|False|[-+]?[0-9.]+([eE][-+]?[0-9]+)?))(\s*,\s*((''([^''\\]|\\.)*''|"([^"\\]|\\.)*")\s*:\s*(''([^''\\]|\\.)*''|"([^"\\]|\\.)*"|None|True|False|[-+]?[0-9.]+([eE][-+]?[0-9]+)?)))*\s*,?)?\s*\}') THEN xG END AS xg_text
+    CASE WHEN regexp_full_match(xG, '\{\s*(((''([^''\\]|\\.)*''|"([^"\\]|\\.)*")\s*:\s*(''([^''\\]|\\.)*''|"([^"\\]|\\.)*"|None|True|False|[-+]?[0-9.]+([eE][-+]?[0-9]+)?))(\s*,\s*((''([^''\\]|\\.)*''|"([^"\\]|\\.)*")\s*:\s*(''([^''\\]|\\.)*''|"([^"\\]|\\.)*"|None|True|False|[-+]?[0-9.]+([eE][-+]?[0-9]+)?)))*\s*,?)?\s*\}') THEN xG END AS xg_text,
+    CASE WHEN regexp_full_match(forecast, '\{\s*(((''([^''\\]|\\.)*''|"([^"\\]|\\.)*")\s*:\s*(''([^''\\]|\\.)*''|"([^"\\]|\\.)*"|None|True|False|[-+]?[0-9.]+([eE][-+]?[0-9]+)?))(\s*,\s*((''([^''\\]|\\.)*''|"([^"\\]|\\.)*")\s*:\s*(''([^''\\]|\\.)*''|"([^"\\]|\\.)*"|None|True|False|[-+]?[0-9.]+([eE][-+]?[0-9]+)?)))*\s*,?)?\s*\}') THEN forecast END AS forecast
   FROM match_feed
 ),
 match_vals AS (
@@ -50,19 +51,39 @@ match_vals AS (
          ELSE round_even(TRY_CAST(regexp_extract(xg_text, '[{,]\s*''h''\s*:\s*(''|")?([-+0-9.eE]+)', 2) AS DOUBLE) * 10000, 0) / 10000 END AS home_xg,
     CASE WHEN xg_text IS NULL OR NOT regexp_matches(xg_text, '[{,]\s*''a''\s*:') THEN 0
          WHEN regexp_matches(xg_text, '[{,]\s*''a''\s*:\s*None') THEN NULL
-         ELSE round_even(TRY_CAST(regexp_extract(xg_text, '[{,]\s*''a''\s*:\s*(''|")?([-+0-9.eE]+)', 2) AS DOUBLE) * 10000, 0) / 10000 END AS away_xg
+         ELSE round_even(TRY_CAST(regexp_extract(xg_text, '[{,]\s*''a''\s*:\s*(''|")?([-+0-9.eE]+)', 2) AS DOUBLE) * 10000, 0) / 10000 END AS away_xg,
+    CASE WHEN h IS NULL OR NOT regexp_matches(h, '[{,]\s*''short_title''\s*:') THEN ''
+         WHEN regexp_matches(h, '[{,]\s*''short_title''\s*:\s*None') THEN NULL
+         ELSE replace(replace(regexp_extract(h, '[{,]\s*''short_title''\s*:\s*(''(([^''\\]|\\.)*)''|"(([^"\\]|\\.)*)")', 2)
+                              || regexp_extract(h, '[{,]\s*''short_title''\s*:\s*(''(([^''\\]|\\.)*)''|"(([^"\\]|\\.)*)")', 4),
+                              '\''', ''''), '\xa0', chr(160)) END AS home_team_short,
+    CASE WHEN a IS NULL OR NOT regexp_matches(a, '[{,]\s*''short_title''\s*:') THEN ''
+         WHEN regexp_matches(a, '[{,]\s*''short_title''\s*:\s*None') THEN NULL
+         ELSE replace(replace(regexp_extract(a, '[{,]\s*''short_title''\s*:\s*(''(([^''\\]|\\.)*)''|"(([^"\\]|\\.)*)")', 2)
+                              || regexp_extract(a, '[{,]\s*''short_title''\s*:\s*(''(([^''\\]|\\.)*)''|"(([^"\\]|\\.)*)")', 4),
+                              '\''', ''''), '\xa0', chr(160)) END AS away_team_short,
+    CASE WHEN forecast IS NULL OR NOT regexp_matches(forecast, '[{,]\s*''w''\s*:') THEN 0
+         WHEN regexp_matches(forecast, '[{,]\s*''w''\s*:\s*None') THEN NULL
+         ELSE round_even(TRY_CAST(regexp_extract(forecast, '[{,]\s*''w''\s*:\s*(''|")?([-+0-9.eE]+)', 2) AS DOUBLE) * 10000, 0) / 10000 END AS forecast_w,
+    CASE WHEN forecast IS NULL OR NOT regexp_matches(forecast, '[{,]\s*''d''\s*:') THEN 0
+         WHEN regexp_matches(forecast, '[{,]\s*''d''\s*:\s*None') THEN NULL
+         ELSE round_even(TRY_CAST(regexp_extract(forecast, '[{,]\s*''d''\s*:\s*(''|")?([-+0-9.eE]+)', 2) AS DOUBLE) * 10000, 0) / 10000 END AS forecast_d,
+    CASE WHEN forecast IS NULL OR NOT regexp_matches(forecast, '[{,]\s*''l''\s*:') THEN 0
+         WHEN regexp_matches(forecast, '[{,]\s*''l''\s*:\s*None') THEN NULL
+         ELSE round_even(TRY_CAST(regexp_extract(forecast, '[{,]\s*''l''\s*:\s*(''|")?([-+0-9.eE]+)', 2) AS DOUBLE) * 10000, 0) / 10000 END AS forecast_l
   FROM match_text
 ),
 team_candidates AS (
-  SELECT home_team_id AS team_id, home_team_name AS team_name, 0 AS side, season_name, match_ts, match_id, fetched_at
+  SELECT home_team_id AS team_id, home_team_name AS team_name, home_team_short AS short_name, league,
+    0 AS side, season_name, match_ts, match_id, fetched_at
   FROM match_vals WHERE home_team_id IS NOT NULL
   UNION ALL
-  SELECT away_team_id, away_team_name, 1, season_name, match_ts, match_id, fetched_at
+  SELECT away_team_id, away_team_name, away_team_short, league, 1, season_name, match_ts, match_id, fetched_at
   FROM match_vals WHERE away_team_id IS NOT NULL
 ),
 teams_w AS (
-  SELECT team_id, team_name FROM (
-    SELECT team_id, team_name, row_number() OVER (
+  SELECT team_id, team_name, short_name, league FROM (
+    SELECT team_id, team_name, short_name, league, row_number() OVER (
       PARTITION BY team_id ORDER BY side, season_name NULLS FIRST, match_ts NULLS LAST, match_id, fetched_at) AS n
     FROM team_candidates) WHERE n = 1
 ),
@@ -80,8 +101,10 @@ players_w AS (
     FROM player_feed) WHERE n = 1
 ),
 matches_w AS (
-  SELECT m.match_id, m.season_name, m.match_ts, m.home_team_id, m.away_team_id, m.home_goals, m.away_goals,
-         CAST(m.home_xg AS DECIMAL(6,4)) AS home_xg, CAST(m.away_xg AS DECIMAL(6,4)) AS away_xg
+  SELECT m.match_id, m.season_name, m.league, m.match_ts, m.home_team_id, m.away_team_id, m.home_goals, m.away_goals,
+         CAST(m.home_xg AS DECIMAL(6,4)) AS home_xg, CAST(m.away_xg AS DECIMAL(6,4)) AS away_xg,
+         CAST(m.forecast_w AS DECIMAL(5,4)) AS forecast_w, CAST(m.forecast_d AS DECIMAL(5,4)) AS forecast_d,
+         CAST(m.forecast_l AS DECIMAL(5,4)) AS forecast_l
   FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY fetched_at DESC) AS n FROM match_vals) m
   JOIN seasons_w s ON s.season_name = m.season_name AND s.league = m.league
   WHERE m.n = 1
