@@ -1,4 +1,7 @@
-"""Loading: skip rules, latest-fetch choice, idempotent reloads and refused loads."""
+"""Loading: skip rules, latest-fetch choice, idempotent reloads and refused loads.
+
+Team names, ids, dates and figures in the hand-built rows are made up for the tests.
+"""
 
 from __future__ import annotations
 
