@@ -3,15 +3,16 @@
 The shot feed re-delivers shots (a later fetch with a changed xG), repeats
 rows exactly and lands some rows weeks late. Nothing may be dropped for
 lateness, so a watermark cannot bound the state; instead each micro-batch is
-cleaned, reduced to one row per shot id, and written as its own partition of
-an append-only *shot log* (``batch=N``). The current shot table is the
+cleaned, reduced to one row per shot id, and written into an append-only
+*shot log* partitioned by match day and batch (``day=D/batch=N``). The
+current shot table is the
 latest version of every shot id across the log, placed against the fixed
 teams, matches and players exactly as a batch load would place it.
 
 Each micro-batch also revises only the matches it touches: for those matches
-the current shots are re-read from the log, summed per side, and written to
-a *match log* partition. The current verdicts are the latest revision of
-every match.
+the current shots are re-read from the log (only the day partitions those
+matches fall on), summed per side, and written to a *match log* partition.
+The current verdicts are the latest revision of every match.
 
 Writing a batch's partitions with ``overwrite`` makes a replayed batch (after
 a failure between the write and the checkpoint commit) idempotent, and the
@@ -42,6 +43,11 @@ def read_shot_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
 
 
+DAY = "day"
+NO_DAY = "1900-01-01"
+"""Partition value for shots whose kick-off text did not parse."""
+
+
 def _partition(root: str, log: str, batch_id: int) -> str:
     return os.path.join(root, log, f"batch={batch_id}")
 
@@ -57,22 +63,43 @@ def place_shots(latest: DataFrame, wh: Warehouse) -> DataFrame:
 
 
 def _latest_versions(rows: DataFrame) -> DataFrame:
-    return load.latest_per_key(rows.drop("batch"), ["shot_id"])
+    return load.latest_per_key(rows.drop("batch", DAY), ["shot_id"])
+
+
+def _days(df: DataFrame) -> list:
+    """The distinct match days of a frame: a short list (the days one micro-batch reaches)."""
+    return [r[0] for r in df.select(DAY).distinct().collect()]
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wh: Warehouse, root: str) -> None:
-    """Fold one micro-batch of raw shot rows into the shot log and revise the matches it touches."""
-    cleaned = load.latest_per_key(clean_shots(batch), ["shot_id"])
-    cleaned.write.mode("overwrite").parquet(_partition(root, SHOT_LOG, batch_id))
+    """Fold one micro-batch of raw shot rows into the shot log and revise the matches it touches.
+
+    The shot log is partitioned by match day, then batch; a replayed batch
+    overwrites exactly its own partitions. Finding the shots to re-total reads
+    three narrow columns of the log; the full rows are read only from the
+    days of the matches this batch touches.
+    """
+    cleaned = (
+        load.latest_per_key(clean_shots(batch), ["shot_id"])
+        .withColumn(DAY, F.coalesce(F.to_date("match_date"), F.lit(NO_DAY).cast("date")))
+        .withColumn("batch", F.lit(batch_id))
+    )
+    cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY, "batch").parquet(
+        os.path.join(root, SHOT_LOG)
+    )
 
     log = _log(spark, root, SHOT_LOG)
-    ids = cleaned.select("shot_id").distinct()
+    index = log.select("shot_id", "match_id", DAY)
     # Matches holding any version of a shot in this batch: a re-delivery may move a shot.
-    touched = log.join(ids, "shot_id", "left_semi").select("match_id").distinct()
-    shot_ids = log.join(touched, "match_id", "left_semi").select("shot_id").distinct()
-    current = place_shots(_latest_versions(log.join(shot_ids, "shot_id", "left_semi")), wh)
-    sides = views.match_side_xg(current.join(touched, "match_id", "left_semi"), wh.matches)
-    revised = touched.join(sides, "match_id", "left").select(
+    touched = index.join(cleaned.select("shot_id").distinct(), "shot_id", "left_semi").select("match_id", DAY).distinct()
+    in_touched = index.filter(F.col(DAY).isin(_days(touched))).join(touched.select("match_id"), "match_id", "left_semi")
+    shot_ids = in_touched.select("shot_id").distinct()
+    version_days = _days(index.join(shot_ids, "shot_id", "left_semi"))
+    versions = log.filter(F.col(DAY).isin(version_days)).join(shot_ids, "shot_id", "left_semi")
+    current = place_shots(_latest_versions(versions), wh)
+    matches = touched.select("match_id").distinct()
+    sides = views.match_side_xg(current.join(matches, "match_id", "left_semi"), wh.matches)
+    revised = matches.join(sides, "match_id", "left").select(
         "match_id", "hx", "ax", F.coalesce(F.col("shots"), F.lit(0)).cast("bigint").alias("shots")
     )
     revised.write.mode("overwrite").parquet(_partition(root, MATCH_LOG, batch_id))
