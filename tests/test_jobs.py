@@ -69,3 +69,15 @@ def test_profile_writes_its_side_outputs(spark, tmp_path):
     assert {r["dataset"] for r in columns.collect()} == {"matches", "shots", "players", "team_stats"}
     for name in ("distinct_values", "value_counts", "xg_ranges", "multi_team_players", "dict_keys", "sample_shots"):
         assert spark.read.parquet(os.path.join(folder, name)).count() > 0
+
+
+def test_command_line_refreshes_and_reports(spark, tmp_path, capsys):
+    from xgscope.cli import main
+
+    root = str(tmp_path / "warehouse")
+    assert main(["refresh", data_dir("sf0.001"), root]) == 0
+    assert warehouse.current_version(spark, root) == 1
+    assert main(["report", root, "situations", "2023/24"]) == 0
+    assert "avg_xg_per_shot" in capsys.readouterr().out
+    assert main(["report", root, "standings"]) == 2
+    assert "unknown command" in capsys.readouterr().err
