@@ -143,7 +143,8 @@ team_history AS (
   SELECT e.key AS team_name, p.league, p.season, p.fetched_at,
     json_extract_string(h.value, '$.h_a') AS h_a,
     TRY_CAST(json_extract(h.value, '$.xG') AS DOUBLE) AS xg,
-    json_extract_string(h.value, '$.date') AS date_text
+    json_extract_string(h.value, '$.date') AS date_text,
+    h.value AS entry
   FROM team_payloads p, json_each(p.payload) e, json_each(json_extract(e.value, '$.history')) h
   WHERE json_valid(p.payload)
 ),
@@ -156,8 +157,8 @@ day_lookup AS (
   FROM matches_w WHERE match_ts IS NOT NULL GROUP BY 1, 2, 3
 ),
 stats_w AS (
-  SELECT match_id, team_id, xg_for FROM (
-    SELECT d.match_id, d.team_id, CAST(t.xg4 AS DECIMAL(6,4)) AS xg_for,
+  SELECT * EXCLUDE (n) FROM (
+    SELECT d.match_id, d.team_id, t.h_a, t.entry, CAST(t.xg4 AS DECIMAL(6,4)) AS xg_for,
       row_number() OVER (PARTITION BY d.match_id, d.team_id
                          ORDER BY t.fetched_at DESC, coalesce(t.ts = d.kickoff, false) DESC, t.ts DESC, t.xg4 DESC) AS n
     FROM (SELECT *, round_even(xg * 10000, 0) / 10000 AS xg4,
