@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,10 @@ from pyspark.sql.types import StructType
 from oracle import key
 
 
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def frame(spark: SparkSession, ddl: str, rows: list[dict]) -> DataFrame:
     """A DataFrame of the given schema from dicts; missing fields are NULL."""
     schema = StructType.fromDDL(ddl)

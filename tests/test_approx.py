@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
+from helpers import data_dir
 from pyspark.sql import functions as F
 
 from xgscope.operators.profile import approx_column_profile, approx_quantiles

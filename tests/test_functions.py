@@ -8,7 +8,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
-from conftest import data_dir
+from helpers import data_dir
 from pyspark.sql import functions as F
 
 from xgscope.functions.dates import parse_kickoff
@@ -139,3 +139,16 @@ def test_kickoff_parsing(spark):
     assert got["2023-03-26 01:30:00"] == dt.datetime(2023, 3, 26, 1, 30)
     assert got["2023-01-01"] == dt.datetime(2023, 1, 1)
     assert [got[k] for k in ("2023-02-30 12:00:00", "TBC", "", "2025-10-23T", None)] == [None] * 5
+
+
+def test_only_one_flat_dict_parses_and_escaped_backslashes_stay(spark):
+    # Made-up dict texts: trailing text, a brace too many, a nested dict, and an escaped backslash before x41.
+    texts = ["{'a': '1'} x", "{'a': '1'}}", "{'a': {'b': 1}}", r"{'a': '\\x41'}", r"{'a': '\x41 {b}'}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", parse_pydict("t").alias("m")).collect()
+    assert {r["i"]: r["m"] for r in rows} == {0: {}, 1: {}, 2: {}, 3: {"a": "\\x41"}, 4: {"a": "A {b}"}}
+
+
+def test_ratio_of_very_large_totals_is_exact(spark):
+    units = 240_000_000_000 * 10_000
+    row = spark.range(1).select(round_ratio(F.lit(units), F.lit(7 * 10**12), 4, 20).alias("r")).first()
+    assert row["r"] == (Decimal(units) / (7 * 10**12)).quantize(Decimal("0.0001"), ROUND_HALF_UP)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
-from conftest import data_dir
-from helpers import rows_of
+from helpers import data_dir, rows_of
+from pyspark.sql import functions as F
 
 from xgscope.plans import analyses, pipeline, reports, views
 from xgscope.sources import warehouse
@@ -81,3 +82,17 @@ def test_command_line_refreshes_and_reports(spark, tmp_path, capsys):
     assert "avg_xg_per_shot" in capsys.readouterr().out
     assert main(["report", root, "standings"]) == 2
     assert "unknown command" in capsys.readouterr().err
+
+
+def test_a_figure_too_large_for_its_column_refuses_the_load(spark, tmp_path):
+    staged = pipeline.clean_and_write(spark, pipeline.read_feeds(spark, data_dir("odd")), str(tmp_path / "processed"))
+    matches = staged.matches.withColumn("home_xg", F.lit(123.4))
+    with pytest.raises(pipeline.ConstraintViolation, match="matches.precision_home_xg"):
+        pipeline.load_warehouse(spark, str(tmp_path / "warehouse"), replace(staged, matches=matches))
+    assert warehouse.current_version(spark, str(tmp_path / "warehouse")) is None
+
+
+def test_situations_report_defaults_to_one_season_and_ranks_must_be_numbers(odd_wh):
+    assert rows_of(reports.run_report_command(odd_wh, "situations")) == rows_of(reports.report_situations(odd_wh, "2023/24"))
+    with pytest.raises(reports.UsageError):
+        reports.run_report_command(odd_wh, "players", ["2023/24", "abc"])

@@ -6,8 +6,7 @@ Team names, ids, dates and figures in the hand-built rows are made up for the te
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
-from helpers import SHOT_DDL, STAT_DDL, frame, rows_of, ts
+from helpers import SHOT_DDL, STAT_DDL, data_dir, frame, rows_of, ts
 from pyspark.sql import functions as F
 
 from xgscope.operators import load
@@ -144,5 +143,5 @@ def test_constraints_all_zero_on_a_load(spark, tmp_path, odd_processed):
     root = str(tmp_path / "warehouse")
     pipeline.load_warehouse(spark, root, odd_processed)
     audit = check_constraints(read_warehouse(spark, root))
-    assert audit.count() == 48
+    assert audit.count() == 61
     assert audit.filter(F.col("violations") != 0).count() == 0

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from helpers import data_dir
 import pytest
-from conftest import data_dir
 
 from xgscope.plans import feed_queries
 

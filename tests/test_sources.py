@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 
-from helpers import frame, rows_of, ts
+from helpers import data_dir, frame, rows_of, ts
 from pyspark.sql import functions as F
 
 from xgscope.operators.clean import clean_team_stats
@@ -87,9 +87,14 @@ def test_shot_payloads_need_a_finished_match(spark):
 
 
 def test_stage_csv_query_restores_processed_shots(spark):
-    from conftest import data_dir
 
     from xgscope.plans import feed_queries
 
     feeds = data_dir("odd")
     assert rows_of(feed_queries.write_stage_csv(spark, feeds)) == rows_of(feed_queries.clean_shots(spark, feeds))
+
+
+def test_stage_csv_keeps_microseconds(spark, tmp_path):
+    rows = spark.sql("SELECT timestamp_ntz'2024-05-01 10:11:03.179920' AS t")
+    stage_csv.write_stage_csv(rows, str(tmp_path / "t"))
+    assert stage_csv.read_stage_csv(spark, str(tmp_path / "t"), rows.schema).collect() == rows.collect()

@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import data_dir
-from helpers import rows_of
+from helpers import data_dir, rows_of
 from pyspark.sql import functions as F
 
 from xgscope.operators import load

@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("warehouse_dir")
     report.add_argument("command")
     report.add_argument("args", nargs="*")
-    report.add_argument("--rows", type=int, default=50, help="rows to print")
+    report.add_argument("--rows", type=int, help="rows to print; all if not given")
     opts = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("xgscope").getOrCreate()
@@ -45,5 +45,5 @@ def main(argv: list[str] | None = None) -> int:
     except reports.UsageError as err:
         print(err, file=sys.stderr)
         return 2
-    result.show(opts.rows, truncate=False)
+    result.show(result.count() if opts.rows is None else opts.rows, truncate=False)
     return 0

@@ -52,12 +52,12 @@ def round_ratio(num: Column, den: Column, scale: int, precision: int = 10) -> Co
     the rounded magnitude is ``floor(q * 10**scale + 1/2)``, which in integers is
     ``(2 * |num| * 10**scale + |den|) div (2 * |den|)``.
     """
-    n = num.cast("bigint")
-    d = den.cast("bigint")
+    n, d = num.cast("bigint"), den.cast("bigint")
     safe_d = F.when(d != 0, d)
-    factor = F.lit(10**scale).cast("bigint")
-    two = F.lit(2).cast("bigint")
-    magnitude = F.call_function("div", two * F.abs(n) * factor + F.abs(safe_d), two * F.abs(safe_d))
+    # The products can pass 64 bits: a bigint has up to 19 digits, and the factor adds its own.
+    top = (F.abs(n).cast(DecimalType(20, 0)) * F.lit(Decimal(2 * 10**scale))).cast(DecimalType(38, 0))
+    bottom = F.abs(safe_d).cast(DecimalType(20, 0))
+    magnitude = F.call_function("div", top + bottom, bottom * F.lit(Decimal(2)))
     signed = F.when((n < 0) != (safe_d < 0), -magnitude).otherwise(magnitude)
     unit = F.lit(Decimal(1).scaleb(-scale)).cast(DecimalType(scale + 1, scale))
     return (signed.cast(DecimalType(19, 0)) * unit).cast(DecimalType(precision, scale))

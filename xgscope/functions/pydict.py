@@ -19,6 +19,9 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INVALID = "#"
 """Stand-in for a token Python would reject, so that the JSON parse fails too."""
 
+_FLAT = r"""(?s)^\s*\{(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|[^'"{}])*+\}\s*$"""
+"""One pair of braces around the whole text; others only inside quotes."""
+
 MAP_TYPE = "map<string,string>"
 
 
@@ -27,7 +30,8 @@ def _inner(t: Column) -> Column:
 
 
 def _hex_escapes(s: Column) -> Column:
-    return F.regexp_replace(s, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    # Only an odd number of backslashes before the x escapes it.
+    return F.regexp_replace(s, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
 
 
 def _json_token(t: Column) -> Column:
@@ -62,7 +66,7 @@ def pydict_to_json(col: Column | str) -> Column:
         number_key = t.rlike(_NUMBER) & (following == ":")
         return F.when(trailing, F.lit("")).when(number_key, F.lit(_INVALID)).otherwise(_json_token(t))
 
-    return F.array_join(F.transform(tokens, rewrite), "")
+    return F.when(c.rlike(_FLAT), F.array_join(F.transform(tokens, rewrite), "")).when(c.isNotNull(), F.lit(_INVALID))
 
 
 def parse_pydict(col: Column | str) -> Column:

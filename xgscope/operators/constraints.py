@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from xgscope.sources.warehouse import Warehouse
 
@@ -68,9 +69,6 @@ def _column_rules(table: str, df: DataFrame) -> DataFrame:
         _row(table, f"max_length_{c}", F.count_if(F.char_length(c) > n))
         for c, n in MAX_LENGTH.get(table, {}).items()
     ]
-    if table == "seasons":
-        dup = F.count(F.lit(1)) - F.count_distinct("season_name", "league")
-        rules.append(_row(table, "unique_season_league", dup))
     return df.agg(F.array(*rules).alias("r")).select(F.inline("r"))
 
 
@@ -98,11 +96,31 @@ def _foreign_key(wh: Warehouse, child: str, col: str, parent: str, pcol: str) ->
     return orphans.select(F.inline(F.array(_row(child, f"fk_{col}", F.col("v")))))
 
 
-def check_constraints(wh: Warehouse) -> DataFrame:
-    """One row per (table, constraint) with its violation count, zero included."""
+def check_constraints(wh: Warehouse, too_large: DataFrame | None = None) -> DataFrame:
+    """One row per (table, constraint) with its violation count, zero included.
+
+    ``too_large`` has a row (table, column) for each incoming value that its decimal column can't hold.
+    """
     parts = []
     for table, df in wh.tables().items():
         parts.append(_primary_key(table, df))
         parts.append(_column_rules(table, df))
+    pairs = _unique_pair_violations(wh.seasons, ["season_name", "league"])
+    parts.append(pairs.select(F.inline(F.array(_row("seasons", "unique_season_league", F.col("v"))))))
     parts += [_foreign_key(wh, *fk) for fk in FOREIGN_KEYS]
+    parts.append(_precision(wh, too_large))
     return reduce(DataFrame.unionByName, parts)
+
+
+def _precision(wh: Warehouse, too_large: DataFrame | None) -> DataFrame:
+    """Incoming values that did not fit a decimal column, for every such column."""
+    spark = wh.seasons.sparkSession
+    columns = [(t, f.name) for t, df in wh.tables().items() for f in df.schema.fields if isinstance(f.dataType, DecimalType)]
+    rules = spark.createDataFrame(columns, "table string, column string")
+    if too_large is None:
+        too_large = spark.createDataFrame([], "table string, column string")
+    counts = too_large.groupBy("table", "column").agg(F.count(F.lit(1)).alias("n"))
+    return rules.join(counts, ["table", "column"], "left").select(
+        "table", F.concat(F.lit("precision_"), "column").alias("constraint"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("violations"),
+    )

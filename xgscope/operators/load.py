@@ -162,6 +162,20 @@ def load_players(existing: DataFrame, latest: DataFrame) -> LoadResult:
     return LoadResult(marked, lambda m: m.select(*cols), ("player_id",))
 
 
+TOO_LARGE = "_too_large"
+"""Names of a row's decimal columns whose incoming value does not fit; the stored value is NULL and the load is refused."""
+
+
+def _decimals(columns: dict[str, tuple[str, str]]) -> list[Column]:
+    """Cast incoming doubles: each new column's source and decimal type; and the list of those that don't fit."""
+    cast = {new: F.col(source).try_cast(kind) for new, (source, kind) in columns.items()}
+    lost = [
+        F.when(F.col(source).isNotNull() & ~F.isnan(source) & cast[new].isNull(), F.lit(new))
+        for new, (source, _) in columns.items()
+    ]
+    return [*(c.alias(new) for new, c in cast.items()), F.array_compact(F.array(*lost)).alias(TOO_LARGE)]
+
+
 MATCH_COLUMNS = [
     "match_id", "season_id", "home_team_id", "away_team_id", "match_date", "gw", "home_goals",
     "away_goals", "home_xg", "away_xg", "forecast_w", "forecast_d", "forecast_l",
@@ -188,11 +202,13 @@ def load_matches(existing: DataFrame, clean_matches: DataFrame, seasons: DataFra
     marked = resolved.select(
         "match_id", "season_id", "home_team_id", "away_team_id", "match_date",
         F.lit(None).cast("int").alias("gw"), "home_goals", "away_goals",
-        F.col("home_xg").try_cast("decimal(6,4)").alias("home_xg"),
-        F.col("away_xg").try_cast("decimal(6,4)").alias("away_xg"),
-        F.col("forecast_w").try_cast("decimal(5,4)").alias("forecast_w"),
-        F.col("forecast_d").try_cast("decimal(5,4)").alias("forecast_d"),
-        F.col("forecast_l").try_cast("decimal(5,4)").alias("forecast_l"),
+        *_decimals({
+            "home_xg": ("home_xg", "decimal(6,4)"),
+            "away_xg": ("away_xg", "decimal(6,4)"),
+            "forecast_w": ("forecast_w", "decimal(5,4)"),
+            "forecast_d": ("forecast_d", "decimal(5,4)"),
+            "forecast_l": ("forecast_l", "decimal(5,4)"),
+        }),
         *_outcome(present, reason),
     )
     return LoadResult(marked, _insert_missing(existing, MATCH_COLUMNS), ("match_id",))
@@ -237,10 +253,12 @@ def load_shots(
     present = F.coalesce(F.col("_present"), F.lit(False))
     marked = resolved.select(
         "shot_id", "match_id", "player_id", "team_id",
-        F.col("xg_value").try_cast("decimal(6,4)").alias("xg_value"),
+        *_decimals({
+            "xg_value": ("xg_value", "decimal(6,4)"),
+            "x_coord": ("x_coord", "decimal(5,4)"),
+            "y_coord": ("y_coord", "decimal(5,4)"),
+        }),
         "is_goal", "result", "situation", "body_part", "minute",
-        F.col("x_coord").try_cast("decimal(5,4)").alias("x_coord"),
-        F.col("y_coord").try_cast("decimal(5,4)").alias("y_coord"),
         "player_assisted", "last_action",
         *_outcome(present, reason),
     )
@@ -319,12 +337,14 @@ def load_team_match_stats(
     marked = placed.select(
         (F.col("match_id") * 2 + F.when(F.col("h_a") == "a", 1).otherwise(0)).cast("bigint").alias("stat_id"),
         "match_id", "team_id", "h_a",
-        F.col("xG").try_cast("decimal(6,4)").alias("xg_for"),
-        F.col("xGA").try_cast("decimal(6,4)").alias("xg_against"),
-        F.col("npxG").try_cast("decimal(6,4)").alias("npxg_for"),
-        F.col("npxGA").try_cast("decimal(6,4)").alias("npxg_against"),
+        *_decimals({
+            "xg_for": ("xG", "decimal(6,4)"),
+            "xg_against": ("xGA", "decimal(6,4)"),
+            "npxg_for": ("npxG", "decimal(6,4)"),
+            "npxg_against": ("npxGA", "decimal(6,4)"),
+            "xpts": ("xpts", "decimal(5,4)"),
+        }),
         "ppda_att", "ppda_def", "ppda_allowed_att", "ppda_allowed_def", "deep", "deep_allowed",
-        F.col("xpts").try_cast("decimal(5,4)").alias("xpts"),
         "result", "scored", "missed",
         *_outcome(present, F.lit(None)),
     ).unionByName(skipped, allowMissingColumns=True)

@@ -274,8 +274,8 @@ def team_form_timeline(wh: Warehouse, team: str | None = None) -> DataFrame:
     """One team's match-by-match rolling form with the previous match's xG (across seasons)."""
     return team_rows(wh, team).select(
         "team_id", "match_id", "match_num", "match_date", "season_name", "match_xg", "match_goals",
-        "rolling_5_xg", "rolling_5_goals", "rolling_5_xg_delta", "prev_match_xg", "match_ts",
-    ).orderBy(F.col("match_ts").asc_nulls_last(), "match_id").drop("match_ts")
+        "rolling_5_xg", "rolling_5_goals", "rolling_5_xg_delta", "prev_match_xg",
+    ).orderBy(F.col("match_date").asc_nulls_last(), "match_id")
 
 
 def _mature_form(wh: Warehouse, min_match_num: int = 5) -> DataFrame:

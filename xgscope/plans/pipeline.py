@@ -165,7 +165,13 @@ def load_warehouse(spark: SparkSession, root: str, processed: Processed) -> Data
         load.load_team_match_stats(existing.team_match_stats, processed.team_stats, matches, teams),
     )
     written = Warehouse(seasons, teams, players, matches, shots, stats)
-    bad = check_constraints(written).filter(F.col("violations") > 0).collect()
+    too_large = reduce(DataFrame.unionByName, [
+        spark.read.parquet(os.path.join(version_path(root, version, MARKED), table)).select(
+            F.lit(table).alias("table"), F.explode(load.TOO_LARGE).alias("column")
+        )
+        for table in ("matches", "shots", "team_match_stats")
+    ])
+    bad = check_constraints(written, too_large).filter(F.col("violations") > 0).collect()
     if bad:
         raise ConstraintViolation(
             "load refused: " + ", ".join(f"{r['table']}.{r['constraint']}={r['violations']}" for r in bad)

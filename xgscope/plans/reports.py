@@ -53,7 +53,7 @@ def report_lucky_matches(wh: Warehouse, season: str = DEFAULT_SEASON) -> DataFra
             "match_id", "home_team", "away_team", "match_date", "home_goals", "away_goals",
             "home_xg", "away_xg", "verdict",
         )
-        .orderBy("match_date", "match_id")
+        .orderBy(F.col("match_date").asc_nulls_last(), "match_id")
     )
 
 
@@ -65,7 +65,7 @@ def report_rolling_form(wh: Warehouse, team: str | None = None, season: str | No
     rows = analyses.team_rows(wh, team).filter(F.col("match_num") >= 5)
     if season is not None:
         rows = rows.filter(F.col("season_name") == season)
-    return rows.orderBy("match_date", "match_id").select(
+    return rows.orderBy(F.col("match_date").asc_nulls_last(), "match_id").select(
         "team_id", "match_id", "season_name", "match_num", "match_date", "match_xg", "match_goals",
         "rolling_5_xg", "rolling_5_goals", "rolling_5_xg_delta",
     )
@@ -108,6 +108,8 @@ def run_report_command(wh: Warehouse, command: str, args: Sequence[str] = ()) ->
         return report_team_summary(wh, args[0])
     if command == "players":
         need(1)
+        if len(args) > 1 and not args[1].isdecimal():
+            raise UsageError(f"{command}: MAX_RANK must be a whole number\n{USAGE}")
         return report_player_ranking(wh, args[0], int(args[1]) if len(args) > 1 else 15)
     if command == "lucky":
         need(1)
@@ -116,5 +118,5 @@ def run_report_command(wh: Warehouse, command: str, args: Sequence[str] = ()) ->
         need(1)
         return report_rolling_form(wh, args[0], args[1] if len(args) > 1 else None)
     if command == "situations":
-        return report_situations(wh, args[0] if args else None)
+        return report_situations(wh, *args[:1])
     raise UsageError(f"unknown command {command!r}\n{USAGE}")
