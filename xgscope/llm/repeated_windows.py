@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from xgscope.llm.textarrays import Texts, Words, span_hashes, split_words, text_chunks, window_hashes, window_starts
 
 #: Text in one chunk, and window hashes counted in one task.
-CHUNK_TEXT_BYTES = 12 << 20
+CHUNK_TEXT_BYTES = 8 << 20
 RANGE_WINDOWS = 2_000_000
 
 

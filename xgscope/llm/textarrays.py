@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once, which bounds a task's memory; one longer text is taken whole.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: The characters that end a word: the space and the controls 9 to 13.
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 _MASK = (1 << 64) - 1
