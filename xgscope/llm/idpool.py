@@ -13,8 +13,8 @@ import numpy as np
 
 from xgscope.llm.textarrays import span_hashes
 
-#: Remembered spans and ids, after which a worker starts afresh; together up to some 70 MB.
-MAX_SPANS, MAX_IDS = 1_000_000, 6_000_000
+#: Remembered spans and ids, after which a worker starts afresh; together up to some 100 MB.
+MAX_SPANS, MAX_IDS = 2_000_000, 10_000_000
 
 _POOLS: dict[object, IdPool] = {}
 
