@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xgscope.llm.idpool import IdPool, ranges, shared_pool
+from xgscope.llm.idpool import IdPool, end_to_end, ranges, shared_pool
 from xgscope.llm.textarrays import SPACES, Texts, byte_set, text_chunks
 
 #: How the rank table's vocabulary splits text into pieces that are encoded on their own.
@@ -174,7 +174,7 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBPE.from_text(table)
-        pool = shared_pool(key, lambda: IdPool(lambda spans: [bpe.encode(s) for s in spans]))
+        pool = shared_pool(key, lambda: IdPool(lambda spans: end_to_end(map(bpe.encode, spans))))
         for batch in batches:
             for texts in text_chunks(batch.column(1)):
                 start, end, first = _spans(texts)

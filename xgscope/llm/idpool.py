@@ -7,7 +7,7 @@ and put together with array operations.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -20,9 +20,9 @@ _POOLS: dict[object, IdPool] = {}
 
 
 class IdPool:
-    """Ids of the spans seen so far, by hash."""
+    """Ids of the spans seen so far, by hash. ``encode`` gives new spans' ids end to end, and each span's number of ids."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode_new = encode
         self._clear()
 
@@ -48,18 +48,23 @@ class IdPool:
         return self.ids[ranges(self.start[at], count)], count
 
     def _add(self, data: np.ndarray, hashes: np.ndarray, start: np.ndarray, end: np.ndarray, at: np.ndarray) -> None:
-        found = self.encode_new([data[a:b].tobytes().decode() for a, b in zip(start.tolist(), end.tolist(), strict=True)])
-        count = np.fromiter(map(len, found), np.int64, len(found))
-        need = self.used + int(count.sum())
+        ids, count = self.encode_new([data[a:b].tobytes().decode() for a, b in zip(start.tolist(), end.tolist(), strict=True)])
+        need = self.used + len(ids)
         if need > len(self.ids):
             self.ids = np.append(self.ids[: self.used], np.zeros(need, np.uint32))
-        self.ids[self.used : need] = np.fromiter((i for ids in found for i in ids), np.uint32, need - self.used)
+        self.ids[self.used : need] = ids
         self.known = np.insert(self.known, at, hashes)
         self.start = np.insert(self.start, at, self.used + np.cumsum(count) - count)
         self.count = np.insert(self.count, at, count)
         self.used = need
 
 
+def end_to_end(found: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and each list's length."""
+    parts = [np.array(ids, np.uint32) for ids in found]
+    return np.concatenate(parts), np.array([len(x) for x in parts])
+
+
 def shared_pool(key: object, make: Callable[[], IdPool]) -> IdPool:
     """This worker's pool for a tokenizer; workers serve many tasks and keep it."""
     if key not in _POOLS:

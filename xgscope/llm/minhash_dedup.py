@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from xgscope.llm.components import connected_components, local_roots
 from xgscope.llm.storage import written
-from xgscope.llm.textarrays import Texts, mix, span_hashes, split_words, text_chunks, window_hashes, window_starts
+from xgscope.llm.textarrays import Texts, hash_ranges, mix, span_hashes, split_words, text_chunks, window_hashes, window_starts
 
 CHUNKS, CHUNK_VALUES = 12, 7
 VALUES = CHUNKS * CHUNK_VALUES
@@ -158,9 +158,11 @@ def _shared_keys(sets: DataFrame) -> DataFrame:
             signed = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, VALUES)
             nodes = np.repeat(np.asarray(batch.column(0)), VALUES)
             keys, nodes, src, dst = stars(index_keys(signed).ravel(), nodes)
-            cuts = np.searchsorted(keys, [(i << 64) // ranges for i in range(1, ranges)])
-            parts = zip(np.split(keys, cuts), np.split(nodes, cuts), strict=True)
-            rows = [(i, k.tobytes(), n.tobytes(), b"", b"") for i, (k, n) in enumerate(parts) if len(k)]
+            parts, edges = hash_ranges(keys, ranges)
+            rows = [
+                (i, keys[a:b].tobytes(), nodes[a:b].tobytes(), b"", b"")
+                for i, a, b in zip(parts.tolist(), edges[:-1].tolist(), edges[1:].tolist(), strict=True)
+            ]
             rows[0] = (*rows[0][:3], src.tobytes(), dst.tobytes())
             yield pa.record_batch(
                 [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), [pa.int32(), *[pa.binary()] * 4], strict=True)],

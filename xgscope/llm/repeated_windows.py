@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from xgscope.llm.textarrays import Texts, Words, span_hashes, split_words, text_chunks, window_hashes, window_starts
+from xgscope.llm.textarrays import Texts, hash_ranges, span_hashes, split_words, text_chunks, window_hashes, window_starts
 
 #: Text in one chunk, and window hashes counted in one task.
 CHUNK_TEXT_BYTES = 8 << 20
@@ -50,12 +50,12 @@ def remove_repeated_windows(documents: DataFrame, window_words: int = 35) -> Dat
 
     def send(table: pa.Table) -> pa.Table:
         found = np.unique(np.concatenate([w for *_, w in _windows(table, window_words)]))
-        parts = np.split(found, _cuts(found, ranges))
+        parts, edges = hash_ranges(found, ranges)
         return pa.table({
-            "part": pa.array(range(ranges), pa.int32()),
-            "chunk": pa.array([table["chunk"][0].as_py()] * ranges, pa.int32()),
-            "hashes": pa.array([p.tobytes() for p in parts], pa.binary()),
-        }).filter(pa.array([len(p) > 0 for p in parts]))
+            "part": pa.array(parts, pa.int32()),
+            "chunk": pa.array([table["chunk"][0].as_py()] * len(parts), pa.int32()),
+            "hashes": pa.array([x.tobytes() for x in np.split(found, edges[1:-1])][: len(parts)], pa.binary()),
+        })
 
     def count(table: pa.Table) -> pa.Table:
         sent = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
@@ -66,16 +66,19 @@ def remove_repeated_windows(documents: DataFrame, window_words: int = 35) -> Dat
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         read = list(_windows(texts, window_words))
-        found, times = np.unique(np.concatenate([w for *_, w in read]), return_counts=True)
-        elsewhere = np.zeros(len(found), bool)
-        edges = [0, *_cuts(found, ranges), len(found)]
+        found = np.sort(np.concatenate([w for *_, w in read]))
+        new = np.append(np.ones(min(1, len(found)), bool), found[1:] != found[:-1])
+        repeated = np.append(~new[1:], np.zeros(min(1, len(found)), bool))[new]
+        found = found[new]
+        parts, edges = hash_ranges(found, ranges)
         for part, bits in zip(answers["part"].to_pylist(), answers["bits"].to_pylist(), strict=True):
-            low, high = edges[part], edges[part + 1]
-            elsewhere[low:high] = np.unpackbits(np.frombuffer(bits, np.uint8), count=high - low)
-        repeated = found[elsewhere | (times > 1)]
+            at = np.searchsorted(parts, part)
+            low, high = edges[at], edges[at + 1]
+            repeated[low:high] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=high - low).astype(bool)
+        found = found[repeated]
         rows: list[tuple] = []
-        for chunk, words, starts, hashes in read:
-            rows += _without(chunk, words, starts[_contains(repeated, hashes)], window_words)
+        for chunk, first, starts, hashes in read:
+            rows += _without(chunk, first, starts[_contains(found, hashes)], window_words)
         n_words, n_removed, kept, digest = zip(*rows, strict=True)
         return pa.table({
             "row": texts["row"], "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
@@ -90,17 +93,13 @@ def remove_repeated_windows(documents: DataFrame, window_words: int = 35) -> Dat
 
 
 def _windows(table: pa.Table, width: int):
-    """Per part of the table's texts: the texts, their words, and the windows' first words and hashes."""
+    """Per part of the table's texts: the texts, their first words, and the windows' first words and hashes."""
     for column in table["text"].chunks:
         for texts in text_chunks(column):
             words = split_words(texts)
             starts = window_starts(words, width)
-            yield texts, words, starts, window_hashes(span_hashes(texts.data, words.start, words.end), width)[starts]
-
-
-def _cuts(ordered: np.ndarray, ranges: int) -> np.ndarray:
-    """Where sorted hashes pass from one of the equal ranges of hash values to the next."""
-    return np.searchsorted(ordered, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
+            hashes = window_hashes(span_hashes(texts.data, words.start, words.end), width)[starts]
+            yield texts, words.first, starts.astype(np.int32), hashes
 
 
 def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -110,15 +109,15 @@ def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(at, len(ordered) - 1)] == values
 
 
-def _without(texts: Texts, words: Words, repeated: np.ndarray, width: int) -> list[tuple[int, int, bytes, str]]:
+def _without(texts: Texts, first: np.ndarray, repeated: np.ndarray, width: int) -> list[tuple[int, int, bytes, str]]:
     """Per text: its words, how many are removed, what is left, and the SHA-256 of the words left."""
-    change = np.zeros(len(words) + 1, np.int32)
+    change = np.zeros(first[-1] + 1, np.int32)
     np.add.at(change, repeated, 1)
     np.add.at(change, repeated + width, -1)
     removed = np.cumsum(change[:-1]) > 0
     out = []
     for i in range(len(texts)):
-        a, b = words.first[i], words.first[i + 1]
+        a, b = first[i], first[i + 1]
         gone = removed[a:b]
         n = int(gone.sum())
         text = texts.raw(i)

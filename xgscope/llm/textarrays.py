@@ -8,6 +8,7 @@ same in every task.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,6 +67,18 @@ def byte_set(chars: bytes) -> np.ndarray:
 
 
 _IS_SPACE = byte_set(SPACES)
+# The GNU C library has it; elsewhere freed memory stays with the worker.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers outlive their tasks and share an executor's memory, so what one keeps is missing to all others.
+    """
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
 
 
 @dataclass
@@ -98,6 +111,7 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Te
         low = offsets[at]
         yield Texts(data[low : offsets[end]], offsets[at : end + 1] - low, at)
         at = end
+    release_memory()
 
 
 def field(rows: pa.StructArray, name: str) -> pa.Array:
@@ -178,6 +192,16 @@ def window_starts(words: Words, width: int) -> np.ndarray:
     return np.flatnonzero(np.arange(n) <= last)
 
 
+def hash_ranges(ordered: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Deal sorted hashes to equal ranges of hash values.
+
+    Returns the numbers of the ranges that have any, and where each one's hashes begin, with the whole number at the end.
+    """
+    owner = np.minimum(ordered // np.uint64(((1 << 64) - 1) // ranges), np.uint64(ranges - 1))
+    numbers, first = np.unique(owner, return_index=True)
+    return numbers.astype(np.int64), np.append(first, len(ordered))
+
+
 def list_column(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     """An Arrow list column of flat values cut at the offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))

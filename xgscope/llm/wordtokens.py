@@ -10,6 +10,20 @@ from tokenizers import Tokenizer
 from xgscope.llm.idpool import IdPool, shared_pool
 from xgscope.llm.textarrays import Texts, split_words
 
+#: Words that the tokenizer gets in one call.
+CALL_WORDS = 100
+
+
+def encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The words' ids end to end, and each word's number of ids."""
+    ids, counts = [], []
+    for i in range(0, len(words), CALL_WORDS):
+        part = words[i : i + CALL_WORDS]
+        found = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(found.ids, np.uint32))
+        counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
+    return np.concatenate(ids), np.concatenate(counts)
+
 
 class DocumentTokenizer:
     """Encodes texts word by word; each document ends with ``end_id``.
@@ -29,7 +43,7 @@ class DocumentTokenizer:
 
     def _pool(self) -> IdPool:
         tokenizer = Tokenizer.from_str(self.definition)
-        return IdPool(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        return IdPool(lambda words: encode_words(tokenizer, words))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids (unsigned 32-bit) end to end, and where each text's begin, with the whole number at the end."""
