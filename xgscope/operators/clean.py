@@ -106,7 +106,7 @@ def _member(m: Column, key: str) -> Column:
     return F.try_element_at(m, F.lit(key))
 
 
-def _int_member(m: Column, key: str) -> Column:
+def int_member(m: Column, key: str) -> Column:
     value = _member(m, key).try_cast("decimal(38,6)").cast("bigint")
     return F.when(F.map_contains_key(m, key), value).otherwise(F.lit(0).cast("bigint"))
 
@@ -133,14 +133,14 @@ def clean_matches(raw: DataFrame) -> DataFrame:
     h, a, goals, xg, fc = (F.col(c) for c in DICT_COLUMNS)
     return parsed.select(
         F.col("id").alias("match_id"),
-        _int_member(h, "id").alias("home_team_id"),
+        int_member(h, "id").alias("home_team_id"),
         _text_member(h, "title").alias("home_team_name"),
         _text_member(h, "short_title").alias("home_team_short"),
-        _int_member(a, "id").alias("away_team_id"),
+        int_member(a, "id").alias("away_team_id"),
         _text_member(a, "title").alias("away_team_name"),
         _text_member(a, "short_title").alias("away_team_short"),
-        _int_member(goals, "h").cast("int").alias("home_goals"),
-        _int_member(goals, "a").cast("int").alias("away_goals"),
+        int_member(goals, "h").cast("int").alias("home_goals"),
+        int_member(goals, "a").cast("int").alias("away_goals"),
         _float_member(xg, "h").alias("home_xg"),
         _float_member(xg, "a").alias("away_xg"),
         _float_member(fc, "w").alias("forecast_w"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from xgscope.functions import pydict, seasons
 from xgscope.operators import clean, constraints, load, profile
-from xgscope.plans import analyses, pipeline, reports, views
+from xgscope.plans import analyses, pipeline, reports, season_tables, views
 from xgscope.sources import payloads, stage_csv, warehouse
 from xgscope.sources.feeds import read_feed
 from xgscope.streaming import shots as shots_stream
@@ -374,6 +374,36 @@ def run_report_command(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reports.run_report_command(_wh(spark, feeds_dir), "situations", ["2023/24"])
 
 
+# -- season tables and feed checks -------------------------------------------
+
+
+def audit_match_scores(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Whether each match's delivered shots account for its reported score."""
+    return season_tables.audit_match_scores(
+        read_feed(spark, feeds_dir, "match_feed"), read_feed(spark, feeds_dir, "shot_feed")
+    )
+
+
+def derive_gameweeks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The gameweek of every match, which the feeds leave out."""
+    return season_tables.derive_gameweeks(_wh(spark, feeds_dir))
+
+
+def expected_points_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """League tables by points and by expected points."""
+    return season_tables.expected_points_table(_wh(spark, feeds_dir))
+
+
+def player_xg_vs_provider(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each player's season xG from shots beside the provider's."""
+    return season_tables.player_xg_vs_provider(_wh(spark, feeds_dir), clean_players(spark, feeds_dir))
+
+
+def match_outcome_odds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How likely each match's win, draw and loss were."""
+    return season_tables.match_outcome_odds(_wh(spark, feeds_dir))
+
+
 # -- streaming --------------------------------------------------------------
 
 
