@@ -11,6 +11,7 @@ QUERIES = [
     "team_xg_summary", "top_finishers_per_season", "consistent_finishers", "match_shadow_reported",
     "verdict_distribution", "situation_danger", "penalty_takers", "team_form_timeline", "peak_form",
     "form_volatility", "v_match_shadow", "v_rolling_form", "report_rolling_form", "team_match_xg_gap",
+    "audit_match_scores", "derive_gameweeks", "expected_points_table", "player_xg_vs_provider", "match_outcome_odds",
     "check_constraints", "clean_matches", "build_teams", "profile_dict_keys", "approx_column_profile",
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "BroadcastNestedLoopJoin", "CartesianProduct"]
