@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from xgscope.plans import analyses, pipeline, reports, views
 from xgscope.sources import warehouse
+from xgscope.sources.feeds import FEEDS, feed_path
 
 
 def test_refresh_after_a_stopped_run_equals_one_clean_run(spark, tmp_path):
@@ -96,3 +97,13 @@ def test_situations_report_defaults_to_one_season_and_ranks_must_be_numbers(odd_
     assert rows_of(reports.run_report_command(odd_wh, "situations")) == rows_of(reports.report_situations(odd_wh, "2023/24"))
     with pytest.raises(reports.UsageError):
         reports.run_report_command(odd_wh, "players", ["2023/24", "abc"])
+
+
+def test_changed_feeds_are_loaded_again(spark, tmp_path):
+    feeds = str(tmp_path / "feeds")
+    for name in FEEDS:
+        spark.read.parquet(feed_path(data_dir("sf0.001"), name)).write.parquet(feed_path(feeds, name))
+    before = pipeline.warehouse_from_feeds(spark, feeds).shots.count()
+    extra = spark.read.parquet(feed_path(feeds, "shot_feed")).withColumn("id", F.col("id") + 10**12)
+    extra.write.mode("append").parquet(feed_path(feeds, "shot_feed"))
+    assert pipeline.warehouse_from_feeds(spark, feeds).shots.count() == 2 * before

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from helpers import data_dir, frame, rows_of, ts
 from pyspark.sql import functions as F
 
@@ -37,9 +38,10 @@ def test_raw_seasons_union_by_name(spark, tmp_path):
     second = frame(spark, "xG string, extra string, id string, player string", [
         {"xG": "0.3", "extra": "e", "id": "3", "player": 'say "hi"'},
     ])
-    for label, df in (("2022_23", first), ("2023_24", second)):
-        df.write.options(**stage_csv.WRITE_OPTIONS).csv(stage_csv.raw_csv_path(folder, "shots", label))
-    got = stage_csv.read_raw_seasons(spark, folder, "shots", ["2022_23", "2023_24"], columns=["id", "player", "xG", "extra"])
+    files = {label: stage_csv.raw_csv_path(folder, "shots", label) for label in ("2022_23", "2023_24")}
+    for path, df in zip(files.values(), (first, second)):
+        df.write.options(**stage_csv.WRITE_OPTIONS).csv(path)
+    got = stage_csv.read_raw_seasons(spark, files, columns=["id", "player", "xG", "extra"])
     assert got.columns == ["id", "player", "xG", "extra", "_season"]
     assert rows_of(got) == [
         ("1", "A, B", "0.1", None, "2022_23"), ("2", None, None, None, "2022_23"), ("3", 'say "hi"', "0.3", "e", "2023_24"),
@@ -98,3 +100,17 @@ def test_stage_csv_keeps_microseconds(spark, tmp_path):
     rows = spark.sql("SELECT timestamp_ntz'2024-05-01 10:11:03.179920' AS t")
     stage_csv.write_stage_csv(rows, str(tmp_path / "t"))
     assert stage_csv.read_stage_csv(spark, str(tmp_path / "t"), rows.schema).collect() == rows.collect()
+
+
+def test_raw_text_takes_its_types_or_stops(spark):
+    text = frame(spark, "id string, xG string, at string, note string", [
+        {"id": "83.0", "xG": "0.25", "at": "2024-03-01T12:00:00.000123"}, {"id": "-4", "xG": "1.0E-4"}, {},
+    ])
+    schema = "id int, xG double, at timestamp_ntz"
+    assert [tuple(r) for r in stage_csv.typed_rows(text, schema).collect()] == [
+        (83, 0.25, ts("2024-03-01 12:00:00.000123")), (-4, 0.0001, None), (None, None, None),
+    ]
+    for bad in ({"id": "83.5"}, {"xG": "much"}, {"id": "3000000000"}):
+        rows = stage_csv.typed_rows(frame(spark, "id string, xG string, at string", [bad]), schema)
+        with pytest.raises(Exception, match=f"does not fit its type in {next(iter(bad))}"):
+            rows.select("at").collect()

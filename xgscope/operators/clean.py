@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from xgscope.functions.dates import parse_kickoff
 from xgscope.functions.numeric import round_float
-from xgscope.functions.pydict import parse_pydict
+from xgscope.functions.pydict import MAP_TYPE, parse_pydict
 from xgscope.functions.seasons import season_label, season_name
 from xgscope.functions.text import last_team, null_if_missing, simplify_position
 
@@ -120,16 +121,21 @@ def _text_member(m: Column, key: str) -> Column:
     return F.when(F.map_contains_key(m, key), _member(m, key)).otherwise(F.lit(""))
 
 
+def _members(raw: DataFrame, name: str) -> Column:
+    """A dict column as a string map, whether it is text or a map already; never NULL."""
+    if isinstance(raw.schema[name].dataType, MapType):
+        return F.coalesce(F.col(name), F.create_map().cast(MAP_TYPE)).alias(name)
+    return parse_pydict(name).alias(name)
+
+
 def clean_matches(raw: DataFrame) -> DataFrame:
-    """Flatten the match feed's dict texts into typed columns, one row per fetched fixture.
+    """Flatten the match feed's dicts into typed columns, one row per fetched fixture.
 
+    The dict columns hold Python-literal text or, from landed JSON, string maps.
     A missing key gives 0 for numbers and '' for text; a key holding None gives
     NULL. Numeric text such as '1.0' reads as its number.
     """
-    parsed = raw.select(
-        "id", "datetime", "season", "league", "fetched_at",
-        *[parse_pydict(c).alias(c) for c in DICT_COLUMNS],
-    )
+    parsed = raw.select("id", "datetime", "season", "league", "fetched_at", *[_members(raw, c) for c in DICT_COLUMNS])
     h, a, goals, xg, fc = (F.col(c) for c in DICT_COLUMNS)
     return parsed.select(
         F.col("id").alias("match_id"),
@@ -182,14 +188,14 @@ def clean_team_stats(history: DataFrame) -> DataFrame:
     )
 
 
-def build_teams(matches: DataFrame, season_calendar: DataFrame) -> DataFrame:
-    """Team dimension from cleaned matches: one row per team id, the first name seen wins.
+def first_team_names(matches: DataFrame) -> DataFrame:
+    """Per team id the first name seen in cleaned matches, with where it was seen.
 
     Candidates are each row's home and away (id, name, short name) with the
     row's league; NULL ids are left out. The first candidate per id is chosen
     in the order side (home first), season_name, match_date (NULL last),
-    match_id, fetched_at, by a grouped ``min_by`` that aggregates map-side.
-    ``country`` is the league's country from the season calendar.
+    match_id, fetched_at, by a grouped ``min`` that aggregates map-side.
+    Results of several batches combine by :func:`earliest_names`.
     """
     def side(prefix: str, rank: int) -> DataFrame:
         return matches.select(
@@ -204,9 +210,21 @@ def build_teams(matches: DataFrame, season_calendar: DataFrame) -> DataFrame:
         )
 
     candidates = side("home", 0).unionByName(side("away", 1)).filter(F.col("team_id").isNotNull())
-    first = candidates.groupBy("team_id").agg(
-        F.min_by(F.struct("team_name", "short_name", "league"), F.col("seen")).alias("t")
-    )
+    return earliest_names(candidates.select("team_id", F.struct("seen", "team_name", "short_name", "league").alias("t")))
+
+
+def earliest_names(names: DataFrame) -> DataFrame:
+    """One row per team id: the name seen first."""
+    return names.groupBy("team_id").agg(F.min("t").alias("t"))
+
+
+def build_teams(matches: DataFrame, season_calendar: DataFrame) -> DataFrame:
+    """Team dimension from cleaned matches: one row per team id, the first name seen wins."""
+    return name_teams(first_team_names(matches), season_calendar)
+
+
+def name_teams(first: DataFrame, season_calendar: DataFrame) -> DataFrame:
+    """Team dimension from first names; ``country`` is the league's country from the season calendar."""
     countries = season_calendar.groupBy("league").agg(F.min("country").alias("country"))
     return (
         first.select("team_id", "t.team_name", "t.short_name", "t.league")

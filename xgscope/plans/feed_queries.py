@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from xgscope.functions import pydict, seasons
 from xgscope.operators import clean, constraints, load, profile
-from xgscope.plans import analyses, pipeline, reports, season_tables, views
+from xgscope.plans import analyses, live_season, pipeline, reports, season_tables, views
 from xgscope.sources import payloads, stage_csv, warehouse
-from xgscope.sources.feeds import read_feed
+from xgscope.sources.feeds import FEEDS, read_feed
 from xgscope.streaming import shots as shots_stream
 
 
@@ -54,7 +54,7 @@ def label_seasons(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every season value of the five feeds with its label and display name."""
     values = reduce(
         DataFrame.union,
-        [read_feed(spark, feeds_dir, name).select("season") for name in pipeline.FEED_NAMES],
+        [read_feed(spark, feeds_dir, name).select("season") for name in FEEDS],
     ).distinct()
     return values.select(
         "season", seasons.season_label("season").alias("season_label"),
@@ -176,6 +176,16 @@ def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return pipeline.refresh_warehouse(spark, feeds_dir, warehouse.new_folder(spark, "warehouse"))
 
 
+def update_live_season(spark: SparkSession, feeds_dir: str, cut: str = "2025-12-15 00:00:00") -> DataFrame:
+    """Load what was fetched before ``cut``, then bring the warehouse up to date with the rest; return match totals."""
+    root = warehouse.new_folder(spark, "warehouse")
+    feeds = pipeline.read_feeds(spark, feeds_dir)
+    live_season.update_warehouse(spark, root, live_season.fetched(feeds, before=cut))
+    return live_season.match_totals(
+        live_season.update_warehouse(spark, root, live_season.fetched(feeds, since=cut))
+    )
+
+
 def check_constraints(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Constraint audit of the loaded warehouse."""
     return constraints.check_constraints(_wh(spark, feeds_dir))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import threading
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xgscope.operators import clean, load, profile
 from xgscope.plans import analyses
 from xgscope.operators.constraints import check_constraints
-from xgscope.sources.feeds import read_feed
+from xgscope.sources.feeds import FEEDS, feed_path, read_feed
 from xgscope.sources.payloads import ingest_team_history
 from xgscope.sources.warehouse import (
     SORT_KEYS,
@@ -30,6 +30,7 @@ from xgscope.sources.warehouse import (
     commit_version,
     conform,
     current_version,
+    empty_warehouse,
     new_folder,
     read_warehouse,
     schema_of,
@@ -54,20 +55,18 @@ class Processed:
 
 @dataclass(frozen=True)
 class Feeds:
-    """The five raw feeds."""
+    """The five raw feeds, team histories flattened to one row per entry and fetch."""
 
     season_calendar: DataFrame
     match_feed: DataFrame
     shot_feed: DataFrame
     player_feed: DataFrame
-    team_payloads: DataFrame
-
-
-FEED_NAMES = tuple(f.name for f in fields(Feeds))
+    team_history: DataFrame
 
 
 def read_feeds(spark: SparkSession, feeds_dir: str) -> Feeds:
-    return Feeds(**{f.name: read_feed(spark, feeds_dir, f.name) for f in fields(Feeds)})
+    feeds = {name: read_feed(spark, feeds_dir, name) for name in FEEDS}
+    return Feeds(team_history=ingest_team_history(feeds.pop("team_payloads")), **feeds)
 
 
 def clean_feeds(feeds: Feeds) -> Processed:
@@ -77,7 +76,7 @@ def clean_feeds(feeds: Feeds) -> Processed:
         shots=clean.clean_shots(feeds.shot_feed),
         players=clean.clean_players(feeds.player_feed),
         matches=matches,
-        team_stats=clean.clean_team_stats(ingest_team_history(feeds.team_payloads)),
+        team_stats=clean.clean_team_stats(feeds.team_history),
         teams=clean.build_teams(matches, feeds.season_calendar),
         seasons=clean.build_seasons(feeds.season_calendar),
     )
@@ -138,7 +137,7 @@ REPORT = "_load_report"
 REPORT_SCHEMA = "table string, outcome string, reason string, rows bigint"
 
 
-def load_warehouse(spark: SparkSession, root: str, processed: Processed) -> DataFrame:
+def load_warehouse(spark: SparkSession, root: str, processed: Processed, rebuild: bool = False) -> DataFrame:
     """Merge processed data into the warehouse at ``root`` and publish it if it passes the audit.
 
     Tables are merged in dependency order (seasons, teams, players, matches,
@@ -147,9 +146,13 @@ def load_warehouse(spark: SparkSession, root: str, processed: Processed) -> Data
     the written tables. Only a clean audit commits the version. On any
     violation the load is refused with :class:`ConstraintViolation` and the
     previous version stays current. Loading the same input again changes no
-    table. Returns this run's load report.
+    table. With ``rebuild``, only stored seasons (for their ids) and players are
+    merged into; the other tables follow from ``processed`` alone. Returns this
+    run's load report.
     """
     existing = read_warehouse(spark, root)
+    if rebuild:
+        existing = replace(empty_warehouse(spark), seasons=existing.seasons, players=existing.players)
     version = (current_version(spark, root) or 0) + 1
 
     def stage(name: str, result: load.LoadResult) -> DataFrame:
@@ -209,23 +212,32 @@ def clean_and_write(spark: SparkSession, feeds: Feeds, folder: str) -> Processed
         shots=write("shots", clean.clean_shots(feeds.shot_feed)),
         players=write("players", clean.clean_players(feeds.player_feed)),
         matches=matches,
-        team_stats=write("team_stats", clean.clean_team_stats(ingest_team_history(feeds.team_payloads))),
+        team_stats=write("team_stats", clean.clean_team_stats(feeds.team_history)),
         teams=write("teams", clean.build_teams(matches, feeds.season_calendar)),
         seasons=write("seasons", clean.build_seasons(feeds.season_calendar)),
     )
 
 
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple[str, str, int], str] = {}
 _LOCK = threading.Lock()
 
 
+def _files_mark(spark: SparkSession, feeds_dir: str) -> int:
+    """A number that changes with the feeds' files; lists them without reading their content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [feed_path(feeds_dir, name) for name in FEEDS]
+    )
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def warehouse_from_feeds(spark: SparkSession, feeds_dir: str) -> Warehouse:
-    """The published warehouse for a feeds folder, built once per Spark session.
+    """The published warehouse for a feeds folder, built once per Spark session and state of the feeds.
 
     The first call cleans and loads the feeds into an empty warehouse under
-    the checkpoint folder; later calls in the same session read it back.
+    the checkpoint folder; later calls in the same session read it back, unless
+    a feed's files have changed.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(feeds_dir))
+    key = (spark.sparkContext.applicationId, feeds_dir, _files_mark(spark, feeds_dir))
     with _LOCK:
         root = _BUILT.get(key)
         if root is None:
@@ -289,7 +301,7 @@ def profile_raw_feeds(feeds: Feeds, folder: str) -> DataFrame:
     multi-club players, dict keys and parse failures, first rows of each
     dataset) are written as Parquet tables under ``folder``.
     """
-    history = ingest_team_history(feeds.team_payloads)
+    history = feeds.team_history
     datasets = {"matches": feeds.match_feed, "shots": feeds.shot_feed, "players": feeds.player_feed,
                 "team_stats": history}
     side = {

@@ -27,6 +27,10 @@ MATCH_ELEMENT = (
     "forecast:struct<w:string,d:string,l:string>>"
 )
 MATCH_PAYLOAD = f"array<{MATCH_ELEMENT}>"
+MATCH_MAPS_PAYLOAD = (
+    "array<struct<id:bigint,isResult:boolean,datetime:string,h:map<string,string>,a:map<string,string>,"
+    "goals:map<string,string>,xG:map<string,string>,forecast:map<string,string>>>"
+)
 
 PLAYER_ELEMENT = (
     "struct<id:bigint,player_name:string,games:int,time:int,xG:double,xA:double,npxG:double,"
@@ -65,14 +69,15 @@ def ingest_team_history(payloads: DataFrame) -> DataFrame:
     return entries.select("team_name", "league", "season", "fetched_at", "e.*").select(*HISTORY_COLUMNS)
 
 
-def ingest_matches_payload(payloads: DataFrame) -> DataFrame:
+def ingest_matches_payload(payloads: DataFrame, schema: str = MATCH_PAYLOAD) -> DataFrame:
     """One row per fixture of landed match-list payloads, with sides, goals, xG and forecast nested.
 
     ``payloads`` has ``league, season, fetched_at, payload`` where the payload is a
-    JSON array of fixtures. Missing members are NULL.
+    JSON array of fixtures. Missing members are NULL. With ``MATCH_MAPS_PAYLOAD`` the
+    nested objects are maps, which tell a missing member from one that is null.
     """
     fixtures = payloads.select(
-        "league", "season", "fetched_at", F.explode(F.from_json("payload", MATCH_PAYLOAD)).alias("m")
+        "league", "season", "fetched_at", F.explode(F.from_json("payload", schema)).alias("m")
     )
     return fixtures.select(
         "m.id", "m.isResult", "m.datetime", "m.h", "m.a", "m.goals", "m.xG", "m.forecast",
