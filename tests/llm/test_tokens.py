@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from xgscope.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, encode_documents
 from xgscope.llm.packing import fullest, pack_documents
+from xgscope.llm.queries import packed_documents
 from xgscope.llm.token_files import EliasFano, read_token_files, write_token_files
 from xgscope.llm.warc import read_warc, write_warc
 
@@ -75,10 +76,10 @@ def test_token_files_round_trip(documents):
 def test_packing_places_every_piece_without_gaps(documents):
     found = pack_documents(documents, file_of("word_bpe_49k.json"), size=300).collect()
     expected = [
-        (i, at // 300, at, len(ids[at : at + 300]), crc32(ids[at : at + 300]))
+        (i, at // 300, at, len(ids[at : at + 300]), tuple(ids[at : at + 300].tolist()))
         for i, ids in expected_ids(documents) for at in range(0, len(ids), 300)
     ]
-    assert Counter(tuple(r)[:5] for r in found) == Counter(expected)
+    assert Counter((*r[:4], tuple(r["ids"])) for r in found) == Counter(expected)
     sequences = defaultdict(list)
     for r in found:
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
@@ -88,6 +89,15 @@ def test_packing_places_every_piece_without_gaps(documents):
     assert len(sequences) == -(-sum(r["length"] for r in found) // 300)
 
 
+def test_packed_documents_have_the_checksums_of_their_ids(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = packed_documents(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert Counter((r["doc_id"], r["length"], r["ids_crc32"]) for r in found.collect()) == Counter(
+        (i, len(ids), crc32(ids)) for i, ids in expected_ids(documents)
+    )
+
+
 def test_fullest_combination():
     assert fullest([9, 7, 4], [1, 1, 2], 15) == {7: 1, 4: 2}
     assert fullest([9, 7], [1, 1], 5) == {}

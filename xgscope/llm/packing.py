@@ -5,13 +5,13 @@ allow: a bitset of reachable sums over the available lengths gives the fullest
 combination, which is then removed. Only lengths matter, so the rule runs on the number
 of pieces of each length, which is a small table for a corpus of any size, and takes a
 combination as many times in a row as its lengths last. Spark then gives every piece the
-place that its rank among the pieces of its length has in that plan.
+place that its rank among the pieces of its length has in that plan. Ids are kept out of
+the ranking, where many pieces of one length meet, and join their places afterwards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from xgscope.llm.storage import written
-from xgscope.llm.textarrays import text_chunks
+from xgscope.llm.textarrays import list_column, text_chunks
 from xgscope.llm.wordtokens import DocumentTokenizer
 
 #: Parts into which the pieces of one length are dealt before they are numbered.
@@ -82,10 +82,12 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = 4096,
 
     Needs doc_id and text; other columns are ignored. Each document's ids end with ``end_id``; a null text has only
     that. Only documents longer than ``size`` are cut, every ``size`` ids. Returns a row per piece: doc_id, piece (from
-    0), start (its document's ids before it), length, ids_crc32 (of its ids as little-endian unsigned 32-bit integers),
-    sequence_id and offset (its place there; sequences have no gaps). Rows with equal doc_ids are packed each on its own.
+    0), start (its document's ids before it), length, ids, sequence_id and offset (its place there; sequences have no gaps,
+    so a sequence is its pieces' ids in the order of their offsets). Rows with equal doc_ids are packed each on its own.
     """
     tokenizer = DocumentTokenizer.from_file(tokenizer_path, end_id)
+    # Ids travel as bytes of the narrowest type, which Spark stores and shuffles faster than arrays.
+    narrow = tokenizer.id_type()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,26 +97,30 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = 4096,
                 row = np.repeat(np.arange(len(texts)), pieces)
                 piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 begin = first[row] + piece * size
-                end = np.minimum(begin + size, first[row + 1])
-                checks = [crc32(ids[a:b]) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+                cuts = np.append(begin, len(ids))
+                parts = [None, pa.py_buffer((cuts * narrow.itemsize).astype(np.int32)), pa.py_buffer(ids.astype(narrow))]
                 yield pa.record_batch(
-                    [batch.column(0).take(pa.array(row + texts.first_row)), pa.array(piece), pa.array(piece * size), pa.array(end - begin), pa.array(checks, pa.int64())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"],
+                    [
+                        batch.column(0).take(pa.array(row + texts.first_row)), pa.array(piece), pa.array(piece * size),
+                        pa.array(np.diff(cuts)), pa.Array.from_buffers(pa.binary(), len(row), parts),
+                    ],
+                    ["doc_id", "piece", "start", "length", "ids"],
                 )
 
     pieces = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece long, start long, length long, ids_crc32 long"
+        cut, "doc_id long, piece long, start long, length long, ids binary"
     )
-    pieces = written(pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(SALTS))), "pieces")
+    pieces = pieces.withColumns({"row": F.monotonically_increasing_id(), "hash": F.xxhash64("doc_id", "piece", "ids")})
+    pieces = written(pieces.withColumn("salt", F.pmod("hash", F.lit(SALTS))), "pieces")
     # At most size x SALTS rows, whatever the number of documents.
     counts = written(pieces.groupBy("length", "salt").count(), "piece-counts")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     slots = plan_sequences(histogram, size)
 
-    within = Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "ids_crc32")
+    within = Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "hash")
     before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     shifts = counts.select("length", "salt", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("shift"))
-    ranked = pieces.withColumn("rank", F.row_number().over(within) - 1).join(shifts, ["length", "salt"])
+    ranked = pieces.drop("ids").withColumn("rank", F.row_number().over(within) - 1).join(shifts, ["length", "salt"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = slots[:, 0] << 48 | slots[:, 1]
@@ -122,14 +128,24 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, size: int = 4096,
             length, rank = np.asarray(batch.column("length")), np.asarray(batch.column("rank"))
             _, first, sequence, times, offset = slots[np.searchsorted(keys, length << 48 | rank, "right") - 1].T
             turn, side = np.divmod(rank - first, times)
-            columns = [batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
             yield pa.record_batch(
-                [*columns, pa.array(sequence + turn), pa.array(offset + side * length)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"],
+                [batch.column("row"), pa.array(sequence + turn), pa.array(offset + side * length)],
+                ["row", "sequence_id", "offset"],
             )
 
-    return ranked.select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("rank") + F.col("shift")).alias("rank")
-    ).mapInArrow(
-        place, "doc_id long, piece long, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    places = ranked.select("row", "length", (F.col("rank") + F.col("shift")).alias("rank")).mapInArrow(
+        place, "row long, sequence_id long, offset long"
+    )
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            i = batch.schema.get_field_index("ids")
+            column = batch.column(i).cast(pa.large_binary())
+            _, offsets, data = column.buffers()
+            offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+            ids = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(narrow)
+            yield batch.set_column(i, "ids", list_column(ids.astype(np.int32), (offsets - offsets[0]) // narrow.itemsize, pa.int32()))
+
+    return pieces.join(places, "row").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset").mapInArrow(
+        widen, "doc_id long, piece long, start long, length long, ids array<int>, sequence_id long, offset long"
     )

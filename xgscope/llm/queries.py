@@ -7,8 +7,13 @@ Tokenizer files are looked for in the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from itertools import pairwise
+from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xgscope.llm import (
@@ -24,6 +29,16 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _ids_digest(digest: Callable[[np.ndarray], object], kind: str) -> Column:
+    """A digest of the column ids, of each row's as little-endian unsigned 32-bit integers."""
+
+    def digests(ids: pa.Array) -> pa.Array:
+        values = np.asarray(ids.values).astype("<u4", copy=False)
+        return pa.array([digest(values[a:b]) for a, b in pairwise(ids.offsets.to_pylist())])
+
+    return F.arrow_udf(digests, kind)("ids")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return minhash_dedup.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
@@ -63,8 +78,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training sequences of up to 4096 tokens."""
-    return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), size=4096)
+    """Places and checksums of the pieces of training sequences of up to 4096 tokens."""
+    pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), size=4096)
+    return pieces.select("doc_id", "piece", "start", "length", _ids_digest(crc32, "long").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,10 @@ class DocumentTokenizer:
         with open(path, encoding="utf-8") as file:
             return cls(file.read(), end_id)
 
+    def id_type(self) -> np.dtype:
+        """The narrowest unsigned type that holds every id."""
+        return np.min_scalar_type(max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values()))
+
     def _pool(self) -> IdPool:
         tokenizer = Tokenizer.from_str(self.definition)
         return IdPool(lambda words: encode_words(tokenizer, words))
