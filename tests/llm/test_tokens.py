@@ -13,9 +13,9 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from xgscope.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, encode_documents
+from xgscope.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, decode_documents, encode_documents
 from xgscope.llm.packing import fullest, pack_documents
-from xgscope.llm.queries import packed_documents
+from xgscope.llm.queries import byte_encoded_documents, packed_documents
 from xgscope.llm.token_files import EliasFano, read_token_files, write_token_files
 from xgscope.llm.warc import read_warc, write_warc
 
@@ -43,17 +43,21 @@ def expected_ids(documents) -> list[tuple[int | None, np.ndarray]]:
     ]
 
 
-def test_byte_bpe_equals_the_reference_library(documents):
+def test_byte_bpe_equals_the_reference_library(spark, documents, tmp_path):
     path = file_of("byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
     known = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    expected = Counter()
+    expected, digests = Counter(), Counter()
     for r in documents.collect():
         text = r["text"] or ""
         ids = np.array(known.encode_ordinary(text), "<u4")
-        expected[r["doc_id"], len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()] += 1
-    assert Counter(map(tuple, encode_documents(documents, path).collect())) == expected
+        expected[r["doc_id"], tuple(ids.tolist()), text] += 1
+        digests[r["doc_id"], len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()] += 1
+    decoded = decode_documents(encode_documents(documents, path), path).collect()
+    assert Counter((r["doc_id"], tuple(r["ids"]), r["text"]) for r in decoded) == expected
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    assert Counter(map(tuple, byte_encoded_documents(spark, str(tmp_path)).collect())) == digests
     assert ByteBPE(ranks).encode_piece(b"aaab" * 500) == known.encode_ordinary("aaab" * 500)
 
 

@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xgscope.llm.idpool import IdPool, end_to_end, ranges, shared_pool
-from xgscope.llm.textarrays import SPACES, Texts, byte_set, text_chunks
+from xgscope.llm.textarrays import SPACES, Texts, byte_set, list_column, text_chunks
 
 #: How the rank table's vocabulary splits text into pieces that are encoded on their own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -159,37 +161,51 @@ def _spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, np.append(start[1:], len(space))[: len(start)], np.searchsorted(start, texts.offsets)
 
 
+@lru_cache(maxsize=2)
+def _codec(table: bytes) -> ByteBPE:
+    """This worker's encoder and decoder for a .tiktoken table."""
+    return ByteBPE.from_text(table)
+
+
 def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """Encode every whole text, then decode its ids.
+    """Encode every whole text.
 
     Needs doc_id and text; other columns are ignored. ``ranks_path`` is a .tiktoken file
-    that the caller can read; tasks get its contents. Returns a row per input row: doc_id,
-    n_tokens, ids_sha256 (of the ids as little-endian unsigned 32-bit integers) and
-    decoded_sha256 (of the decoded bytes). Null texts count as empty ones, which have no
-    ids. Texts are pieced by SPLIT_PATTERN; there are no special tokens.
+    that the caller can read; tasks get its contents. Returns a row per input row: doc_id
+    and ids. Null texts count as empty ones, which have no ids. Texts are pieced by
+    SPLIT_PATTERN; there are no special tokens.
     """
     with open(ranks_path, "rb") as file:
         table = file.read()
     key = sha256(table).hexdigest()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBPE.from_text(table)
+        bpe = _codec(table)
         pool = shared_pool(key, lambda: IdPool(lambda spans: end_to_end(map(bpe.encode, spans))))
         for batch in batches:
             for texts in text_chunks(batch.column(1)):
                 start, end, first = _spans(texts)
                 ids, count = pool.encode(texts.data, start, end)
                 first = np.append(0, np.cumsum(count))[first]
-                digests, decoded = [], []
-                for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-                    own = ids[a:b].astype("<u4")
-                    digests.append(sha256(own).hexdigest())
-                    decoded.append(sha256(bpe.decode(own)).hexdigest())
                 yield pa.record_batch(
-                    [batch.column(0).slice(texts.first_row, len(texts)), pa.array(np.diff(first)), pa.array(digests), pa.array(decoded)],
-                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                    [batch.column(0).slice(texts.first_row, len(texts)), list_column(ids.astype(np.int32), first, pa.int32())],
+                    ["doc_id", "ids"],
                 )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """Add the column text, decoded from the column ids; null ids give an empty text.
+
+    ``ranks_path`` is the .tiktoken file that the ids are from. Ids that end within a
+    character give a text that ends with a part of its bytes.
+    """
+    with open(ranks_path, "rb") as file:
+        table = file.read()
+
+    def decode(ids: pa.Array) -> pa.Array:
+        bpe, values = _codec(table), np.asarray(ids.values)
+        return pa.array([bpe.decode(values[a:b]).tobytes() for a, b in pairwise(ids.offsets.to_pylist())], pa.binary())
+
+    return encoded.withColumn("text", F.arrow_udf(decode, "binary")("ids").cast("string"))

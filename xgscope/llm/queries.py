@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from hashlib import sha256
 from itertools import pairwise
 from zlib import crc32
 
@@ -91,7 +92,12 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of every document's byte-level BPE ids and of the text decoded from them."""
-    return byte_bpe.encode_documents(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(_table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        _ids_digest(lambda ids: sha256(ids).hexdigest(), "string").alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
