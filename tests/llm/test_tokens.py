@@ -15,9 +15,9 @@ from tokenizers import Tokenizer
 
 from xgscope.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, decode_documents, encode_documents
 from xgscope.llm.packing import fullest, pack_documents
-from xgscope.llm.queries import byte_encoded_documents, packed_documents
+from xgscope.llm.queries import archived_pages, byte_encoded_documents, packed_documents
 from xgscope.llm.token_files import EliasFano, read_token_files, write_token_files
-from xgscope.llm.warc import read_warc, write_warc
+from xgscope.llm.warc import read_warc, warc_record, write_warc
 
 TEXTS = [
     None, "", "  ", "It's 12 o'clock,  isn't it?\n\n  Yes!", "café   naïve x 　", "漢字かな 42", "<|endoftext|> a",
@@ -107,16 +107,36 @@ def test_fullest_combination():
     assert fullest([9, 7], [1, 1], 5) == {}
 
 
-def test_archives_round_trip_in_ranges_of_any_size(spark):
+def test_archives_round_trip_in_ranges_of_any_size(spark, tmp_path):
     # Made-up pages: equal long ones, equal short ones, null, and one that looks like an archive itself.
     html = [None, "", "short", "short", "y" * 200, "é" * 100, "y" * 200, "é" * 100, "WARC/1.1\r\n\r\n" * 20]
     pages = spark.createDataFrame([(9 - i, f"http://h/{i}", h) for i, h in enumerate(html)], "page_id int, url string, html string")
     files = write_warc(pages)
     smallest = {h: 9 - i for i, h in enumerate(html)}
-    expected = Counter()
+    expected, described = Counter(), Counter()
     for i, h in enumerate(html):
         data, first = (h or "").encode(), smallest[h]
         again = len(data) >= 100 and first < 9 - i
-        expected[9 - i, len(data), hashlib.sha256(data).hexdigest(), "revisit" if again else "response", first if again else None] += 1
+        kind = "revisit" if again else "response"
+        expected[str(9 - i), f"http://h/{i}", kind, b"" if again else data, str(first) if again else None] += 1
+        described[9 - i, len(data), hashlib.sha256(data).hexdigest(), kind, first if again else None] += 1
     for size in (64 << 20, 300):
-        assert Counter(map(tuple, read_warc(files, size).collect())) == expected
+        assert Counter(
+            (r["headers"]["x-page-id"], r["url"], r["record_type"], bytes(r["content"]), r["headers"].get("x-refers-to-page-id"))
+            for r in read_warc(files, size).collect()
+        ) == expected
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert Counter(map(tuple, archived_pages(spark, str(tmp_path)).collect())) == described
+
+
+def test_archives_of_other_writers_keep_url_headers_and_content(spark, tmp_path):
+    # A made-up response, with headers as other tools write them.
+    content = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>hello</p>"
+    headers = {"warc-type": "response", "WARC-Target-URI": "<http://h/a?b=c:d>", "WARC-Concurrent-To": "<urn:a>", "WARC-Concurrent-to": "<urn:b>"}
+    path = tmp_path / "other.warc.gz"
+    path.write_bytes(warc_record({"WARC-Type": "warcinfo"}, b"software: x") + warc_record(headers, content))
+    files = spark.createDataFrame([(str(tmp_path), str(path), path.stat().st_size)], "folder string, path string, size long")
+    info, page = sorted(read_warc(files).collect(), key=lambda r: r["record_type"], reverse=True)
+    assert (info["record_type"], info["url"], bytes(info["content"])) == ("warcinfo", None, b"software: x")
+    assert (page["url"], bytes(page["content"])) == ("http://h/a?b=c:d", content)
+    assert page["headers"]["warc-concurrent-to"] == "<urn:a>, <urn:b>"

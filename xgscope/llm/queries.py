@@ -87,7 +87,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records of freshly written web archives of all pages."""
     records = warc.read_warc(warc.write_warc(_table(spark, tables_dir, "pages")))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    header, revisit = F.col("headers").getItem, F.col("record_type") == "revisit"
+    return records.select(
+        header("x-page-id").try_cast("long").alias("page_id"),
+        F.when(revisit, header("x-payload-length").cast("long")).otherwise(F.octet_length("content")).alias("payload_bytes"),
+        F.when(revisit, F.replace(header("warc-payload-digest"), F.lit("sha256:"), F.lit(""))).otherwise(F.sha2("content", 256)).alias("payload_digest"),
+        "record_type", header("x-refers-to-page-id").cast("long").alias("refers_to"),
+    )
 
 
 def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

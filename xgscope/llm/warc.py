@@ -8,6 +8,7 @@ beyond it. So large archives are read by many tasks without an index.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from hashlib import sha256
@@ -22,6 +23,8 @@ from xgscope.llm.storage import file_folder, open_folder, written
 #: Payloads below this size are always stored.
 LEAST_SHARED_BYTES = 100
 FILE_BYTES, SPLIT_BYTES, READ_BYTES = 256 << 20, 64 << 20, 1 << 20
+#: Content that a reader task holds before it passes its records on.
+BATCH_BYTES = 4 << 20
 _MEMBER = b"\x1f\x8b\x08"
 _PAGES = UUID("5f0e6c1e-52b3-4f0a-9a67-2f1d7f2d0b11")
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -107,10 +110,14 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, seen: dic
 
 
 def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Read archives of the list that write_warc returns, in byte ranges: a row per record.
-
-    Returns page_id, payload_bytes, payload_digest (of the full payload, also for
-    revisits), record_type and refers_to (the response's page_id, else null).
+    """Read archives in byte ranges: a row per record.
+
+    ``files`` has a row per file, as write_warc returns them: folder, path and size. The
+    archives can be of any origin whose records are gzip members of their own. Returns
+    record_type, url (null if the record names none), headers (all of them by name in lower
+    case; values of a repeated one are joined by commas) and content: the whole block, which
+    is the page itself in archives of write_warc, and head and body where a server's
+    response was stored. A revisit's content is in the record that it refers to.
     """
     splits = files.select("folder", "path", F.explode(F.sequence(F.lit(0), F.greatest("size", F.lit(1)) - 1, F.lit(split_bytes))).alias("low"))
 
@@ -118,33 +125,39 @@ def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
         for row in (row for batch in batches for row in batch.to_pylist()):
             store, _ = open_folder(row["folder"])
             with store.open_input_file(row["path"]) as file:
-                rows = []
+                rows, held = [], 0
                 for headers, content in records(file, row["low"], row["low"] + split_bytes):
-                    rows.append(_described(headers, content))
-                    if len(rows) == 10_000:
+                    url = headers.get("warc-target-uri")
+                    # Some writers put the address in angle brackets.
+                    rows.append({
+                        "record_type": headers["warc-type"], "url": url and url.removeprefix("<").removesuffix(">"),
+                        "headers": list(headers.items()), "content": content,
+                    })
+                    held += len(content)
+                    if len(rows) == 10_000 or held >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                        rows = []
+                        rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
     return splits.repartition(max(1, splits.count())).mapInArrow(
-        read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+        read, "record_type string, url string, headers map<string, string>, content binary"
     )
 
 
 _RECORDS = pa.schema([
-    ("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-    ("record_type", pa.string()), ("refers_to", pa.int64()),
+    ("record_type", pa.string()), ("url", pa.string()), ("headers", pa.map_(pa.string(), pa.string())), ("content", pa.binary()),
 ])
 
 
-def _described(headers: dict[str, str], content: bytes) -> dict:
-    number = lambda name: int(headers[name]) if headers.get(name) else None
-    revisit = headers["WARC-Type"] == "revisit"
-    return {
-        "page_id": number("X-Page-ID"), "record_type": headers["WARC-Type"], "refers_to": number("X-Refers-To-Page-ID"),
-        "payload_bytes": number("X-Payload-Length") if revisit else len(content),
-        "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else sha256(content).hexdigest(),
-    }
+def _headers(head: str) -> dict[str, str]:
+    """A record's headers by name in lower case; a line that begins with white space goes on with the one before."""
+    out: dict[str, str] = {}
+    for line in re.sub(r"\r\n[ \t]+", " ", head).split("\r\n")[1:]:
+        name, colon, value = line.partition(":")
+        if colon:
+            name, value = name.strip().lower(), value.strip()
+            out[name] = f"{out[name]}, {value}" if name in out else value
+    return out
 
 
 def records(file, low: int, high: int) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -195,7 +208,7 @@ def _unpack(start: bytes, more: Callable[[], bytes]) -> tuple[dict[str, str], by
     except zlib.error:
         return None
     head, gap, content = b"".join(parts).partition(b"\r\n\r\n")
-    headers = dict(line.split(": ", 1) for line in head.decode(errors="replace").split("\r\n")[1:] if ": " in line)
-    if not gap or not head.startswith(b"WARC/") or "WARC-Type" not in headers or "Content-Length" not in headers:
+    headers = _headers(head.decode(errors="replace"))
+    if not gap or not head.startswith(b"WARC/") or "warc-type" not in headers or "content-length" not in headers:
         return None
-    return headers, content[: int(headers["Content-Length"])], size - len(unpack.unused_data)
+    return headers, content[: int(headers["content-length"])], size - len(unpack.unused_data)
