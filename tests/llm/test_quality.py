@@ -55,3 +55,11 @@ def test_licence_phrases_and_notices(spark):
     assert [found[i]["labels"] for i in range(8)] == ["", "", "cc-by,mit", "bsd", "bsd", "bsd", "", ""]
     assert tuple(found[2])[1:6] == (8, 2, 3, 6, "cc-by,mit")
     assert found[0]["n_words"] == 0 and found[0]["first_word"] is None and found[0]["score"] == 0
+
+
+def test_every_matching_block_is_returned(spark):
+    notice = TEMPLATES["bsd"][0]
+    n = len(notice.replace("/", " ").replace("-", " ").split())
+    rows = spark.createDataFrame([(1, f"Two words\n\n{notice}\n\nmore\n\n{notice}")], "doc_id int, text string")
+    blocks = scan_licenses(rows).first()["blocks"]
+    assert [tuple(b) for b in blocks] == [("bsd", 0, 2, 2 + n, 1.0), ("bsd", 0, 3 + n, 3 + 2 * n, 1.0)]

@@ -71,8 +71,9 @@ def scan_licenses(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
     where a phrase stands), first_word and last_word (the smallest and largest start of
     one, else null), base_labels (the phrases'), labels (with those of templates of whose
     distinct words a block has the share ``threshold``; both distinct, sorted, joined by
-    commas) and score (the largest such share, 1 for a phrase, 0 for nothing). Null and
-    empty texts have no words and no labels.
+    commas), score (the largest such share, 1 for a phrase, 0 for nothing) and blocks:
+    every block that matches a template, with its label, the template's place among the label's,
+    the block's first and end word, and the share. Null and empty texts have no words and no labels.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     words = {w for notices in TEMPLATES.values() for n in notices for w in _word_hashes(n)}
@@ -90,9 +91,9 @@ def scan_licenses(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
     often = {r["word"]: r["n"] for r in texts.select("text").mapInArrow(count, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
     templates = []
     for label, notices in TEMPLATES.items():
-        for notice in notices:
+        for number, notice in enumerate(notices):
             order = sorted(set(_find(known, _word_hashes(notice)).tolist()), key=lambda w: (often.get(w, 0), w))
-            templates.append((label, order, ceil(threshold * len(order) - 1e-9)))
+            templates.append((label, number, order, ceil(threshold * len(order) - 1e-9)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,10 +102,16 @@ def scan_licenses(documents: DataFrame, threshold: float = 0.9) -> DataFrame:
 
     return texts.mapInArrow(
         scan,
-        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double",
+        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
+        "blocks array<struct<label: string, template: int, first_word: long, end_word: long, share: double>>",
     )
 
 
+_BLOCKS = pa.list_(pa.struct([
+    ("label", pa.string()), ("template", pa.int32()), ("first_word", pa.int64()), ("end_word", pa.int64()), ("share", pa.float64()),
+]))
+
+
 def _words(texts: Texts):
     words = split_words(texts, _OUTSIDE)
     return words, span_hashes(texts.data, words.start, words.end, lower=True)
@@ -123,7 +130,8 @@ def _find(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def _scan(texts: Texts, known: np.ndarray, templates: list, doc_id: pa.Array) -> pa.RecordBatch:
     words, hashes = _words(texts)
     owner, n = words.text_of(), len(texts)
-    base, labels, score = [set() for _ in range(n)], [set() for _ in range(n)], np.zeros(n)
+    # A line between blank ones is a block in both ways, but one match.
+    base, matches = [set() for _ in range(n)], [set() for _ in range(n)]
     places = []
     for phrase, label in PHRASES.items():
         want = _word_hashes(phrase)
@@ -141,7 +149,7 @@ def _scan(texts: Texts, known: np.ndarray, templates: list, doc_id: pa.Array) ->
 
     word = _find(known, hashes)
     for begins, ends in _blocks(texts, words):
-        for label, order, least in templates:
+        for label, number, order, least in templates:
             # Prefix filter: a block that misses all of these can't have enough of the others.
             place = np.full(len(known) + 1, len(order))
             place[order[: len(order) - least + 1]] = range(len(order) - least + 1)
@@ -154,16 +162,20 @@ def _scan(texts: Texts, known: np.ndarray, templates: list, doc_id: pa.Array) ->
                     continue
                 share = len(set(order).intersection(word[low:high].tolist())) / len(order)
                 if share * len(order) >= least - 1e-9:
-                    labels[owner[low]].add(label)
-                    score[owner[low]] = max(score[owner[low]], share)
+                    i = owner[low]
+                    matches[i].add((label, number, int(low - words.first[i]), int(high - words.first[i]), share))
     none = n_base == 0
+    labels = [b | {m[0] for m in found} for b, found in zip(base, matches, strict=True)]
+    score = [max((m[-1] for m in found), default=0.0) for found in matches]
+    names = [field.name for field in _BLOCKS.value_type]
+    blocks = [[dict(zip(names, m, strict=True)) for m in sorted(found)] for found in matches]
     return pa.record_batch(
         [
             doc_id, pa.array(words.counts()), pa.array(n_base), pa.array(first, mask=none), pa.array(last, mask=none),
-            pa.array([",".join(sorted(b)) for b in base]), pa.array([",".join(sorted(b | x)) for b, x in zip(base, labels, strict=True)]),
-            pa.array(np.where(none, score, 1.0)),
+            pa.array([",".join(sorted(b)) for b in base]), pa.array([",".join(sorted(x)) for x in labels]),
+            pa.array(np.where(none, score, 1.0)), pa.array(blocks, _BLOCKS),
         ],
-        ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"],
+        ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "blocks"],
     )
 
 

@@ -108,4 +108,4 @@ def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices of every document."""
-    return license_scan.scan_licenses(_table(spark, tables_dir, "documents"))
+    return license_scan.scan_licenses(_table(spark, tables_dir, "documents")).drop("blocks")
