@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from xgscope.llm.license_scan import TEMPLATES, scan_licenses
+import numpy as np
+
+from xgscope.llm.license_scan import TEMPLATES, _most_shared, scan_licenses
 from xgscope.llm.passage_quality import fit_quality, score_quality
 from xgscope.llm.weak_rules import judge_documents
 
@@ -63,3 +65,8 @@ def test_every_matching_block_is_returned(spark):
     rows = spark.createDataFrame([(1, f"Two words\n\n{notice}\n\nmore\n\n{notice}")], "doc_id int, text string")
     blocks = scan_licenses(rows).first()["blocks"]
     assert [tuple(b) for b in blocks] == [("bsd", 0, 2, 2 + n, 1.0), ("bsd", 0, 3 + n, 3 + 2 * n, 1.0)]
+
+
+def test_blocks_of_repeated_words_are_passed_over():
+    assert _most_shared(np.array([7] * 30), 35, 19) == 6
+    assert _most_shared(np.array([7, 8]), 35, 19) == 21

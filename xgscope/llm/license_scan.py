@@ -4,8 +4,8 @@ The second part is an exact set-similarity join of text blocks with notice templ
 block matches a template if it holds at least a given share of the template's distinct
 words. Template words are ordered by how often they occur in the whole corpus, rarest
 first. A matching block must hold one of the template's first few words in that order
-(prefix filter), have enough words (length filter), and still be able to reach the
-threshold from the place of the first common word on (positional filter). So nearly all
+(prefix filter), have enough words (length filter), and have enough of them besides
+repeats of the words found so far to still reach the threshold (positional filter). So nearly all
 blocks are passed over after looking for rare words only.
 """
 
@@ -127,6 +127,11 @@ def _find(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(known[at] == hashes, at, len(known))
 
 
+def _most_shared(found: np.ndarray, n_words: int, n_rest: int) -> int:
+    """The most distinct template words that a block can hold: those found, and of the ``n_rest`` others one a word left."""
+    return len(np.unique(found)) + min(n_rest, n_words - len(found))
+
+
 def _scan(texts: Texts, known: np.ndarray, templates: list, doc_id: pa.Array) -> pa.RecordBatch:
     words, hashes = _words(texts)
     owner, n = words.text_of(), len(texts)
@@ -157,8 +162,7 @@ def _scan(texts: Texts, known: np.ndarray, templates: list, doc_id: pa.Array) ->
             block = np.searchsorted(ends, hits, "right")
             for b in np.unique(block):
                 low, high = begins[b], ends[b]
-                earliest = place[word[hits[block == b]]].min()
-                if high - low < least or len(order) - earliest < least:
+                if high - low < least or _most_shared(word[hits[block == b]], high - low, least - 1) < least:
                     continue
                 share = len(set(order).intersection(word[low:high].tolist())) / len(order)
                 if share * len(order) >= least - 1e-9:
