@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xgscope.llm import (
-    byte_bpe, license_scan, minhash_dedup, packing, passage_quality, repeated_windows, token_files, vector_dedup, warc, weak_rules,
+    byte_bpe, importance, license_scan, minhash_dedup, packing, passage_quality, repeated_windows, source_divergence,
+    source_mix, token_files, vector_dedup, warc, weak_rules,
 )
 
 
@@ -109,3 +110,20 @@ def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     return license_scan.scan_licenses(_table(spark, tables_dir, "documents")).drop("blocks")
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by 3, 1 and 2 takes."""
+    mix = source_mix.mix_sources(_table(spark, tables_dir, "documents").select("doc_id", "text", "source"), (3, 1, 2), share=1.5)
+    taken = F.col("copies") * F.col("size") + F.col("part")
+    return mix.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark each source."""
+    return source_divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of all documents by the wording of the benchmark texts, and a draw of 5 % by them."""
+    return importance.importance_resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
