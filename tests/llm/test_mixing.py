@@ -171,6 +171,5 @@ def test_long_texts_repeated_rows_and_empty_tables_are_weighed(spark):
 def test_spans_share_a_slot_only_if_their_bytes_are_equal():
     words = [b"a", b"", b"abcdefgh", b"abcdefghi", b"abcdefgh" * 3, b"abcdefgh" * 2 + b"abcdefgx"] * 40
     end = np.cumsum([len(w) for w in words])
-    slots, counts, _ = intern(b"".join(words), end - [len(w) for w in words], end, 10)
+    slots, _ = intern(b"".join(words), end - [len(w) for w in words], end, 10)
     assert len({*zip(slots.tolist(), words, strict=True)}) == 6 == len(set(slots.tolist()))
-    assert set(counts[slots].tolist()) == {40}

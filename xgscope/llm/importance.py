@@ -5,7 +5,8 @@ the corpus does has a positive gain; a document's weight is the sum over its run
 random noise on top turns the highest scores into a sample without replacement.
 
 Tasks intern runs in an open-addressed table: a run's xxhash64 gives its first slot, the runs'
-bytes decide whether two are the same, and each distinct run's bucket is worked out once.
+bytes decide whether two are the same, each distinct run's bucket is worked out once, and
+every occurrence picks it up by its slot.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -28,6 +30,7 @@ from xgscope.llm.textarrays import release_memory
 #: Words whose runs are interned together, give or take a text's piece.
 BATCH_WORDS = 30_000
 _WORD_BYTES = word_table(digits=True)
+_ID = np.dtype("<u2")
 
 
 def importance_resample(
@@ -41,22 +44,20 @@ def importance_resample(
     document: doc_id, n_features, weight, score and rank, which is null if not drawn. Equal scores
     go by doc_id, null first; equal rows in any order. An empty target prefers what is rare.
     """
-    gains = _gains(_bucket_counts(documents, longest, buckets), _bucket_counts(target, longest, buckets))
+    features = written(_features(documents.select("doc_id", "text"), longest, buckets), "document-features")
+    targets = _features(target.select(F.lit(None).cast("long").alias("doc_id"), "text"), longest, buckets)
+    gains = _gains(_bucket_counts(features, buckets), _bucket_counts(targets, buckets))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            figures = np.zeros((3, len(batch)), np.int64)
-            for runs in _runs(batch.column(1), longest):
-                slots, _, bucket = intern(runs.text, runs.start, runs.end, buckets)
-                # Gains are whole numbers far below 2**53, so sums of doubles are exact.
-                figures[0] += np.bincount(runs.row, minlength=len(batch))
-                figures[1] += np.bincount(runs.row, gains[bucket][slots], len(batch)).astype(np.int64)
-                figures[2] += np.bincount(runs.row, runs.single, len(batch)).astype(np.int64)
-            yield pa.record_batch([batch.column(0), *map(pa.array, figures)], ["doc_id", "n_features", "weight", "n_words"])
-            release_memory()
+            lists, weights = batch.column(2), []
+            for packed in lists:
+                weights.append(int(gains[np.frombuffer(packed.as_buffer(), _ID)].sum()))
+            n_features = pc.divide(pc.cast(pc.binary_length(lists), pa.int64()), _ID.itemsize)
+            yield pa.record_batch([batch.column(0), batch.column(1), n_features, pa.array(weights, pa.int64())], ["doc_id", "n_words", "n_features", "weight"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    weighed = documents.select("doc_id", "text").mapInArrow(weigh, f"doc_id {kind}, n_features long, weight long, n_words long")
+    weighed = features.mapInArrow(weigh, f"doc_id {kind}, n_words long, n_features long, weight long")
     drawn_by = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10)
     noise = F.floor(-1000 * F.ln(-F.ln((drawn_by.cast("long") + 0.5) / float(1 << 32)))).cast("long")
     scored = written(weighed.select("*", (F.col("weight") + noise).alias("score"), F.monotonically_increasing_id().alias("row")), "scored-documents")
@@ -82,21 +83,42 @@ def _ranked(scored: DataFrame, eligible: F.Column, percent: int) -> DataFrame:
     )
 
 
-def _bucket_counts(texts: DataFrame, longest: int, buckets: int) -> np.ndarray:
+def _features(texts: DataFrame, longest: int, buckets: int) -> DataFrame:
+    """The buckets of every text's features, packed in no order; they are worked out once and then counted and weighed."""
+    if buckets > np.iinfo(_ID).max:
+        raise ValueError(f"at most {np.iinfo(_ID).max} buckets")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed: list[bytes] = [b""] * len(batch)
+            n_words = np.zeros(len(batch), np.int64)
+            for runs in _runs(batch.column(1), longest):
+                slots, bucket = intern(runs.text, runs.start, runs.end, buckets)
+                order = np.argsort(runs.row, kind="stable")
+                found = bucket[slots][order].astype(_ID)
+                rows, first = np.unique(runs.row[order], return_index=True)
+                for row, part in zip(rows.tolist(), np.split(found, first[1:]), strict=True):
+                    packed[row] += part.tobytes()
+                n_words += np.bincount(runs.row, runs.single, len(batch)).astype(np.int64)
+            yield pa.record_batch([batch.column(0), pa.array(n_words), pa.array(packed, pa.binary())], ["doc_id", "n_words", "features"])
+            release_memory()
+
+    return texts.mapInArrow(pack, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_words long, features binary")
+
+
+def _bucket_counts(features: DataFrame, buckets: int) -> np.ndarray:
     """How many features of all texts each bucket has; the driver gets one number a bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(buckets, np.int64)
         for batch in batches:
-            for runs in _runs(batch.column(0), longest):
-                _, count, bucket = intern(runs.text, runs.start, runs.end, buckets)
-                found += np.bincount(bucket, count, buckets).astype(np.int64)
-            release_memory()
+            for packed in batch.column(0):
+                found += np.bincount(np.frombuffer(packed.as_buffer(), _ID), minlength=buckets)
         filled = np.flatnonzero(found)
         yield pa.record_batch([pa.array(filled), pa.array(found[filled])], ["bucket", "n"])
 
     counts = np.zeros(buckets, np.int64)
-    for row in texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+    for row in features.select("features").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         counts[row["bucket"]] = row["n"]
     return counts
 
@@ -155,8 +177,8 @@ def _spans(words: list[bytes], rows: np.ndarray, lengths: np.ndarray, known: np.
     return Runs(b" ".join(words), start[first], end[last], rows[part[first]], first == last)
 
 
-def intern(text: bytes, start: np.ndarray, end: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A slot for every span start:end, the same for equal spans only; and for every slot, how many have it and their bucket.
+def intern(text: bytes, start: np.ndarray, end: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """A slot for every span start:end, the same for equal spans only, and every slot's bucket.
 
     All spans look at their slots at once. An empty slot goes to one of the spans that found it; whoever has
     other bytes than the owner moves on by one. Equal spans move together, so they end in one slot.
@@ -182,7 +204,7 @@ def intern(text: bytes, start: np.ndarray, end: np.ndarray, buckets: int) -> tup
     owners = np.sort(owners[owners >= 0])
     bucket = np.zeros(slots, np.int64)
     bucket[at[owners]] = np.fromiter((crc32(spans[i]) for i in owners.tolist()), np.int64, len(owners)) % buckets
-    return at, np.bincount(at, minlength=slots), bucket
+    return at, bucket
 
 
 def _same_bytes(text: bytes, start: np.ndarray, end: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,16 +39,8 @@ def source_divergence(documents: DataFrame, min_documents: int = 30, top_terms:
     Sources without any term take part as well. The result has a row for each pair of sources of
     a language, so sources should be few next to terms.
     """
-    used = written(_terms_by_source(documents), "terms-by-source")
-    groups = used.where("term = ''").select("lang", "source")
-    # One row a term, with a small list of the sources that use it.
-    kept = written(
-        used.where("term != ''").groupBy("lang", "term").agg(
-            F.sum("documents").alias("documents"), F.sum("n").cast("decimal(28,0)").alias("n"),
-            F.collect_list(F.struct("source", F.col("n").cast("decimal(28,0)").alias("n"))).alias("uses"),
-        ).where(F.col("documents") >= min_documents).drop("documents"),
-        "kept-terms",
-    )
+    groups = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
+    kept = written(_terms(documents).where(F.col("documents") >= min_documents), "kept-terms")
     languages = kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("n").cast("decimal(28,0)").alias("lang_n"))
     uses = kept.select("lang", "term", F.col("n").alias("all_n"), F.inline("uses"))
     totals = uses.groupBy("lang", "source").agg(F.sum("n").cast("decimal(28,0)").alias("source_n"))
@@ -56,11 +50,15 @@ def source_divergence(documents: DataFrame, min_documents: int = 30, top_terms:
         ).withColumn("unused", F.when(F.col("v") > 0, _scaled(F.lit(0), "source_n")).otherwise(0)),
         "source-groups",
     )
-    marks = uses.join(groups, ["lang", "source"]).select(
-        "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (_scaled("n", "source_n") - _scaled("all_n", "lang_n")).alias("value")
-    ).where("value > 0")
-    marks = marks.withColumn("rank", _rank()).where(F.col("rank") <= top_terms)
-    return _distances(uses, groups).withColumn("rank", _rank()).unionByName(marks)
+    shares = written(
+        uses.join(groups, ["lang", "source"]).select(
+            "lang", "source", "term", _scaled("n", "source_n").alias("p"), F.col("unused").alias("p0"), _scaled("all_n", "lang_n").alias("lang_p")
+        ),
+        "term-shares",
+    )
+    marks = shares.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("p") - F.col("lang_p")).alias("value"))
+    marks = marks.where("value > 0").withColumn("rank", _rank()).where(F.col("rank") <= top_terms)
+    return _distances(shares, groups).withColumn("rank", _rank()).unionByName(marks)
 
 
 def _rank() -> Column:
@@ -73,7 +71,7 @@ def _scaled(count: str | Column, total: str) -> Column:
     return F.lit(1).cast("long") + F.call_function("div", share.cast("decimal(38,0)"), (F.col(total) + SMOOTHING * F.col("v")).cast("decimal(38,0)"))
 
 
-def _distances(uses: DataFrame, groups: DataFrame) -> DataFrame:
+def _distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """Sum of |p - q| over all kept terms for each two sources of a language.
 
     Start as if neither used any term; then each term that one uses changes the sum by a known
@@ -83,16 +81,13 @@ def _distances(uses: DataFrame, groups: DataFrame) -> DataFrame:
     theirs = groups.select("lang", F.col("source").alias("item"), F.col("unused").alias("q0"))
     pairs = ours.join(theirs, "lang").where("source != item")
     # Many terms have the same few uses and so the same p; they are put together before they meet other sources.
-    scaled = uses.join(groups, ["lang", "source"]).withColumn("p", _scaled("n", "source_n"))
     one_sided = (
-        scaled.groupBy("lang", "source", "p").agg(F.count("*").alias("terms")).join(pairs, ["lang", "source"])
+        shares.groupBy("lang", "source", "p").agg(F.count("*").alias("terms")).join(pairs, ["lang", "source"])
         .groupBy("lang", "source", "item").agg(F.sum(F.expr("terms * (abs(p - q0) - abs(p0 - q0))")).alias("more"))
     )
-    per_term = scaled.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", F.col("unused").alias("p0"))).alias("uses"))
+    others = shares.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"), F.col("p0").alias("q0"))
     both = (
-        per_term.select("lang", "uses", F.inline("uses"))
-        .select("lang", "source", "p", "p0", F.inline(F.transform("uses", lambda u: F.struct(u["source"].alias("item"), u["p"].alias("q"), u["p0"].alias("q0")))))
-        .where("source < item").groupBy("lang", "source", "item")
+        shares.join(others, ["lang", "term"]).where("source < item").groupBy("lang", "source", "item")
         .agg(F.sum(F.expr("abs(p - q) - abs(p - q0) - abs(q - p0) + abs(p0 - q0)")).alias("more"))
     )
 
@@ -106,26 +101,54 @@ def _distances(uses: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _terms_by_source(documents: DataFrame) -> DataFrame:
-    """Documents and uses of each term per lang and source; the term '' stands for the source itself."""
+def _terms(documents: DataFrame) -> DataFrame:
+    """Per lang and term: in how many documents, how often (n), and uses, how often by source; a row a term.
+
+    Tasks put equal rows together before anything is sent, so even the most copied text or commonest
+    term arrives once a batch; both are then dealt out once, and grouped where they are.
+    """
     texts = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "text", "source")])
-    # The first grouping leaves one row a source of even the most copied text.
-    copies = texts.groupBy("lang", "text", "source").agg(F.count("*").alias("copies"))
+    copies = texts.mapInArrow(_put_together, "lang string, text string, source string, copies long").repartition("lang", "text")
+    copies = copies.groupBy("lang", "text", "source").agg(F.sum("copies").alias("copies"))
     distinct = copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
-    counted = distinct.select("lang", "sources", "text").mapInArrow(_count_terms, "lang string, source string, term string, documents long, n long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("n"))
+    counted = distinct.select("lang", "sources", "text").mapInArrow(
+        _count_terms, "lang string, term string, uses array<struct<source:string,documents:long,n:long>>"
+    )
+    by_source = counted.repartition("lang", "term").select("lang", "term", F.inline("uses")).groupBy("lang", "term", "source").agg(
+        F.sum("documents").alias("documents"), F.sum("n").cast("decimal(28,0)").alias("n")
+    )
+    return by_source.groupBy("lang", "term").agg(
+        F.sum("documents").alias("documents"), F.sum("n").cast("decimal(28,0)").alias("n"), F.collect_list(F.struct("source", "n")).alias("uses")
+    )
+
+
+def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).group_by(["lang", "text", "source"]).aggregate([([], "count_all")])
+        yield from rows.rename_columns(["lang", "text", "source", "copies"]).combine_chunks().to_batches()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter({b"": 0}), Counter({b"": 0})))
+    counts: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
     def flush() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (seen, uses) in counts.items():
-            n = len(uses)
-            yield pa.record_batch(
-                [pa.repeat(lang, n), pa.repeat(source, n), pa.array(uses, pa.binary()).cast(pa.string()), pa.array([seen[t] for t in uses], pa.int64()), pa.array(uses.values(), pa.int64())],
-                ["lang", "source", "term", "documents", "n"],
-            )
+        for lang in {lang for lang, _ in counts}:
+            parts = []
+            for source in sorted(s for g, s in counts if g == lang):
+                seen, uses = counts[lang, source]
+                parts.append(pa.table({
+                    "term": pa.array(uses, pa.binary()), "source": pa.repeat(source, len(uses)),
+                    "documents": pa.array([seen[t] for t in uses], pa.int64()), "n": pa.array(uses.values(), pa.int64()),
+                }))
+            rows = pa.concat_tables(parts).sort_by("term").combine_chunks()
+            if len(rows):
+                terms = rows["term"].combine_chunks()
+                first = np.flatnonzero(np.append(True, pc.not_equal(terms[1:], terms[:-1]).to_numpy(zero_copy_only=False)))
+                uses = pa.StructArray.from_arrays([rows[c].combine_chunks() for c in ("source", "documents", "n")], ["source", "documents", "n"])
+                yield pa.record_batch(
+                    [pa.repeat(lang, len(first)), terms.take(first).cast(pa.string()), pa.ListArray.from_arrays(np.append(first, len(rows)).astype(np.int32), uses)],
+                    ["lang", "term", "uses"],
+                )
         counts.clear()
         release_memory()
 
