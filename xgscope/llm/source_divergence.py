@@ -9,7 +9,7 @@ two sources' unused terms add is a product, so no table of all terms by all sour
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,8 @@ from xgscope.llm.storage import written
 from xgscope.llm.textarrays import release_memory
 
 _TERM_BYTES = word_table(digits=False)
-#: Counted terms that a task holds before it hands them on.
-MAX_COUNTED = 500_000
+#: Terms of texts that a task counts before it hands the counts on; repeated ones take no room.
+MAX_COUNTED = 2_000_000
 SMOOTHING, SCALE = 5, 1_000_000_000
 
 
@@ -40,10 +40,9 @@ def source_divergence(documents: DataFrame, min_documents: int = 30, top_terms:
     a language, so sources should be few next to terms.
     """
     groups = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
-    kept = written(_terms(documents).where(F.col("documents") >= min_documents), "kept-terms")
-    languages = kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("n").cast("decimal(28,0)").alias("lang_n"))
-    uses = kept.select("lang", "term", F.col("n").alias("all_n"), F.inline("uses"))
-    totals = uses.groupBy("lang", "source").agg(F.sum("n").cast("decimal(28,0)").alias("source_n"))
+    uses = written(_uses(documents, min_documents), "kept-terms")
+    languages = uses.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang").agg(F.count("*").alias("v"), F.sum("n").alias("lang_n"))
+    totals = uses.groupBy("lang", "source").agg(F.sum("n").alias("source_n"))
     groups = written(
         groups.join(languages, "lang", "left").join(totals, ["lang", "source"], "left").select(
             "lang", "source", F.coalesce("v", F.lit(0)).alias("v"), *[F.coalesce(c, F.lit(0)).cast("decimal(28,0)").alias(c) for c in ("lang_n", "source_n")]
@@ -91,18 +90,16 @@ def _distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
         .agg(F.sum(F.expr("abs(p - q) - abs(p - q0) - abs(q - p0) + abs(p0 - q0)")).alias("more"))
     )
 
-    def other_way(frame: DataFrame) -> DataFrame:
-        return frame.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "more")
-
-    changes = one_sided.union(other_way(one_sided)).union(both).union(other_way(both))
-    changes = changes.groupBy("lang", "source", "item").agg(F.sum("more").alias("more"))
+    # The distance is the same both ways, so each change counts for both.
+    ways = F.inline(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item"))))
+    changes = one_sided.union(both).select("lang", "more", ways).groupBy("lang", "source", "item").agg(F.sum("more").alias("more"))
     return pairs.join(changes, ["lang", "source", "item"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item", F.expr("v * abs(p0 - q0) + coalesce(more, 0)").alias("value")
     )
 
 
-def _terms(documents: DataFrame) -> DataFrame:
-    """Per lang and term: in how many documents, how often (n), and uses, how often by source; a row a term.
+def _uses(documents: DataFrame, min_documents: int) -> DataFrame:
+    """How often each source (n) and all sources of a language (all_n) use each of its kept terms.
 
     Tasks put equal rows together before anything is sent, so even the most copied text or commonest
     term arrives once a batch; both are then dealt out once, and grouped where they are.
@@ -115,11 +112,11 @@ def _terms(documents: DataFrame) -> DataFrame:
         _count_terms, "lang string, term string, uses array<struct<source:string,documents:long,n:long>>"
     )
     by_source = counted.repartition("lang", "term").select("lang", "term", F.inline("uses")).groupBy("lang", "term", "source").agg(
-        F.sum("documents").alias("documents"), F.sum("n").cast("decimal(28,0)").alias("n")
-    )
-    return by_source.groupBy("lang", "term").agg(
-        F.sum("documents").alias("documents"), F.sum("n").cast("decimal(28,0)").alias("n"), F.collect_list(F.struct("source", "n")).alias("uses")
+        F.sum("documents").alias("documents"), F.sum("n").alias("n")
     )
+    of_term = Window.partitionBy("lang", "term")
+    everywhere = by_source.select("*", F.sum("documents").over(of_term).alias("all_documents"), F.sum("n").over(of_term).alias("all_n"))
+    return everywhere.where(F.col("all_documents") >= min_documents).select("lang", "term", "source", "n", "all_n")
 
 
 def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,16 +149,27 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts.clear()
         release_memory()
 
+    added = 0
     for batch in batches:
         texts = batch.column(2).cast(pa.large_binary())
         for i, (lang, sources) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
-            terms = Counter()
+            distinct: set[bytes] = set()
             for words in word_lists(texts[i].as_py(), _TERM_BYTES):
-                terms.update(words)
+                distinct.update(words)
+                for source in sources:
+                    _count(counts[lang, source["source"]][1], words, source["copies"])
             for source in sources:
-                seen, uses = counts[lang, source["source"]]
-                seen.update(terms.keys() if source["copies"] == 1 else dict.fromkeys(terms, source["copies"]))
-                uses.update(terms if source["copies"] == 1 else {t: n * source["copies"] for t, n in terms.items()})
-            if sum(len(uses) for _, uses in counts.values()) > MAX_COUNTED:
+                _count(counts[lang, source["source"]][0], distinct, source["copies"])
+            added += len(distinct) * len(sources)
+            if added > MAX_COUNTED:
                 yield from flush()
+                added = 0
     yield from flush()
+
+
+def _count(counts: Counter, terms: Iterable[bytes], times: int) -> None:
+    if times == 1:
+        counts.update(terms)
+    else:
+        for term, n in Counter(terms).items():
+            counts[term] += n * times
