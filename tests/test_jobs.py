@@ -21,9 +21,8 @@ def test_refresh_after_a_stopped_run_equals_one_clean_run(spark, tmp_path):
 
     root = str(tmp_path / "restarted")
     staged = pipeline.clean_and_write(spark, pipeline.read_feeds(spark, feeds), os.path.join(root, "_processed"))
-    # A run stopped after staging part of a version: tables written, nothing committed.
-    partial = pipeline.load_processed(warehouse.empty_warehouse(spark), staged).warehouse
-    partial.shots.limit(10).write.parquet(warehouse.version_path(root, 1, "shots"))
+    # A run stopped before it published: tables written, nothing committed.
+    assert pipeline.stage_load(spark, root, staged).warehouse.shots.count() > 0
     assert warehouse.current_version(spark, root) is None
     assert all(df.count() == 0 for df in warehouse.read_warehouse(spark, root).tables().values())
 

@@ -84,7 +84,7 @@ def test_team_history_rows_find_their_fixture(spark):
     result = load.load_team_match_stats(_empty(spark, "team_match_stats"), stats, matches, teams)
     got = {(r["match_id"], r["team_id"]): (r["stat_id"], float(r["xg_for"])) for r in result.table.collect()}
     assert got == {(10, 1): (20, 1.5), (10, 3): (21, 1.0)}
-    report = {(r["outcome"], r["reason"]): r["rows"] for r in result.report("team_match_stats").collect()}
+    report = {(r["outcome"], r["reason"]): r["count"] for r in result.outcomes.groupBy("outcome", "reason").count().collect()}
     assert report == {("inserted", None): 2, ("skipped", "no_team"): 2, ("skipped", "no_match"): 2}
 
 
@@ -142,6 +142,6 @@ def test_constraints_all_zero_on_a_load(spark, tmp_path, odd_processed):
 
     root = str(tmp_path / "warehouse")
     pipeline.load_warehouse(spark, root, odd_processed)
-    audit = check_constraints(read_warehouse(spark, root))
+    audit = check_constraints(read_warehouse(spark, root), {})
     assert audit.count() == 61
     assert audit.filter(F.col("violations") != 0).count() == 0

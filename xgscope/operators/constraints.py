@@ -1,9 +1,8 @@
 """Audit a warehouse against its declared keys, foreign keys, not-null and length rules.
 
-Parquet enforces none of these, so a load computes the audit before it
-publishes. Each rule is a count over one table: keys by a grouped count,
-foreign keys by an anti join against the parent's keys, and column rules by
-``count_if`` in one pass per table.
+Parquet enforces none of these, so a load computes the audit before it publishes. Every table
+is read once: each row names the rules it breaks by itself, its own key and the keys it refers to.
+One grouping then finds keys that occur more than once and references without a parent.
 """
 
 from __future__ import annotations
@@ -56,71 +55,64 @@ MAX_LENGTH: dict[str, dict[str, int]] = {
 }
 
 
-def _row(table: str, constraint: str, violations: Column) -> Column:
-    return F.struct(
-        F.lit(table).alias("table"), F.lit(constraint).alias("constraint"),
-        F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations"),
-    )
-
-
-def _column_rules(table: str, df: DataFrame) -> DataFrame:
-    rules = [_row(table, f"not_null_{c}", F.count_if(F.col(c).isNull())) for c in NOT_NULL.get(table, [])]
-    rules += [
-        _row(table, f"max_length_{c}", F.count_if(F.char_length(c) > n))
-        for c, n in MAX_LENGTH.get(table, {}).items()
-    ]
-    return df.agg(F.array(*rules).alias("r")).select(F.inline("r"))
-
+def check_constraints(wh: Warehouse, too_large: dict[tuple[str, str], int] | None = None) -> DataFrame:
+    """One row per (table, constraint) with its violation count, zero included.
 
-def _unique_pair_violations(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose (non-NULL) composite key occurs more than once."""
-    return (
-        df.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("v"))
+    ``too_large`` has the number of incoming values that a decimal column can't hold, by table and column.
+    """
+    marks = reduce(DataFrame.unionByName, [_marks(table, df) for table, df in wh.tables().items()])
+    references = [f"{child}.fk_{column}" for child, column, _, _ in FOREIGN_KEYS]
+    keys = marks.groupBy("subject", "id", "id2", "name").agg(
+        F.count_if(F.col("rule") == F.col("subject")).alias("own"), *[F.count_if(F.col("rule") == r).alias(r) for r in references]
+    )
+    # Marks without a key are violations themselves; a key's rows are if it has several, its references if it has none.
+    no_key = F.col("id").isNull() & F.col("name").isNull()
+    found = [F.struct(F.col("subject").alias("rule"), F.when(no_key | (F.col("own") > 1), F.col("own")).alias("n"))]
+    found += [F.struct(F.lit(r).alias("rule"), F.when(F.col("own") == 0, F.col(f"`{r}`")).alias("n")) for r in references]
+    violations = keys.select(F.inline(F.array(*found))).where("n > 0").groupBy("rule").agg(F.sum("n").alias("n"))
+    rules = [(t, c, (too_large or {}).get((t, c.removeprefix("precision_")), 0) if c.startswith("precision_") else 0) for t, c in _constraints(wh)]
+    rules = wh.seasons.sparkSession.createDataFrame(rules, "table string, constraint string, unfit bigint")
+    return rules.join(violations, F.concat("table", F.lit("."), "constraint") == F.col("rule"), "left").select(
+        "table", "constraint", (F.col("unfit") + F.coalesce("n", F.lit(0))).alias("violations")
     )
 
 
-def _primary_key(table: str, df: DataFrame) -> DataFrame:
-    keys = PRIMARY_KEYS[table]
-    nulls = df.agg(F.count_if(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])).alias("v"))
-    dups = _unique_pair_violations(df, keys)
-    total = nulls.unionByName(dups).agg(F.sum("v").alias("v"))
-    return total.select(F.inline(F.array(_row(table, "primary_key", F.col("v")))))
-
-
-def _foreign_key(wh: Warehouse, child: str, col: str, parent: str, pcol: str) -> DataFrame:
-    c = getattr(wh, child).select(F.col(col).alias("_k")).filter(F.col("_k").isNotNull())
-    p = getattr(wh, parent).select(F.col(pcol).alias("_k")).distinct()
-    orphans = c.join(p, "_k", "left_anti").agg(F.count(F.lit(1)).alias("v"))
-    return orphans.select(F.inline(F.array(_row(child, f"fk_{col}", F.col("v")))))
+def _constraints(wh: Warehouse) -> list[tuple[str, str]]:
+    """Every rule as (table, constraint)."""
+    rules = [(t, "primary_key") for t in PRIMARY_KEYS] + [("seasons", "unique_season_league")]
+    rules += [(child, f"fk_{column}") for child, column, _, _ in FOREIGN_KEYS]
+    rules += [(t, f"not_null_{c}") for t, columns in NOT_NULL.items() for c in columns]
+    rules += [(t, f"max_length_{c}") for t, columns in MAX_LENGTH.items() for c in columns]
+    return rules + [
+        (t, f"precision_{f.name}") for t, df in wh.tables().items() for f in df.schema.fields if isinstance(f.dataType, DecimalType)
+    ]
 
 
-def check_constraints(wh: Warehouse, too_large: DataFrame | None = None) -> DataFrame:
-    """One row per (table, constraint) with its violation count, zero included.
+def _marks(table: str, df: DataFrame) -> DataFrame:
+    """What each row has to say: its own key, the keys that it refers to, and the rules that it breaks by itself.
 
-    ``too_large`` has a row (table, column) for each incoming value that its decimal column can't hold.
+    ``subject`` is the key's rule in its own table; for a reference, ``rule`` is the foreign key's.
     """
-    parts = []
-    for table, df in wh.tables().items():
-        parts.append(_primary_key(table, df))
-        parts.append(_column_rules(table, df))
-    pairs = _unique_pair_violations(wh.seasons, ["season_name", "league"])
-    parts.append(pairs.select(F.inline(F.array(_row("seasons", "unique_season_league", F.col("v"))))))
-    parts += [_foreign_key(wh, *fk) for fk in FOREIGN_KEYS]
-    parts.append(_precision(wh, too_large))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _precision(wh: Warehouse, too_large: DataFrame | None) -> DataFrame:
-    """Incoming values that did not fit a decimal column, for every such column."""
-    spark = wh.seasons.sparkSession
-    columns = [(t, f.name) for t, df in wh.tables().items() for f in df.schema.fields if isinstance(f.dataType, DecimalType)]
-    rules = spark.createDataFrame(columns, "table string, column string")
-    if too_large is None:
-        too_large = spark.createDataFrame([], "table string, column string")
-    counts = too_large.groupBy("table", "column").agg(F.count(F.lit(1)).alias("n"))
-    return rules.join(counts, ["table", "column"], "left").select(
-        "table", F.concat(F.lit("precision_"), "column").alias("constraint"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("violations"),
-    )
+
+    def mark(subject: str, when: Column | None = None, rule: str | None = None, id: Column | None = None,
+             id2: Column | None = None, name: Column | None = None) -> Column:
+        none = F.lit(None)
+        marked = F.struct(
+            F.lit(subject).alias("subject"), F.lit(rule or subject).alias("rule"), (none if id is None else id).cast("bigint").alias("id"),
+            (none if id2 is None else id2).cast("bigint").alias("id2"), (none if name is None else name).cast("string").alias("name"),
+        )
+        return marked if when is None else F.when(when, marked)
+
+    keys = [F.col(k) for k in PRIMARY_KEYS[table]]
+    whole = reduce(lambda a, b: a & b, [k.isNotNull() for k in keys])
+    marks = [mark(f"{table}.primary_key", id=F.when(whole, keys[0]), id2=F.when(whole, keys[1]) if keys[1:] else None)]
+    if table == "seasons":
+        both = F.col("season_name").isNotNull() & F.col("league").isNotNull()
+        marks.append(mark("seasons.unique_season_league", both, name=F.to_json(F.array("season_name", "league"))))
+    marks += [
+        mark(f"{parent}.primary_key", F.col(column).isNotNull(), f"{child}.fk_{column}", id=F.col(column))
+        for child, column, parent, _ in FOREIGN_KEYS if child == table
+    ]
+    marks += [mark(f"{table}.not_null_{c}", F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
+    marks += [mark(f"{table}.max_length_{c}", F.char_length(c) > n) for c, n in MAX_LENGTH.get(table, {}).items()]
+    return df.select(F.inline(F.array_compact(F.array(*marks))))

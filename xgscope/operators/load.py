@@ -10,52 +10,68 @@ aggregation on the same key, so it reuses that shuffle.
 
 A loader returns a :class:`LoadResult`: one *marked* row per incoming key,
 holding its ``outcome`` (inserted, already_present or skipped), the skip
-``reason`` and the typed columns of the row to insert, plus the rule that
-turns marked rows into the new table. Writing the marked rows once and
-deriving both the table and the load report from the written copy runs each
-merge once.
+``reason`` and the typed columns of the row to insert. A load writes only the
+rows marked inserted, and counts all outcomes on the way, so that each merge runs
+once and a repeated load writes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 INSERTED = "inserted"
 PRESENT = "already_present"
 SKIPPED = "skipped"
 
 
+SKIP_REASONS = ("no_season", "no_team", "no_match", "no_player", "null_xg")
+
+
 @dataclass(frozen=True)
 class LoadResult:
-    """Marked incoming rows of one table and how the new table follows from them."""
+    """Marked incoming rows of one table and how the new table follows from them.
+
+    ``existing`` is None where the marked rows hold the whole new table; ``changed`` tells which of them
+    make a difference to the stored one.
+    """
 
     marked: DataFrame
-    build: Callable[[DataFrame], DataFrame]
+    columns: list[str]
     keys: tuple[str, ...] = ()
+    existing: DataFrame | None = None
+    changed: str = f"outcome = '{INSERTED}'"
+
+    def new_rows(self, marked: DataFrame) -> DataFrame:
+        """The rows to write: those inserted, or the whole table."""
+        rows = marked if self.existing is None else marked.filter(F.col("outcome") == INSERTED)
+        return rows.select(*self.columns)
+
+    def whole(self, marked: DataFrame) -> DataFrame:
+        new = self.new_rows(marked)
+        return new if self.existing is None else self.existing.select(*self.columns).unionByName(new)
 
     @property
     def table(self) -> DataFrame:
         """The table after the merge."""
-        return self.build(self.marked)
+        return self.whole(self.marked)
 
     @property
     def outcomes(self) -> DataFrame:
         """One row per incoming key: its key columns, outcome and reason."""
         return self.marked.filter(F.col("outcome").isNotNull()).select(*self.keys, "outcome", "reason")
 
-    def with_marked(self, marked: DataFrame) -> LoadResult:
-        """The same merge over a copy of the marked rows (for example, written and read back)."""
-        return replace(self, marked=marked)
-
-    def report(self, name: str) -> DataFrame:
-        """Counts per (outcome, reason) for this table."""
-        return self.outcomes.groupBy("outcome", "reason").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), "outcome", "reason", "rows"
-        )
+    def counts(self) -> dict[str, Column]:
+        """Aggregates over the marked rows: changes, each outcome and skip reason, and values that don't fit their column."""
+        counts = {"changed": F.expr(self.changed), INSERTED: F.col("outcome") == INSERTED, PRESENT: F.col("outcome") == PRESENT}
+        counts |= {reason: F.col("reason") == reason for reason in SKIP_REASONS}
+        if TOO_LARGE in self.marked.columns:
+            decimals = [f.name for f in self.marked.schema.fields if isinstance(f.dataType, DecimalType)]
+            counts |= {f"{TOO_LARGE}.{c}": F.array_contains(TOO_LARGE, c) for c in decimals}
+        return {name: F.count_if(F.coalesce(test, F.lit(False))) for name, test in counts.items()}
 
 
 def _flagged(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
@@ -68,15 +84,6 @@ def _outcome(present: Column, reason: Column) -> tuple[Column, Column]:
     return outcome.alias("outcome"), F.when(~present, reason).cast("string").alias("reason")
 
 
-def _insert_missing(existing: DataFrame, cols: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """Build rule of insert-if-absent tables: stored rows plus the rows marked inserted."""
-    def build(marked: DataFrame) -> DataFrame:
-        new = marked.filter(F.col("outcome") == INSERTED).select(*cols)
-        return existing.select(*cols).unionByName(new)
-
-    return build
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: str = "fetched_at") -> DataFrame:
     """One row per key: the one with the greatest ``order`` value.
 
@@ -104,15 +111,9 @@ def load_seasons(existing: DataFrame, incoming: DataFrame) -> LoadResult:
     marked = inc.join(_flagged(existing, key, "_present"), key, "left")
     present = F.coalesce(F.col("_present"), F.lit(False))
     marked = marked.select(*key, "country", "start_date", "end_date", *_outcome(present, F.lit(None)))
-
-    def build(m: DataFrame) -> DataFrame:
-        top = existing.agg(F.coalesce(F.max("season_id"), F.lit(0)).cast("bigint")).scalar()
-        new = m.filter(F.col("outcome") == INSERTED).withColumn(
-            "season_id", top + F.row_number().over(Window.orderBy(*key)).cast("bigint")
-        )
-        return existing.select(*cols).unionByName(new.select(*cols))
-
-    return LoadResult(marked, build, tuple(key))
+    top = existing.agg(F.coalesce(F.max("season_id"), F.lit(0)).cast("bigint")).scalar()
+    number = F.row_number().over(Window.partitionBy("outcome").orderBy(*key)).cast("bigint")
+    return LoadResult(marked.withColumn("season_id", top + number), cols, tuple(key), existing)
 
 
 def load_teams(existing: DataFrame, incoming: DataFrame) -> LoadResult:
@@ -122,7 +123,7 @@ def load_teams(existing: DataFrame, incoming: DataFrame) -> LoadResult:
     marked = incoming.join(_flagged(existing, key, "_present"), key, "left")
     present = F.coalesce(F.col("_present"), F.lit(False))
     marked = marked.select(*cols, *_outcome(present, F.lit(None)))
-    return LoadResult(marked, _insert_missing(existing, cols), tuple(key))
+    return LoadResult(marked, cols, tuple(key), existing)
 
 
 def latest_players(clean_players: DataFrame) -> DataFrame:
@@ -157,9 +158,9 @@ def load_players(existing: DataFrame, latest: DataFrame) -> LoadResult:
         "nationality",
         F.when(incoming, outcome).alias("outcome"),
         reason,
+        (incoming & ~(stored & F.col("full_name").eqNullSafe(F.col("_old_name")) & F.col("position").eqNullSafe(F.col("_old_position")))).alias("_changed"),
     )
-    cols = ["player_id", "full_name", "position", "nationality"]
-    return LoadResult(marked, lambda m: m.select(*cols), ("player_id",))
+    return LoadResult(marked, ["player_id", "full_name", "position", "nationality"], ("player_id",), changed="_changed")
 
 
 TOO_LARGE = "_too_large"
@@ -211,7 +212,7 @@ def load_matches(existing: DataFrame, clean_matches: DataFrame, seasons: DataFra
         }),
         *_outcome(present, reason),
     )
-    return LoadResult(marked, _insert_missing(existing, MATCH_COLUMNS), ("match_id",))
+    return LoadResult(marked, MATCH_COLUMNS, ("match_id",), existing)
 
 
 def team_ids_by_name(teams: DataFrame) -> DataFrame:
@@ -262,7 +263,7 @@ def load_shots(
         "player_assisted", "last_action",
         *_outcome(present, reason),
     )
-    return LoadResult(marked, _insert_missing(existing, SHOT_COLUMNS), ("shot_id",))
+    return LoadResult(marked, SHOT_COLUMNS, ("shot_id",), existing)
 
 
 def match_day_lookup(matches: DataFrame) -> DataFrame:
@@ -301,7 +302,8 @@ def load_team_match_stats(
     the fixture is the smallest match that calendar day with the team on the
     row's side (else no_match). The latest fetch wins per (match, team); when
     one fetch holds several entries for the same fixture (an entry dated onto
-    another match's day), the one whose kick-off equals the fixture's wins.
+    another match's day), the one whose kick-off equals the fixture's wins, then
+    the latest kick-off, then the greatest xG and xGA.
     """
     tid = F.col("team_name").try_cast("bigint")
     with_id = clean_stats.withColumn(
@@ -322,7 +324,9 @@ def load_team_match_stats(
     candidates = (
         located.filter(F.col("_reason").isNull())
         .withColumnRenamed("_team_id", "team_id")
-        .withColumn("_pick", F.struct("fetched_at", F.coalesce(F.col("match_date") == F.col("_kickoff"), F.lit(False))))
+        .withColumn("_pick", F.struct(
+            "fetched_at", F.coalesce(F.col("match_date") == F.col("_kickoff"), F.lit(False)), F.col("match_date"), F.col("xG"), F.col("xGA")
+        ))
         .drop("_known", "_day", "_reason", "_kickoff")
     )
     placed = latest_per_key(candidates, ["match_id", "team_id"], "_pick").drop("_pick")
@@ -348,4 +352,4 @@ def load_team_match_stats(
         "result", "scored", "missed",
         *_outcome(present, F.lit(None)),
     ).unionByName(skipped, allowMissingColumns=True)
-    return LoadResult(marked, _insert_missing(existing, STAT_COLUMNS))
+    return LoadResult(marked, STAT_COLUMNS, existing=existing)

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from xgscope.functions import pydict, seasons
-from xgscope.operators import clean, constraints, load, profile
+from xgscope.operators import clean, load, profile
 from xgscope.plans import analyses, live_season, pipeline, reports, season_tables, views
 from xgscope.sources import payloads, stage_csv, warehouse
 from xgscope.sources.feeds import FEEDS, read_feed
@@ -187,8 +187,8 @@ def update_live_season(spark: SparkSession, feeds_dir: str, cut: str = "2025-12-
 
 
 def check_constraints(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Constraint audit of the loaded warehouse."""
-    return constraints.check_constraints(_wh(spark, feeds_dir))
+    """Constraint audit of the tables that a first load is about to publish."""
+    return pipeline.staged_from_feeds(spark, feeds_dir)[1].audit()
 
 
 # -- profiling --------------------------------------------------------------

@@ -10,6 +10,7 @@ with the number of matches and shots, not with the number of fetches.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from xgscope.operators import clean
 from xgscope.operators.load import STAT_ENTRY_KEY, latest_per_key
-from xgscope.plans.pipeline import Feeds, Processed, load_warehouse
-from xgscope.sources.warehouse import Warehouse, current_version, read_warehouse, version_path
+from xgscope.plans.pipeline import Feeds, Processed, publish_staged, stage_load
+from xgscope.sources.warehouse import Warehouse, latest, read_dataset, read_warehouse
 
 KEPT = "_latest_rows"
 
@@ -31,29 +32,33 @@ def update_warehouse(spark: SparkSession, root: str, feeds: Feeds) -> Warehouse:
     the season calendar comes whole each time. All six tables are published together if they pass the
     constraint audit; otherwise the earlier version stays current and the fetches can be given again.
     """
-    version = current_version(spark, root) or 0
-
-    def keep(name: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        if version:
-            rows = rows.unionByName(spark.read.parquet(os.path.join(version_path(root, version, KEPT), name)))
-        path = os.path.join(version_path(root, version + 1, KEPT), name)
-        reduce(rows).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    matches = clean.clean_matches(feeds.match_feed)
-    names = keep("team_names", clean.first_team_names(matches), clean.earliest_names)
-    latest = Processed(
-        shots=keep("shots", clean.clean_shots(feeds.shot_feed), lambda df: latest_per_key(df, ["shot_id"])),
-        players=clean.clean_players(feeds.player_feed),
-        matches=keep("matches", matches, lambda df: latest_per_key(df, ["match_id"])),
-        team_stats=keep(
-            "team_stats", clean.clean_team_stats(feeds.team_history), lambda df: latest_per_key(df, STAT_ENTRY_KEY)
-        ),
-        teams=clean.name_teams(names, feeds.season_calendar),
-        seasons=clean.build_seasons(feeds.season_calendar),
-    )
-    load_warehouse(spark, root, latest, rebuild=True)
-    return read_warehouse(spark, root)
+    while True:
+        base, folder, beside = latest(spark, root), os.path.join("data", uuid.uuid4().hex), {}
+
+        def keep(name: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            """The rows kept so far and the new ones, reduced to those worth keeping."""
+            name = f"{KEPT}/{name}"
+            rows = rows.unionByName(read_dataset(spark, root, base, name, rows.schema))
+            beside[name] = [os.path.join(folder, name)]
+            reduce(rows).write.parquet(os.path.join(root, *beside[name]))
+            return spark.read.parquet(os.path.join(root, *beside[name]))
+
+        matches = clean.clean_matches(feeds.match_feed)
+        names = keep("team_names", clean.first_team_names(matches), clean.earliest_names)
+        newest = Processed(
+            shots=keep("shots", clean.clean_shots(feeds.shot_feed), lambda df: latest_per_key(df, ["shot_id"])),
+            players=clean.clean_players(feeds.player_feed),
+            matches=keep("matches", matches, lambda df: latest_per_key(df, ["match_id"])),
+            team_stats=keep(
+                "team_stats", clean.clean_team_stats(feeds.team_history), lambda df: latest_per_key(df, STAT_ENTRY_KEY)
+            ),
+            teams=clean.name_teams(names, feeds.season_calendar),
+            seasons=clean.build_seasons(feeds.season_calendar),
+        )
+        staged = stage_load(spark, root, newest, rebuild=True, beside=beside)
+        # Another update may have published since the kept rows were read.
+        if staged.version.number == base.number + 1 and publish_staged(spark, root, staged):
+            return read_warehouse(spark, root)
 
 
 def fetched(feeds: Feeds, since: str | None = None, before: str | None = None) -> Feeds:

@@ -1,9 +1,9 @@
 """The feed → processed → warehouse pipeline.
 
 :func:`clean_feeds` turns the five raw feeds into the six processed datasets,
-:func:`load_processed` merges them into a warehouse (lazily, as DataFrames),
-and :func:`load_warehouse` gates that merge on the constraint audit and
-publishes it as a new committed Parquet version. :func:`warehouse_from_feeds`
+:func:`stage_load` merges them into a warehouse and writes what is new, and
+:func:`load_warehouse` gates that merge on the constraint audit and
+publishes it as a new committed version. :func:`warehouse_from_feeds`
 gives the analyses a published warehouse for a feeds folder, building it once
 per session.
 """
@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import os
 import threading
+import uuid
 from dataclasses import dataclass, fields, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from xgscope.operators import clean, load, profile
@@ -25,16 +26,17 @@ from xgscope.sources.feeds import FEEDS, feed_path, read_feed
 from xgscope.sources.payloads import ingest_team_history
 from xgscope.sources.warehouse import (
     SORT_KEYS,
-    TABLES,
+    Version,
     Warehouse,
-    commit_version,
     conform,
-    current_version,
     empty_warehouse,
+    latest,
     new_folder,
+    publish,
+    read_dataset,
+    read_version,
     read_warehouse,
     schema_of,
-    version_path,
 )
 
 
@@ -82,81 +84,61 @@ def clean_feeds(feeds: Feeds) -> Processed:
     )
 
 
-@dataclass(frozen=True)
-class LoadRun:
-    """A computed (not yet published) warehouse and its per-table load report."""
-
-    warehouse: Warehouse
-    report: DataFrame
-
-
-def load_processed(existing: Warehouse, processed: Processed) -> LoadRun:
-    """Merge processed data into a warehouse in dependency order; lazily, nothing is written."""
-    seasons = load.load_seasons(existing.seasons, processed.seasons)
-    teams = load.load_teams(existing.teams, processed.teams)
-    players = load.load_players(existing.players, load.latest_players(processed.players))
-    matches = load.load_matches(existing.matches, processed.matches, seasons.table, teams.table)
-    shots = load.load_shots(existing.shots, processed.shots, teams.table, matches.table, players.table)
-    stats = load.load_team_match_stats(
-        existing.team_match_stats, processed.team_stats, matches.table, teams.table
-    )
-    results = {
-        "seasons": seasons, "teams": teams, "players": players,
-        "matches": matches, "shots": shots, "team_match_stats": stats,
-    }
-    wh = Warehouse(**{name: r.table for name, r in results.items()})
-    report = reduce(DataFrame.unionByName, [r.report(name) for name, r in results.items()])
-    return LoadRun(wh, report)
-
-
 class ConstraintViolation(RuntimeError):
     """A load was refused because the merged warehouse breaks a declared constraint."""
 
 
-def _stage(spark: SparkSession, root: str, version: int, name: str, result: load.LoadResult) -> DataFrame:
-    """Write one table's merge into the staged version; return the new table read back.
+@dataclass(frozen=True)
+class Staged:
+    """A merge that is written but not yet published, with the number of values that no column could hold."""
 
-    The marked incoming rows are written first, and both the table and its
-    report are derived from that written copy, so the merge runs once. Reading
-    the table back cuts the lineage: later tables join against written files.
-    """
-    marked_path = os.path.join(version_path(root, version, MARKED), name)
-    result.marked.write.mode("overwrite").parquet(marked_path)
-    written = result.with_marked(spark.read.parquet(marked_path))
-    path = version_path(root, version, name)
-    out = conform(written.table, name)
-    if name in SORT_KEYS:
-        out = out.sortWithinPartitions(*SORT_KEYS[name])
-    out.write.mode("overwrite").parquet(path)
-    written.report(name).write.mode("overwrite").parquet(os.path.join(version_path(root, version, REPORT), name))
-    return spark.read.schema(schema_of(name)).parquet(path)
+    version: Version
+    warehouse: Warehouse
+    too_large: dict[tuple[str, str], int]
 
+    def audit(self) -> DataFrame:
+        """Violations per constraint of the six tables about to be published."""
+        return check_constraints(self.warehouse, self.too_large)
 
-MARKED = "_marked"
-REPORT = "_load_report"
-REPORT_SCHEMA = "table string, outcome string, reason string, rows bigint"
 
+MAX_FOLDERS = 32
+"""Folders a table may have; the load that finds so many writes the table anew, as one."""
 
-def load_warehouse(spark: SparkSession, root: str, processed: Processed, rebuild: bool = False) -> DataFrame:
-    """Merge processed data into the warehouse at ``root`` and publish it if it passes the audit.
 
-    Tables are merged in dependency order (seasons, teams, players, matches,
-    shots, team match stats) and written as a new, uncommitted version; each
-    later table joins against the written earlier ones. The audit then reads
-    the written tables. Only a clean audit commits the version. On any
-    violation the load is refused with :class:`ConstraintViolation` and the
-    previous version stays current. Loading the same input again changes no
-    table. With ``rebuild``, only stored seasons (for their ids) and players are
-    merged into; the other tables follow from ``processed`` alone. Returns this
-    run's load report.
+def stage_load(
+    spark: SparkSession, root: str, processed: Processed, rebuild: bool = False, beside: dict[str, list[str]] | None = None
+) -> Staged:
+    """Merge processed data into the current warehouse at ``root`` and write what is new, without publishing it.
+
+    Tables are merged in dependency order (seasons, teams, players, matches, shots, team match stats); each later
+    one joins against the earlier ones as written. ``beside`` has the folders of datasets to keep with the version.
     """
-    existing = read_warehouse(spark, root)
+    base = latest(spark, root)
+    existing = read_version(spark, root, base)
+    folders = dict(base.folders)
     if rebuild:
         existing = replace(empty_warehouse(spark), seasons=existing.seasons, players=existing.players)
-    version = (current_version(spark, root) or 0) + 1
+        folders = {t: f for t, f in folders.items() if t in ("seasons", "players")}
+    load_folder = os.path.join("data", uuid.uuid4().hex)
+    report, too_large = [], {}
 
     def stage(name: str, result: load.LoadResult) -> DataFrame:
-        return _stage(spark, root, version, name, result)
+        old, seen = folders.get(name, []), Observation()
+        marked = result.marked.observe(seen, *[c.alias(n) for n, c in result.counts().items()])
+        anew = result.existing is None or len(old) >= MAX_FOLDERS
+        out = conform(result.whole(marked) if anew else result.new_rows(marked), name)
+        if name in SORT_KEYS:
+            out = out.sortWithinPartitions(*SORT_KEYS[name])
+        folder = os.path.join(load_folder, name)
+        out.write.parquet(os.path.join(root, folder))
+        counts = seen.get
+        if counts["changed"]:
+            folders[name] = [folder] if anew else [*old, folder]
+        for outcome, reason in [(load.INSERTED, None), (load.PRESENT, None), *[(load.SKIPPED, r) for r in load.SKIP_REASONS]]:
+            if n := counts[reason or outcome]:
+                report.append([name, outcome, reason, n])
+        too_large.update({(name, c.partition(".")[2]): n for c, n in counts.items() if c.startswith(load.TOO_LARGE)})
+        return read_dataset(spark, root, Version(folders=folders), name, schema_of(name))
 
     seasons = stage("seasons", load.load_seasons(existing.seasons, processed.seasons))
     teams = stage("teams", load.load_teams(existing.teams, processed.teams))
@@ -168,25 +150,35 @@ def load_warehouse(spark: SparkSession, root: str, processed: Processed, rebuild
         load.load_team_match_stats(existing.team_match_stats, processed.team_stats, matches, teams),
     )
     written = Warehouse(seasons, teams, players, matches, shots, stats)
-    too_large = reduce(DataFrame.unionByName, [
-        spark.read.parquet(os.path.join(version_path(root, version, MARKED), table)).select(
-            F.lit(table).alias("table"), F.explode(load.TOO_LARGE).alias("column")
-        )
-        for table in ("matches", "shots", "team_match_stats")
-    ])
-    bad = check_constraints(written, too_large).filter(F.col("violations") > 0).collect()
+    return Staged(Version(base.number + 1, folders | (beside or {}), report), written, too_large)
+
+
+def publish_staged(spark: SparkSession, root: str, staged: Staged) -> bool:
+    """Publish a staged merge if its audit is clean; False if another load has published in the meantime."""
+    bad = staged.audit().filter(F.col("violations") > 0).collect()
     if bad:
         raise ConstraintViolation(
             "load refused: " + ", ".join(f"{r['table']}.{r['constraint']}={r['violations']}" for r in bad)
         )
-    commit_version(spark, root, version)
-    return read_load_report(spark, root, version)
+    return publish(spark, root, staged.version)
+
 
+def load_warehouse(spark: SparkSession, root: str, processed: Processed) -> DataFrame:
+    """Merge processed data into the warehouse at ``root`` and publish it if it passes the audit.
 
-def read_load_report(spark: SparkSession, root: str, version: int) -> DataFrame:
-    """The load report saved with a staged or committed version."""
-    base = version_path(root, version, REPORT)
-    return spark.read.schema(REPORT_SCHEMA).parquet(*[os.path.join(base, t) for t in TABLES])
+    Only new rows are written; the stored files stay part of the next version. On any violation the load
+    is refused with :class:`ConstraintViolation` and the previous version stays current. Loading the same
+    input again changes no table. If another load publishes first, the merge is done again on top of it,
+    so that both are kept. Returns this run's load report.
+    """
+    while not publish_staged(spark, root, staged := stage_load(spark, root, processed)):
+        pass
+    return load_report(spark, staged.version)
+
+
+def load_report(spark: SparkSession, version: Version) -> DataFrame:
+    """Rows per table, outcome and skip reason of the load that made a version."""
+    return spark.createDataFrame(version.report, "table string, outcome string, reason string, rows bigint")
 
 
 def write_processed(spark: SparkSession, folder: str, processed: Processed) -> Processed:
@@ -218,7 +210,7 @@ def clean_and_write(spark: SparkSession, feeds: Feeds, folder: str) -> Processed
     )
 
 
-_BUILT: dict[tuple[str, str, int], str] = {}
+_BUILT: dict[tuple[str, str, int], tuple[str, Staged]] = {}
 _LOCK = threading.Lock()
 
 
@@ -230,6 +222,17 @@ def _files_mark(spark: SparkSession, feeds_dir: str) -> int:
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
+def staged_from_feeds(spark: SparkSession, feeds_dir: str) -> tuple[str, Staged]:
+    """A first load of a feeds folder, written but not published, and its root; written once per session and state of the feeds."""
+    key = (spark.sparkContext.applicationId, feeds_dir, _files_mark(spark, feeds_dir))
+    with _LOCK:
+        if key not in _BUILT:
+            root = new_folder(spark, "warehouse")
+            processed = clean_and_write(spark, read_feeds(spark, feeds_dir), os.path.join(root, "_processed"))
+            _BUILT[key] = root, stage_load(spark, root, processed)
+        return _BUILT[key]
+
+
 def warehouse_from_feeds(spark: SparkSession, feeds_dir: str) -> Warehouse:
     """The published warehouse for a feeds folder, built once per Spark session and state of the feeds.
 
@@ -237,14 +240,10 @@ def warehouse_from_feeds(spark: SparkSession, feeds_dir: str) -> Warehouse:
     the checkpoint folder; later calls in the same session read it back, unless
     a feed's files have changed.
     """
-    key = (spark.sparkContext.applicationId, feeds_dir, _files_mark(spark, feeds_dir))
+    root, staged = staged_from_feeds(spark, feeds_dir)
     with _LOCK:
-        root = _BUILT.get(key)
-        if root is None:
-            root = new_folder(spark, "warehouse")
-            staged = clean_and_write(spark, read_feeds(spark, feeds_dir), os.path.join(root, "_processed"))
-            load_warehouse(spark, root, staged)
-            _BUILT[key] = root
+        if latest(spark, root).number == 0:
+            publish_staged(spark, root, staged)
     return read_warehouse(spark, root)
 
 

@@ -1,23 +1,25 @@
 """The six typed warehouse tables, stored as Parquet with atomic, versioned publishing.
 
-Parquet has no transactions, so a load never overwrites the tables it reads.
-Each load writes all six tables under a fresh version folder and only then
-writes a one-row commit marker under ``_commits/version=N``. Readers take the
-highest committed version, so a stopped or refused load leaves the previous
-warehouse readable and unchanged, and a half-written version is never seen.
+Parquet has no transactions, so a load never changes files that others read. It writes
+what is new into a folder of its own, and then a marker ``_commits/N.json`` that lists, for
+every table, the folders that make up version N. Most folders are those of the version
+before, so a load costs what it adds. Readers take the highest marker; a stopped or refused
+load leaves none. Only one load can create a version's marker: of two at once, the second
+finds it taken and merges again, into the version that the first one made.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import uuid
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 TABLE_SCHEMAS: dict[str, str] = {
     "seasons": (
@@ -104,59 +106,98 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("committed_at timestamp, version bigint").json(
-            os.path.join(root, "_commits")
-        )
-    except AnalysisException:
-        return None
+@dataclass(frozen=True)
+class Version:
+    """A state of the warehouse: for each table, and each dataset kept beside them, its folders below the root."""
+
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    report: list[list] = field(default_factory=list)
+
+
+def _commits(root: str) -> str:
+    return os.path.join(root, "_commits")
+
+
+def _file_system(spark: SparkSession, path: str):
+    """A path as Hadoop has it, and its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Highest committed version of the warehouse at ``root``; None before the first commit."""
-    commits = _commits(spark, root)
-    if commits is None:
+    folder, files = _file_system(spark, _commits(root))
+    if not files.exists(folder):
         return None
-    row = commits.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return max((int(name[:-5]) for name in names if name.endswith(".json")), default=None)
+
 
+def latest(spark: SparkSession, root: str) -> Version:
+    """The committed version of the warehouse at ``root``; number 0, without folders, before the first commit."""
+    number = current_version(spark, root)
+    if number is None:
+        return Version()
+    marker = spark.read.text(os.path.join(_commits(root), f"{number}.json"), wholetext=True).first()
+    return Version(**json.loads(marker["value"]))
 
-def version_path(root: str, version: int, table: str) -> str:
-    return os.path.join(root, f"v{version:06d}", table)
 
+def read_dataset(spark: SparkSession, root: str, version: Version, name: str, schema: StructType) -> DataFrame:
+    """A table of a version, or a dataset kept beside them; empty if it has no folders."""
+    folders = [os.path.join(root, folder) for folder in version.folders.get(name, [])]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-def read_version(spark: SparkSession, root: str, version: int) -> Warehouse:
-    """The six tables of one written version."""
-    return Warehouse(
-        **{t: spark.read.schema(schema_of(t)).parquet(version_path(root, version, t)) for t in TABLES}
-    )
+
+def read_version(spark: SparkSession, root: str, version: Version) -> Warehouse:
+    """The six tables of one version, published or only written."""
+    return Warehouse(**{t: read_dataset(spark, root, version, t, schema_of(t)) for t in TABLES})
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The committed warehouse at ``root``, or an empty one if nothing is committed."""
-    version = current_version(spark, root)
-    if version is None:
-        return empty_warehouse(spark)
-    return read_version(spark, root, version)
+    return read_version(spark, root, latest(spark, root))
 
 
-def stage_version(spark: SparkSession, root: str, wh: Warehouse) -> int:
-    """Write all six tables as the next, not yet visible, version; returns its number.
+def publish(spark: SparkSession, root: str, version: Version) -> bool:
+    """Make a written version the current warehouse; False if another load has published that number before."""
+    marker, files = _file_system(spark, os.path.join(_commits(root), f"{version.number}.json"))
+    files.mkdirs(marker.getParent())
+    text = json.dumps({f.name: getattr(version, f.name) for f in fields(version)})
+    draft = f"{marker.getName()}.{uuid.uuid4().hex}.draft"
+    if files.getScheme() == "file":
+        return _link_new(marker.getParent().toUri().getPath(), draft, marker.getName(), text)
+    return _rename_new(spark, files, marker, draft, text)
 
-    Rewriting an uncommitted version folder left by a stopped or refused run is
-    safe: it was never visible.
-    """
-    version = (current_version(spark, root) or 0) + 1
-    for table, df in wh.tables().items():
-        out = conform(df, table)
-        if table in SORT_KEYS:
-            out = out.sortWithinPartitions(*SORT_KEYS[table])
-        out.write.mode("overwrite").parquet(version_path(root, version, table))
-    return version
-
-
-def commit_version(spark: SparkSession, root: str, version: int) -> None:
-    """Make a staged version the current warehouse by writing its commit marker."""
-    marker = spark.range(1).select(F.current_timestamp().alias("committed_at"))
-    marker.write.mode("overwrite").json(os.path.join(root, "_commits", f"version={version}"))
+
+def _link_new(folder: str, draft: str, name: str, text: str) -> bool:
+    """Create a local file with its whole text, unless it exists; a link can't replace a file."""
+    draft = os.path.join(folder, draft)
+    with open(draft, "x", encoding="utf-8") as file:
+        file.write(text)
+    try:
+        os.link(draft, os.path.join(folder, name))
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        os.remove(draft)
+
+
+def _rename_new(spark: SparkSession, files, marker, draft: str, text: str) -> bool:
+    """The same in a shared file system, which must refuse to rename onto an existing file, as HDFS does."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    draft = jvm.org.apache.hadoop.fs.Path(marker.getParent(), draft)
+    out = files.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), files.getConf())
+    no_options = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(draft, marker, no_options)
+        return True
+    except Py4JJavaError as err:
+        files.delete(draft, False)
+        if "FileAlreadyExistsException" in err.java_exception.getClass().getName():
+            return False
+        raise
