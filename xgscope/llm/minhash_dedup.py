@@ -79,8 +79,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     intersection has at least ``percent`` hundredths of their union. Returns a row per
     input row: doc_id, n_shingles, component_id (the smallest doc_id reachable, itself
     included), kept (doc_id = component_id). Null and wordless texts link with nothing;
-    a null doc_id is kept only if no document of its group has an id.
+    a null doc_id is kept only if no document of its group has an id. The index is made for
+    ``percent`` of 80 and more; lower values are refused.
     """
+    if percent < 80:
+        raise ValueError("percent must be at least 80")
     docs = written(
         documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
             lambda batches: _describe(batches, shingle_words),

@@ -72,15 +72,13 @@ def passage_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def fit_quality(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 4000, max_passages: int = 12, seed: int = 7
-) -> QualityModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, max_documents: int = 4000, seed: int = 7) -> QualityModel:
     """Learn from labelled documents.
 
     ``documents`` needs doc_id and text, ``labels`` doc_id and quality (0 or 1); other columns are ignored. Rows whose
-    quality is another value or null, and doc_ids labelled both ways, don't count. The model is fitted on a bounded
-    sample: at most ``max_documents`` labelled documents, chosen by a hash of the doc_id, and of longer ones
-    ``max_passages`` passages spread evenly. Without any label every text scores 0.5.
+    quality is another value or null, and doc_ids labelled both ways, don't count. The model is fitted on all passages
+    of at most ``max_documents`` labelled documents, chosen by a hash of the doc_id; rows that repeat a doc_id count
+    one by one, up to twice that number. Without any label every text scores 0.5.
     """
     labels = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
         F.min("quality").alias("quality"), F.max("quality").alias("other")
@@ -91,14 +89,12 @@ def fit_quality(
         for batch in batches:
             for texts in text_chunks(batch.column(0)):
                 rows, first = passage_features(texts)
-                bags = []
-                for bag in np.split(rows, first[1:]):
-                    keep = np.unique(np.linspace(0, len(bag) - 1, min(len(bag), max_passages)).round().astype(int))
-                    bags.append(bag[keep].astype(np.float16).tobytes())
+                bags = [bag.astype(np.float16).tobytes() for bag in np.split(rows, first[1:])]
                 part = batch.slice(texts.first_row, len(texts))
                 yield pa.record_batch([part.column(1), part.column(2), pa.array(bags, pa.binary())], ["id", "quality", "bag"])
 
-    sample = documents.join(F.broadcast(chosen), documents["doc_id"] == chosen["id"]).select("text", "id", "quality")
+    texts = documents.select("doc_id", "text")
+    sample = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("text", "id", "quality")
     found = sample.mapInArrow(describe, "id long, quality int, bag binary").orderBy("id", "bag").limit(2 * max_documents).collect()
     if not found:
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), _start(np.random.default_rng(seed), 0.0))

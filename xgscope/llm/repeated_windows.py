@@ -41,7 +41,7 @@ def remove_repeated_windows(documents: DataFrame, window_words: int = 35) -> Dat
     ranges = max(1, size // 6 // RANGE_WINDOWS)
     others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"])
     dealt = documents.select(others.alias("row"), "text").withColumn(
-        "chunk", F.pmod(F.xxhash64("row", "text"), F.lit(chunks)).cast("int")
+        "chunk", F.pmod(F.xxhash64(F.to_json("row"), "text"), F.lit(chunks)).cast("int")
     )
     result = StructType([
         dealt.schema["row"], StructField("n_words", LongType()), StructField("n_removed", LongType()),

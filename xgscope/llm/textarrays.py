@@ -53,7 +53,17 @@ def _geometric(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-_BYTE_POWERS, _WORD_POWERS = _Powers(_BYTE_BASE), _Powers(_WORD_BASE)
+_WORD_POWERS = _Powers(_WORD_BASE)
+_FACTORS = [mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BYTE_BASE)) | np.uint64(1)]
+
+
+def _place_factors(n: int) -> np.ndarray:
+    """A factor for each place of spans of up to ``n`` bytes, kept as far as they were asked for."""
+    if len(_FACTORS[0]) < n:
+        _FACTORS[0] = mix(np.arange(1, 2 * n + 1, dtype=np.uint64) * np.uint64(_BYTE_BASE)) | np.uint64(1)
+    return _FACTORS[0]
+
+
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_WORD_BASE))
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
@@ -156,18 +166,23 @@ def split_words(texts: Texts, outside: np.ndarray = _IS_SPACE) -> Words:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
-    """Hash the byte spans start:end (ascending, not overlapping); ``lower`` reads A-Z as a-z."""
+    """Hash the byte spans start:end (ascending, not overlapping); ``lower`` reads A-Z as a-z.
+
+    Every place in a span has a random factor of its own. Powers of one base would not do: modulo 2**64
+    there are long words, built from two letters, that any base takes for equal.
+    """
     values = _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES
     out = np.empty(len(start), np.uint64)
     at = 0
     while at < len(start):
         low = start[at]
         stop = max(at + 1, int(np.searchsorted(end, low + CHUNK_BYTES, "right")))
-        up, down = _BYTE_POWERS.get(int(end[stop - 1] - low) + 1)
-        sums = np.zeros(len(up), np.uint64)
-        np.cumsum(values[data[low : end[stop - 1]]] * up[:-1], out=sums[1:])
-        s, e = start[at:stop] - low, end[at:stop] - low
-        out[at:stop] = (sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64)
+        s, e = (start[at:stop] - low).astype(np.int32), (end[at:stop] - low).astype(np.int32)
+        n, longest = int(e[-1]), int((e - s).max(initial=1))
+        place = np.arange(n, dtype=np.int32) - np.repeat(s, np.diff(s, append=np.int32(n)))
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(values[data[low : low + n]] * _place_factors(longest).take(place, mode="clip"), out=sums[1:])
+        out[at:stop] = sums[e] - sums[s] + (e - s).astype(np.uint64)
         at = stop
     return mix(out)
 
