@@ -1,13 +1,16 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of (spark, docs, tables_dir). All but the last return documents
-with the columns they got; what a stage drops or cuts is gone for the next one.
+with the columns they got; what a stage drops or cuts is gone for the next one. Each stage
+takes empty tables and any further columns. Null and empty texts are scored as they are by the
+first stage, and have too few words for the second. Repeated rows get equal verdicts there; the third keeps one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from xgscope.llm import minhash_dedup, packing, passage_quality, repeated_windows, weak_rules
 from xgscope.llm.queries import tokenizer_file
@@ -28,14 +31,22 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, that with the smallest doc_id, of each group that shares 80 % of five-word shingles.
 
-    Rows are told apart by all their values, so a repeated or missing doc_id does no harm; of equal rows one stays.
+    Rows are told apart by all their values, nulls included, so a repeated or missing doc_id does no harm; of
+    rows that are equal in every column one stays.
     """
-    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    groups = minhash_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    numbers = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-    first = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = numbers.groupBy("component_id").agg(F.min(first).alias("first")).select("first._row")
-    return rows.join(kept, "_row").dropDuplicates(["_row"]).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), _values_hash(docs, 1).alias("id"), _values_hash(docs, 2).alias("more_id"))
+    groups = minhash_dedup.near_duplicates(rows.select(F.col("id").alias("doc_id"), "row.text"))
+    groups = groups.select(F.col("doc_id").alias("id"), "component_id").distinct()
+    numbers = rows.select("id", "row.doc_id").distinct().join(groups, "id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "id")
+    kept = numbers.groupBy("component_id").agg(F.min(first).alias("first")).select("first.id").distinct()
+    return rows.join(kept, "id").dropDuplicates(["id", "more_id"]).select("row.*")
+
+
+def _values_hash(docs: DataFrame, seed: int) -> Column:
+    """A hash of a row's values and of which are null; nested values count by their JSON text."""
+    columns = [(F.col(f"`{f.name}`"), isinstance(f.dataType, (ArrayType, MapType, StructType))) for f in docs.schema.fields]
+    return F.xxhash64(F.lit(seed), *[c.isNull() for c, _ in columns], *[F.to_json(c) if nested else c for c, nested in columns])
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
