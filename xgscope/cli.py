@@ -1,6 +1,9 @@
-"""Command line: build or refresh a warehouse from feeds, and run the reports against it.
+"""Command line: build, refresh or update a warehouse, and run analyses and reports against it.
 
     python -m xgscope refresh FEEDS_DIR WAREHOUSE_DIR
+    python -m xgscope warehouse WAREHOUSE_DIR load-csv CSV_DIR
+    python -m xgscope warehouse WAREHOUSE_DIR update FEEDS_DIR
+    python -m xgscope warehouse WAREHOUSE_DIR analysis situation_trend
     python -m xgscope report WAREHOUSE_DIR team-summary 2023/24
     python -m xgscope report WAREHOUSE_DIR players 2023/24 15
     python -m xgscope report WAREHOUSE_DIR lucky 2023/24
@@ -18,7 +21,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from xgscope.plans import pipeline, reports
+from xgscope.plans import commands, pipeline, reports
 from xgscope.sources.warehouse import read_warehouse
 
 
@@ -34,6 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("command")
     report.add_argument("args", nargs="*")
     report.add_argument("--rows", type=int, help="rows to print; all if not given")
+    warehouse = sub.add_parser("warehouse", help="load raw CSV extracts, take in newer fetches, or run one analysis by name")
+    warehouse.add_argument("warehouse_dir")
+    warehouse.add_argument("command")
+    warehouse.add_argument("args", nargs="*")
+    warehouse.add_argument("--rows", type=int, help="rows to print; all if not given")
     opts = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("xgscope").getOrCreate()
@@ -41,7 +49,10 @@ def main(argv: list[str] | None = None) -> int:
         pipeline.refresh_warehouse(spark, opts.feeds_dir, opts.warehouse_dir).show(truncate=False)
         return 0
     try:
-        result = reports.run_report_command(read_warehouse(spark, opts.warehouse_dir), opts.command, opts.args)
+        if opts.action == "warehouse":
+            result = commands.run_warehouse_command(spark, opts.warehouse_dir, opts.command, opts.args)
+        else:
+            result = reports.run_report_command(read_warehouse(spark, opts.warehouse_dir), opts.command, opts.args)
     except reports.UsageError as err:
         print(err, file=sys.stderr)
         return 2

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from xgscope.functions import pydict, seasons
 from xgscope.operators import clean, load, profile
-from xgscope.plans import analyses, live_season, pipeline, reports, season_tables, views
+from xgscope.plans import analyses, live_season, performance, pipeline, reports, season_tables, views
 from xgscope.sources import payloads, stage_csv, warehouse
 from xgscope.sources.feeds import FEEDS, read_feed
 from xgscope.streaming import shots as shots_stream
@@ -414,6 +414,27 @@ def match_outcome_odds(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return season_tables.match_outcome_odds(_wh(spark, feeds_dir))
 
 
+def game_state_xg(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each team's shots and xG for and against while leading, level or trailing."""
+    return performance.game_state_xg(_wh(spark, feeds_dir), read_feed(spark, feeds_dir, "shot_feed"))
+
+
+def finishing_luck(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How likely each player's goal count was, given the xG of their shots."""
+    return performance.finishing_luck(_wh(spark, feeds_dir))
+
+
+def credit_chance_creators(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """What each passer created per club and season."""
+    players = read_feed(spark, feeds_dir, "player_feed").withColumn("season_name", seasons.season_name("season"))
+    return performance.credit_chance_creators(_wh(spark, feeds_dir), clean_shots(spark, feeds_dir), players)
+
+
+def rate_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Attack and defence ratings per team and season, corrected for opponents."""
+    return performance.rate_teams(_wh(spark, feeds_dir))
+
+
 # -- streaming --------------------------------------------------------------
 
 

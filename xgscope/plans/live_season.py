@@ -25,7 +25,7 @@ KEPT = "_latest_rows"
 
 
 def update_warehouse(spark: SparkSession, root: str, feeds: Feeds) -> Warehouse:
-    """Take new fetches into the warehouse at ``root``, which only this function may have loaded.
+    """Take new fetches into the warehouse at ``root``; one that was last loaded in another way is refused.
 
     However the fetches are split over calls, the tables are those of one load of them all,
     apart from season ids. ``feeds`` holds only new rows of matches, shots and team histories;
@@ -34,6 +34,8 @@ def update_warehouse(spark: SparkSession, root: str, feeds: Feeds) -> Warehouse:
     """
     while True:
         base, folder, beside = latest(spark, root), os.path.join("data", uuid.uuid4().hex), {}
+        if base.number and f"{KEPT}/shots" not in base.folders:
+            raise ValueError("the warehouse's last load kept no fetched rows, so it can't be updated")
 
         def keep(name: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
             """The rows kept so far and the new ones, reduced to those worth keeping."""

@@ -26,6 +26,7 @@ from xgscope.sources.feeds import FEEDS, feed_path, read_feed
 from xgscope.sources.payloads import ingest_team_history
 from xgscope.sources.warehouse import (
     SORT_KEYS,
+    TABLES,
     Version,
     Warehouse,
     conform,
@@ -115,7 +116,8 @@ def stage_load(
     """
     base = latest(spark, root)
     existing = read_version(spark, root, base)
-    folders = dict(base.folders)
+    # What is kept beside the tables belongs to one version; a load that doesn't renew it drops it.
+    folders = {t: f for t, f in base.folders.items() if t in TABLES}
     if rebuild:
         existing = replace(empty_warehouse(spark), seasons=existing.seasons, players=existing.players)
         folders = {t: f for t, f in folders.items() if t in ("seasons", "players")}

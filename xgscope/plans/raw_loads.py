@@ -39,6 +39,8 @@ RAW_SCHEMAS = {
 }
 """Column types of the four raw CSV datasets; dicts are Python-literal text."""
 
+CALENDAR_SCHEMA = "league string, country string, season string, start_date date, end_date date"
+
 
 def landed_feeds(
     matches: DataFrame, shots: DataFrame, players: DataFrame, teams: DataFrame, season_calendar: DataFrame

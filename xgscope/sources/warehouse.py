@@ -125,12 +125,15 @@ def _file_system(spark: SparkSession, path: str):
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    path, files = _file_system(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
 def current_version(spark: SparkSession, root: str) -> int | None:
     """Highest committed version of the warehouse at ``root``; None before the first commit."""
-    folder, files = _file_system(spark, _commits(root))
-    if not files.exists(folder):
-        return None
-    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    names = list_names(spark, _commits(root))
     return max((int(name[:-5]) for name in names if name.endswith(".json")), default=None)
 
 
