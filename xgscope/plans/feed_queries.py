@@ -14,10 +14,11 @@ import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from xgscope.functions import pydict, seasons
 from xgscope.operators import clean, load, profile
-from xgscope.plans import analyses, live_season, performance, pipeline, reports, season_tables, views
+from xgscope.plans import analyses, feed_history, live_season, performance, pipeline, reports, season_tables, views
 from xgscope.sources import payloads, stage_csv, warehouse
 from xgscope.sources.feeds import FEEDS, read_feed
 from xgscope.streaming import shots as shots_stream
@@ -435,6 +436,18 @@ def rate_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return performance.rate_teams(_wh(spark, feeds_dir))
 
 
+def keep_feed_history(spark: SparkSession, feeds_dir: str, cut: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Keep all delivered shots and fixtures, those fetched since ``cut`` first, and return the shots' versions."""
+    root = warehouse.new_folder(spark, "feed-history")
+    feeds = {name: read_feed(spark, feeds_dir, name) for name in ("shot_feed", "match_feed")}
+    late = F.col("fetched_at") >= F.lit(cut).cast("timestamp_ntz")
+    feed_history.keep_deliveries(spark, root, {name: df.where(late) for name, df in feeds.items()})
+    feed_history.keep_deliveries(spark, root, {name: df.where(~late) for name, df in feeds.items()})
+    return feed_history.feed_versions(spark, root, "shot_feed").select(
+        "id", "version", "valid_from", "valid_to", "changed", "match_id", "player_id", "result", "xG", "h_goals", "a_goals"
+    )
+
+
 # -- streaming --------------------------------------------------------------
 
 
