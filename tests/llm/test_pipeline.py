@@ -85,7 +85,7 @@ def test_words_built_to_collide_stay_apart(spark):
     assert first == third != second
     docs = spark.createDataFrame([(1, a), (2, b), (3, f"{a} {b}")], "doc_id long, text string").coalesce(1)
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    sizes = {r["doc_id"]: r["n_tokens"] for r in read_token_files(write_token_files(docs, tokenizer_file("word_bpe_49k.json"))).collect()}
+    sizes = {r["doc_id"]: len(r["ids"]) for r in read_token_files(write_token_files(docs, tokenizer_file("word_bpe_49k.json"))).collect()}
     assert sizes == {r["doc_id"]: len(tokenizer.encode(r["text"], add_special_tokens=False).ids) + 1 for r in docs.collect()}
     passages = spark.createDataFrame([(1, f"x {a}"), (2, f"x {b}")], "doc_id long, text string")
     assert {r["n_removed"] for r in remove_repeated_windows(passages, window_words=2).collect()} == {0}

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from xgscope.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, decode_documents, encode_documents
 from xgscope.llm.packing import fullest, pack_documents
 from xgscope.llm.queries import archived_pages, byte_encoded_documents, packed_documents
-from xgscope.llm.token_files import EliasFano, read_token_files, write_token_files
+from xgscope.llm.token_files import EliasFano, TokenFile, read_token_files, write_token_files
 from xgscope.llm.warc import read_warc, warc_record, write_warc
 
 TEXTS = [
@@ -69,11 +69,18 @@ def test_elias_fano_returns_every_entry(values):
 
 
 def test_token_files_round_trip(documents):
-    found = read_token_files(write_token_files(documents, file_of("word_bpe_49k.json"), file_tokens=1000)).orderBy("start").collect()
-    assert Counter((r["doc_id"], r["n_tokens"], r["ids_crc32"]) for r in found) == Counter(
-        (i, len(ids), crc32(ids)) for i, ids in expected_ids(documents)
-    )
-    assert [r["start"] for r in found] == [sum(r["n_tokens"] for r in found[:i]) for i in range(len(found))]
+    files = write_token_files(documents, file_of("word_bpe_49k.json"), file_tokens=1000)
+    found = read_token_files(files).orderBy("start").collect()
+    assert Counter((r["doc_id"], *r["ids"]) for r in found) == Counter((i, *ids.tolist()) for i, ids in expected_ids(documents))
+    assert [r["start"] for r in found] == [sum(len(r["ids"]) for r in found[:i]) for i in range(len(found))]
+    # One document from the middle of a file, without reading the others.
+    listed = max(files.collect(), key=lambda r: r["documents"])
+    with open(listed["path"], "rb") as raw:
+        file = TokenFile(raw)
+        middle = listed["documents"] // 2
+        before = sum(r["tokens"] for r in files.collect() if r["place"] < listed["place"])
+        at = next(i for i, r in enumerate(found) if r["start"] == before) + middle
+        assert file.document(middle).tolist() == found[at]["ids"]
     assert [r["doc_id"] or 0 for r in found] == sorted(r["doc_id"] or 0 for r in found)
 
 

@@ -70,7 +70,8 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place and checksum of every document in freshly written token files."""
     documents = _table(spark, tables_dir, "documents")
-    return token_files.read_token_files(token_files.write_token_files(documents, tokenizer_file("word_bpe_49k.json")))
+    found = token_files.read_token_files(token_files.write_token_files(documents, tokenizer_file("word_bpe_49k.json")))
+    return found.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _ids_digest(crc32, "long").alias("ids_crc32"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

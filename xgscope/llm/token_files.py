@@ -15,7 +15,6 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from uuid import uuid4
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from xgscope.llm.storage import file_folder, open_folder, written
-from xgscope.llm.textarrays import text_chunks
+from xgscope.llm.textarrays import list_column, text_chunks
 from xgscope.llm.wordtokens import DocumentTokenizer
 
 MAGIC = b"TOKF0001"
@@ -175,8 +174,8 @@ _FILES = pa.schema([
 def read_token_files(files: DataFrame) -> DataFrame:
     """Read files that write_token_files lists: a row per document.
 
-    Returns doc_id, start (ids of all documents before it), n_tokens and ids_crc32 (of its
-    ids as little-endian unsigned 32-bit integers).
+    Returns doc_id, start (ids of all documents before it) and ids, with the end id. For single
+    documents, open a file as TokenFile.
     """
     count = files.count()
     before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
@@ -193,11 +192,10 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 while at < file.documents:
                     end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + (1 << 20), "right")) - 1)
                     ids = file.ids(bounds[at], bounds[end])
-                    checks = [crc32(x) for x in np.split(ids, bounds[at + 1 : end] - bounds[at])]
                     yield pa.record_batch(
-                        [pa.array(doc_ids[at:end], pa.int64()), pa.array(bounds[at:end] + row["start"]), pa.array(np.diff(bounds[at : end + 1])), pa.array(checks, pa.int64())],
-                        ["doc_id", "start", "n_tokens", "ids_crc32"],
+                        [pa.array(doc_ids[at:end], pa.int64()), pa.array(bounds[at:end] + row["start"]), list_column(ids.view(np.int32), bounds[at : end + 1] - bounds[at], pa.int32())],
+                        ["doc_id", "start", "ids"],
                     )
                     at = end
 
-    return placed.repartition(max(1, count)).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed.repartition(max(1, count)).mapInArrow(read, "doc_id long, start long, ids array<int>")
