@@ -9,6 +9,7 @@ import pytest
 from helpers import data_dir, frame, rows_of, ts
 from pyspark.sql import functions as F
 
+from xgscope.operators import profile
 from xgscope.operators.clean import clean_team_stats
 from xgscope.sources import payloads, stage_csv
 
@@ -114,3 +115,22 @@ def test_raw_text_takes_its_types_or_stops(spark):
         rows = stage_csv.typed_rows(frame(spark, "id string, xG string, at string", [bad]), schema)
         with pytest.raises(Exception, match=f"does not fit its type in {next(iter(bad))}"):
             rows.select("at").collect()
+
+
+def test_player_lists_become_a_row_per_player(spark):
+    player = {
+        "id": 7, "player_name": "Åsa O'Dell", "games": 3, "time": 201, "xG": 1.25, "xA": 0.5, "npxG": 0.49, "xGChain": 2.0,
+        "xGBuildup": 0.125, "position": "F S", "team_title": "Old FC,New FC",
+    }
+    payload = json.dumps([player, {**player, "id": 8, "position": None, "xG": None}])
+    rows = spark.createDataFrame([("L", "2023", ts("2024-01-01"), payload)], "league string, season string, fetched_at timestamp_ntz, payload string")
+    figures = (3, 201, 1.25, 0.5, 0.49, 2.0, 0.125)
+    rest = ("Old FC,New FC", "2023", "L", ts("2024-01-01"))
+    assert rows_of(payloads.ingest_players_payload(rows)) == [
+        (7, "Åsa O'Dell", *figures, "F S", *rest), (8, "Åsa O'Dell", 3, 201, None, *figures[3:], None, *rest)
+    ]
+
+
+def test_column_profiles_count_rows_and_nulls(spark):
+    rows = spark.createDataFrame([(1, "", None), (1, "", None), (None, None, float("nan"))], "`a.b` int, text string, x double")
+    assert rows_of(profile.profile_columns(rows)) == [("a.b", "int", 3, 1), ("text", "string", 3, 1), ("x", "double", 3, 2)]
