@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from xgscope.functions import pydict, seasons
 from xgscope.operators import clean, load, profile
-from xgscope.plans import analyses, feed_history, live_season, performance, pipeline, reports, season_tables, views
+from xgscope.plans import (
+    analyses, feed_history, forecasts, live_season, performance, pipeline, reports, scouting, season_tables, views, xg_model,
+)
 from xgscope.sources import payloads, stage_csv, warehouse
 from xgscope.sources.feeds import FEEDS, read_feed
 from xgscope.streaming import shots as shots_stream
@@ -436,6 +438,22 @@ def rate_teams(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return performance.rate_teams(_wh(spark, feeds_dir))
 
 
+def project_final_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Expected final points and title chances of the seasons still running."""
+    wh = _wh(spark, feeds_dir)
+    return forecasts.project_final_table(wh, performance.rate_teams(wh))
+
+
+def train_xg_model(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Fit and save an xG model; every shot's chance by a model that has not seen its match."""
+    return xg_model.train_xg_model(_wh(spark, feeds_dir).shots, warehouse.new_folder(spark, "xg-model"))
+
+
+def find_similar_shooters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten players whose shots are most like each player's."""
+    return scouting.find_similar_shooters(_wh(spark, feeds_dir))
+
+
 def keep_feed_history(spark: SparkSession, feeds_dir: str, cut: str = "2024-01-01 00:00:00") -> DataFrame:
     """Keep all delivered shots and fixtures, those fetched since ``cut`` first, and return the shots' versions."""
     root = warehouse.new_folder(spark, "feed-history")
