@@ -14,7 +14,7 @@ from helpers import STAT_DDL, data_dir, frame, rows_of, ts
 
 from xgscope.operators import load
 from xgscope.operators.constraints import check_constraints
-from xgscope.plans import pipeline
+from xgscope.plans import analyses, pipeline, views
 from xgscope.sources import warehouse
 from xgscope.sources.warehouse import TABLE_SCHEMAS, Version, Warehouse, latest, publish, read_warehouse
 
@@ -147,3 +147,17 @@ def test_of_equal_team_history_entries_the_later_kick_off_counts(spark):
     ])
     empty = spark.createDataFrame([], warehouse.schema_of("team_match_stats"))
     assert [float(r["xg_for"]) for r in load.load_team_match_stats(empty, stats, matches, teams).table.collect()] == [1.5]
+
+
+def test_stored_sums_follow_the_shots_and_spare_analyses_reading_them(spark, tmp_path, processed):
+    root = str(tmp_path)
+    for part in [*_halves(processed), processed]:
+        pipeline.load_warehouse(spark, root, part)
+    wh = read_warehouse(spark, root)
+    assert len(latest(spark, root).folders["shots"]) == 2
+    anew = replace(wh, totals=None)
+    for name, build in (analyses.ANALYSES | views.VIEWS).items():
+        found = build(wh)
+        assert not [file for file in found.inputFiles() if "/shots/" in file], name
+        assert found.dtypes == build(anew).dtypes, name
+        assert rows_of(found) == rows_of(build(anew)), name

@@ -137,7 +137,7 @@ def match_shadow_reported(wh: Warehouse, k: int = 20, draw_gap: float = 1) -> Da
     show it rounded to two places. Only the existence of a shot is needed, so
     shots enter through a semi join.
     """
-    with_shots = wh.matches.join(wh.shots.select("match_id").distinct(), "match_id", "left_semi")
+    with_shots = wh.matches.join(views.summed_shots(wh).select("match_id").distinct(), "match_id", "left_semi")
     m = views.match_frame(wh, with_shots)
     hx, ax = F.col("home_xg"), F.col("away_xg")
     return (
@@ -191,7 +191,7 @@ def verdict_distribution(wh: Warehouse, total: int | None = None) -> DataFrame:
 def situation_body_part(wh: Warehouse, min_shots: int = 50) -> DataFrame:
     """Model against actual conversion per situation and body part over all seasons (N >= min_shots)."""
     grouped = (
-        wh.shots.groupBy("situation", "body_part").agg(*views.shot_totals()).filter(F.col("shots") >= min_shots)
+        views.summed_shots(wh).groupBy("situation", "body_part").agg(*views.rollup_totals()).filter(F.col("shots") >= min_shots)
     )
     return grouped.select(
         "situation", "body_part", "shots", "goals", *views.conversion_columns(),
@@ -204,7 +204,7 @@ def situation_body_part(wh: Warehouse, min_shots: int = 50) -> DataFrame:
 
 def situation_danger(wh: Warehouse) -> DataFrame:
     """Shot volume, average xG, conversion and share of all shots per situation."""
-    grouped = wh.shots.groupBy("situation").agg(*views.shot_totals())
+    grouped = views.summed_shots(wh).groupBy("situation").agg(*views.rollup_totals())
     all_shots = F.sum("shots").over(Window.partitionBy())
     return grouped.select(
         "situation",
@@ -219,7 +219,7 @@ def situation_danger(wh: Warehouse) -> DataFrame:
 
 def penalty_takers(wh: Warehouse, min_penalties: int = 3) -> DataFrame:
     """Penalty record per player name (namesakes and the placeholder included), N >= min_penalties."""
-    per_player = wh.shots.filter(F.col("situation") == "Penalty").groupBy("player_id").agg(*views.shot_totals())
+    per_player = views.summed_shots(wh).filter(F.col("situation") == "Penalty").groupBy("player_id").agg(*views.rollup_totals())
     players = wh.players.select("player_id", "full_name")
     grouped = (
         per_player.join(players, "player_id").groupBy("full_name").agg(*views.rollup_totals())
@@ -237,7 +237,7 @@ def penalty_takers(wh: Warehouse, min_penalties: int = 3) -> DataFrame:
 
 def situation_trend(wh: Warehouse) -> DataFrame:
     """Average xG and conversion per season and situation, with no minimum."""
-    per_match = wh.shots.groupBy("match_id", "situation").agg(*views.shot_totals())
+    per_match = views.summed_shots(wh).groupBy("match_id", "situation").agg(*views.rollup_totals())
     grouped = views.with_season(per_match, wh).groupBy("season_name", "situation").agg(*views.rollup_totals())
     return grouped.select(
         "season_name", "situation", "shots",

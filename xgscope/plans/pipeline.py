@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from xgscope.operators import clean, load, profile
-from xgscope.plans import analyses
+from xgscope.plans import analyses, views
 from xgscope.operators.constraints import check_constraints
 from xgscope.sources.feeds import FEEDS, feed_path, read_feed
 from xgscope.sources.payloads import ingest_team_history
@@ -38,6 +38,7 @@ from xgscope.sources.warehouse import (
     read_version,
     read_warehouse,
     schema_of,
+    totals_folder,
 )
 
 
@@ -112,7 +113,7 @@ def stage_load(
     """Merge processed data into the current warehouse at ``root`` and write what is new, without publishing it.
 
     Tables are merged in dependency order (seasons, teams, players, matches, shots, team match stats); each later
-    one joins against the earlier ones as written. ``beside`` has the folders of datasets to keep with the version.
+    one joins against the earlier ones as written. The sums of new shots are written beside them. ``beside`` has the folders of datasets to keep with the version.
     """
     base = latest(spark, root)
     existing = read_version(spark, root, base)
@@ -136,6 +137,9 @@ def stage_load(
         counts = seen.get
         if counts["changed"]:
             folders[name] = [folder] if anew else [*old, folder]
+            if name == "shots":
+                added = spark.read.schema(schema_of(name)).parquet(os.path.join(root, folder))
+                views.sum_shots(added).write.parquet(os.path.join(root, totals_folder(folder)))
         for outcome, reason in [(load.INSERTED, None), (load.PRESENT, None), *[(load.SKIPPED, r) for r in load.SKIP_REASONS]]:
             if n := counts[reason or outcome]:
                 report.append([name, outcome, reason, n])

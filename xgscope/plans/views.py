@@ -1,10 +1,10 @@
 """The five analytical views over the warehouse.
 
 All joins are inner, so a team, player or match with no shots is absent.
-Shots are aggregated to a coarser grain (team and match, player and team and
-season, ...) *before* they are joined to dimension tables, so the joins see
-aggregated rows and partial aggregation absorbs hot keys such as the
-placeholder shooter. Figures are exact decimals; ratios are rounded with
+Views read the sums that each load stores per match, team, player, situation and
+body part, not the shots themselves, and sum these further *before* they are
+joined to dimension tables, so the joins see few rows and partial aggregation
+absorbs hot keys such as the placeholder shooter. Figures are exact decimals; ratios are rounded with
 integer arithmetic (see :mod:`xgscope.functions.numeric`).
 """
 
@@ -36,6 +36,16 @@ def rollup_totals() -> list[Column]:
     return [F.sum(c).alias(c) for c in TOTALS]
 
 
+def sum_shots(shots: DataFrame) -> DataFrame:
+    """Shot totals at the finest grain that views and analyses need."""
+    return shots.groupBy("match_id", "team_id", "player_id", "situation", "body_part").agg(*shot_totals())
+
+
+def summed_shots(wh: Warehouse) -> DataFrame:
+    """The stored sums of all shots; worked out anew for tables that no load has written."""
+    return sum_shots(wh.shots) if wh.totals is None else wh.totals
+
+
 def with_season(df: DataFrame, wh: Warehouse) -> DataFrame:
     """Attach ``season_name`` through the shot's match."""
     matches = wh.matches.select("match_id", "season_id")
@@ -54,7 +64,7 @@ def finishing_columns(prefix_ratio: str = "finishing_ratio") -> list[Column]:
 
 def team_match_totals(wh: Warehouse) -> DataFrame:
     """Shot totals per (match_id, team_id): the grain of match and form analyses."""
-    return wh.shots.groupBy("match_id", "team_id").agg(*shot_totals())
+    return summed_shots(wh).groupBy("match_id", "team_id").agg(*rollup_totals())
 
 
 def v_team_season_xg(wh: Warehouse) -> DataFrame:
@@ -76,9 +86,9 @@ def v_team_season_xg(wh: Warehouse) -> DataFrame:
 def player_team_season_totals(wh: Warehouse) -> DataFrame:
     """Shot totals per (player_id, team_id, season_name)."""
     per_season_id = (
-        wh.shots.join(wh.matches.select("match_id", "season_id"), "match_id")
+        summed_shots(wh).join(wh.matches.select("match_id", "season_id"), "match_id")
         .groupBy("player_id", "team_id", "season_id")
-        .agg(*shot_totals())
+        .agg(*rollup_totals())
     )
     seasons = wh.seasons.select("season_id", "season_name")
     return (
@@ -138,15 +148,13 @@ SHADOW_COLUMNS = [
 ]
 
 
-def match_side_xg(shots: DataFrame, matches: DataFrame) -> DataFrame:
+def match_side_xg(totals: DataFrame, matches: DataFrame) -> DataFrame:
     """Per match with a shot: the exact xG sums of home shots (``hx``) and away shots (``ax``).
 
-    A side without shots has a NULL sum. Shots are first summed per (match,
+    A side without shots has a NULL sum. ``totals`` are first summed per (match,
     team), so the join to matches sees at most two rows per match.
     """
-    per_team = shots.groupBy("match_id", "team_id").agg(
-        F.sum("xg_value").alias("xg"), F.count(F.lit(1)).alias("n")
-    )
+    per_team = totals.groupBy("match_id", "team_id").agg(F.sum("xg").alias("xg"), F.sum("shots").alias("n"))
     sides = per_team.join(matches.select("match_id", "home_team_id", "away_team_id"), "match_id")
     return sides.groupBy("match_id").agg(
         F.sum(F.when(F.col("team_id") == F.col("home_team_id"), F.col("xg"))).alias("hx"),
@@ -176,7 +184,7 @@ def v_match_shadow(wh: Warehouse, draw_gap: float = 1) -> DataFrame:
     Each side's xG is r2 of its shots' xG sum and NULL when that side took no
     shot; winners and verdict compare the rounded values.
     """
-    return shadow_from_sides(wh, match_side_xg(wh.shots, wh.matches), draw_gap)
+    return shadow_from_sides(wh, match_side_xg(summed_shots(wh), wh.matches), draw_gap)
 
 
 def conversion_columns() -> list[Column]:
@@ -199,7 +207,7 @@ def conversion_verdict() -> Column:
 
 def v_shot_situations(wh: Warehouse, min_shots: int = 30) -> DataFrame:
     """Predicted against actual conversion per situation, body part and season (N >= min_shots)."""
-    per_match = wh.shots.groupBy("match_id", "situation", "body_part").agg(*shot_totals())
+    per_match = summed_shots(wh).groupBy("match_id", "situation", "body_part").agg(*rollup_totals())
     grouped = (
         with_season(per_match, wh)
         .groupBy("situation", "body_part", "season_name")

@@ -59,9 +59,21 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(TABLE_SCHEMAS[table])
 
 
+TOTALS_SCHEMA = (
+    "match_id bigint, team_id bigint, player_id bigint, situation string, body_part string, "
+    "shots bigint, xg decimal(16,4), xg_units bigint, goals bigint"
+)
+"""Shots summed per match, team, player, situation and body part; sums of several loads add up."""
+
+
+def totals_folder(shots_folder: str) -> str:
+    """Where the sums of a folder of shots lie: beside it."""
+    return os.path.join(os.path.dirname(shots_folder), "shot_totals")
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """The six warehouse tables as DataFrames."""
+    """The six warehouse tables as DataFrames, and the stored sums of the shots, if there are any."""
 
     seasons: DataFrame
     teams: DataFrame
@@ -69,9 +81,10 @@ class Warehouse:
     matches: DataFrame
     shots: DataFrame
     team_match_stats: DataFrame
+    totals: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {t: getattr(self, t) for t in TABLES}
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -154,7 +167,9 @@ def read_dataset(spark: SparkSession, root: str, version: Version, name: str, sc
 
 def read_version(spark: SparkSession, root: str, version: Version) -> Warehouse:
     """The six tables of one version, published or only written."""
-    return Warehouse(**{t: read_dataset(spark, root, version, t, schema_of(t)) for t in TABLES})
+    tables = {t: read_dataset(spark, root, version, t, schema_of(t)) for t in TABLES}
+    sums = Version(folders={"totals": [totals_folder(folder) for folder in version.folders.get("shots", [])]})
+    return Warehouse(**tables, totals=read_dataset(spark, root, sums, "totals", StructType.fromDDL(TOTALS_SCHEMA)))
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:

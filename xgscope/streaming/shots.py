@@ -71,7 +71,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wh: Wareho
     touched = log.join(ids, "shot_id", "left_semi").select("match_id").distinct()
     shot_ids = log.join(touched, "match_id", "left_semi").select("shot_id").distinct()
     current = place_shots(_latest_versions(log.join(shot_ids, "shot_id", "left_semi")), wh)
-    sides = views.match_side_xg(current.join(touched, "match_id", "left_semi"), wh.matches)
+    sides = views.match_side_xg(views.sum_shots(current.join(touched, "match_id", "left_semi")), wh.matches)
     revised = touched.join(sides, "match_id", "left").select(
         "match_id", "hx", "ax", F.coalesce(F.col("shots"), F.lit(0)).cast("bigint").alias("shots")
     )
