@@ -37,6 +37,6 @@ def test_stream_survives_restart_and_late_rows(spark, tmp_path, odd_wh):
 
     expected = stream_shots.place_shots(load.latest_per_key(clean_shots(feed), ["shot_id"]), odd_wh)
     assert rows_of(stream_shots.current_shots(spark, root, odd_wh)) == rows_of(expected)
-    expected_shadow = views.shadow_from_sides(odd_wh, views.match_side_xg(expected, odd_wh.matches))
+    expected_shadow = views.shadow_from_sides(odd_wh, views.match_side_xg(views.sum_shots(expected), odd_wh.matches))
     assert rows_of(stream_shots.current_match_shadow(spark, root, odd_wh)) == rows_of(expected_shadow)
     assert rows_of(expected) == rows_of(odd_wh.shots)
