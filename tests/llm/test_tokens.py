@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -136,6 +137,18 @@ def test_archives_round_trip_in_ranges_of_any_size(spark, tmp_path):
     assert Counter(map(tuple, archived_pages(spark, str(tmp_path)).collect())) == described
 
 
+def test_a_record_cut_off_at_the_end_is_reported(spark, tmp_path):
+    long = random.Random(1).randbytes(3_000_000)
+    whole = warc_record({"WARC-Type": "response"}, long)
+    (tmp_path / "cut.warc.gz").write_bytes(whole + whole[: len(whole) // 2])
+    files = spark.createDataFrame([(str(tmp_path), "cut.warc.gz", len(whole) * 3 // 2)], "folder string, path string, size long")
+    for split in (700_000, 1 << 30):
+        first, cut = sorted(read_warc(files, split).collect(), key=lambda r: len(r["content"]), reverse=True)
+        assert bytes(first["content"]) == long and "warc-truncated" not in first["headers"]
+        assert cut["record_type"] == "response" and cut["headers"]["warc-truncated"] == "unspecified"
+        assert 1_000_000 < len(cut["content"]) < len(long) and long.startswith(bytes(cut["content"]))
+
+
 def test_archives_of_other_writers_keep_url_headers_and_content(spark, tmp_path):
     # A made-up response, with headers as other tools write them.
     content = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>hello</p>"

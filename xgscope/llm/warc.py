@@ -117,7 +117,8 @@ def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     record_type, url (null if the record names none), headers (all of them by name in lower
     case; values of a repeated one are joined by commas) and content: the whole block, which
     is the page itself in archives of write_warc, and head and body where a server's
-    response was stored. A revisit's content is in the record that it refers to.
+    response was stored. A revisit's content is in the record that it refers to. A record that
+    its file's end cuts off has what is left of its content, and a header warc-truncated.
     """
     splits = files.select("folder", "path", F.explode(F.sequence(F.lit(0), F.greatest("size", F.lit(1)) - 1, F.lit(split_bytes))).alias("low"))
 
@@ -130,7 +131,7 @@ def read_warc(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
                     url = headers.get("warc-target-uri")
                     # Some writers put the address in angle brackets.
                     rows.append({
-                        "record_type": headers["warc-type"], "url": url and url.removeprefix("<").removesuffix(">"),
+                        "record_type": headers.get("warc-type"), "url": url and url.removeprefix("<").removesuffix(">"),
                         "headers": list(headers.items()), "content": content,
                     })
                     held += len(content)
@@ -164,12 +165,11 @@ def records(file, low: int, high: int) -> Iterator[tuple[dict[str, str], bytes]]
     """Headers and content of the records that start in the bytes low:high of a seekable file."""
     file.seek(low)
     held, at = b"", low
+    ahead: list[bytes] = []
 
     def more() -> bytes:
-        nonlocal held
-        got = file.read(READ_BYTES)
-        held += got
-        return got
+        ahead.append(file.read(READ_BYTES))
+        return ahead[-1]
 
     while at < high:
         found = held.find(_MEMBER)
@@ -178,11 +178,14 @@ def records(file, low: int, high: int) -> Iterator[tuple[dict[str, str], bytes]]
             held, at = held[drop:], at + drop
             if not more():
                 return
+            held += ahead.pop()
             continue
         held, at = held[found:], at + found
         if at >= high:
             return
         record = _unpack(held, more)
+        held = b"".join([held, *ahead])
+        ahead.clear()
         if record is None:
             held, at = held[1:], at + 1
             continue
@@ -193,11 +196,12 @@ def records(file, low: int, high: int) -> Iterator[tuple[dict[str, str], bytes]]
 
 def _unpack(start: bytes, more: Callable[[], bytes]) -> tuple[dict[str, str], bytes, int] | None:
     """The record that begins here and its packed size, or None if this isn't the start of one."""
-    unpack, parts, size, feed, checked = zlib.decompressobj(wbits=31), [], 0, start, False
+    unpack, parts, size, feed, checked, cut = zlib.decompressobj(wbits=31), [], 0, start, False, False
     try:
         while not unpack.eof:
             if not feed and not (feed := more()):
-                return None
+                cut = checked
+                break
             size += len(feed)
             parts.append(unpack.decompress(feed))
             feed = b""
@@ -209,6 +213,8 @@ def _unpack(start: bytes, more: Callable[[], bytes]) -> tuple[dict[str, str], by
         return None
     head, gap, content = b"".join(parts).partition(b"\r\n\r\n")
     headers = _headers(head.decode(errors="replace"))
+    if cut:
+        return {"warc-truncated": "unspecified", **headers}, content, size
     if not gap or not head.startswith(b"WARC/") or "warc-type" not in headers or "content-length" not in headers:
         return None
     return headers, content[: int(headers["content-length"])], size - len(unpack.unused_data)
