@@ -141,7 +141,7 @@ def test_a_record_cut_off_at_the_end_is_reported(spark, tmp_path):
     long = random.Random(1).randbytes(3_000_000)
     whole = warc_record({"WARC-Type": "response"}, long)
     (tmp_path / "cut.warc.gz").write_bytes(whole + whole[: len(whole) // 2])
-    files = spark.createDataFrame([(str(tmp_path), "cut.warc.gz", len(whole) * 3 // 2)], "folder string, path string, size long")
+    files = spark.createDataFrame([(str(tmp_path), str(tmp_path / "cut.warc.gz"), len(whole) * 3 // 2)], "folder string, path string, size long")
     for split in (700_000, 1 << 30):
         first, cut = sorted(read_warc(files, split).collect(), key=lambda r: len(r["content"]), reverse=True)
         assert bytes(first["content"]) == long and "warc-truncated" not in first["headers"]
