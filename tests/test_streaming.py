@@ -40,3 +40,26 @@ def test_stream_survives_restart_and_late_rows(spark, tmp_path, odd_wh):
     expected_shadow = views.shadow_from_sides(odd_wh, views.match_side_xg(views.sum_shots(expected), odd_wh.matches))
     assert rows_of(stream_shots.current_match_shadow(spark, root, odd_wh)) == rows_of(expected_shadow)
     assert rows_of(expected) == rows_of(odd_wh.shots)
+
+
+def test_small_files_share_a_batch_and_moved_shots_leave_their_match(spark, tmp_path, odd_wh):
+    feed = spark.read.parquet(os.path.join(data_dir("odd"), "shot_feed.parquet"))
+    landing, schema = str(tmp_path / "landing"), feed.schema
+    matches = [r[0] for r in odd_wh.shots.groupBy("match_id").count().orderBy(F.desc("count"), "match_id").limit(2).collect()]
+    first = feed.where(F.col("match_id").isin(matches))
+    # Made up for the test: a later fetch places every shot of the first match in the second one.
+    moved = first.where(F.col("match_id") == matches[0]).withColumns(
+        {"match_id": F.lit(matches[1]), "fetched_at": F.lit("2030-01-01").cast("timestamp_ntz")}
+    )
+    for name, rows in [("1", first), ("2", moved), ("3", first)]:
+        rows.coalesce(1).write.parquet(os.path.join(landing, name))
+    expected = stream_shots.place_shots(clean_shots(first.unionByName(moved)), odd_wh)
+    expected_shadow = rows_of(views.shadow_from_sides(odd_wh, views.match_side_xg(views.sum_shots(expected), odd_wh.matches)))
+    assert [r[0] for r in expected_shadow] == [matches[1]]
+    for size, batches in [(1 << 30, 1), (1, 3)]:
+        root = str(tmp_path / f"stream-{size}")
+        stream = stream_shots.read_shot_stream(spark, os.path.join(landing, "*"), schema, size)
+        stream_shots.start_shot_stream(spark, stream, odd_wh, root).awaitTermination()
+        assert len([f for f in os.listdir(os.path.join(root, "shot_log")) if f.startswith("batch=")]) == batches
+        assert rows_of(stream_shots.current_shots(spark, root, odd_wh)) == rows_of(expected)
+        assert rows_of(stream_shots.current_match_shadow(spark, root, odd_wh)) == expected_shadow

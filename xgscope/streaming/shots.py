@@ -3,15 +3,16 @@
 The shot feed re-delivers shots (a later fetch with a changed xG), repeats
 rows exactly and lands some rows weeks late. Nothing may be dropped for
 lateness, so a watermark cannot bound the state; instead each micro-batch is
-cleaned, reduced to one row per shot id, and written as its own partition of
-an append-only *shot log* (``batch=N``). The current shot table is the
-latest version of every shot id across the log, placed against the fixed
-teams, matches and players exactly as a batch load would place it.
+cleaned and written as its own partition of an append-only *shot log*
+(``batch=N``). The current shot table is the latest version of every shot id
+across the log, placed against the fixed teams, matches and players exactly
+as a batch load would place it.
 
-Each micro-batch also revises only the matches it touches: for those matches
-the current shots are re-read from the log, summed per side, and written to
-a *match log* partition. The current verdicts are the latest revision of
-every match.
+Each micro-batch also revises the matches it touches: it looks up the earlier
+versions of its own shots and writes, per match and team, by how much shots
+and xG change, to a *match log* partition. The changes of a match add up to
+its current scoreline. A batch takes files up to a size, not up to a number, so
+that many small files do not make as many lookups.
 
 Writing a batch's partitions with ``overwrite`` makes a replayed batch (after
 a failure between the write and the checkpoint commit) idempotent, and the
@@ -34,12 +35,14 @@ from xgscope.sources.warehouse import Warehouse, schema_of
 
 SHOT_LOG = "shot_log"
 MATCH_LOG = "match_log"
-MATCH_LOG_SCHEMA = "match_id bigint, hx decimal(26,4), ax decimal(26,4), shots bigint"
 
 
-def read_shot_stream(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Raw shot rows as a stream of Parquet files landing under ``path`` (a folder or glob)."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+def read_shot_stream(spark: SparkSession, path: str, schema, batch_size: int = 1 << 30) -> DataFrame:
+    """Raw shot rows as a stream of Parquet files landing under ``path`` (a folder or glob).
+
+    A micro-batch takes files up to ``batch_size`` bytes in all, and one file at least.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size).parquet(path)
 
 
 def _partition(root: str, log: str, batch_id: int) -> str:
@@ -50,32 +53,30 @@ def _log(spark: SparkSession, root: str, log: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, log))
 
 
-def place_shots(latest: DataFrame, wh: Warehouse) -> DataFrame:
-    """Warehouse shot rows for cleaned shots already reduced to one version per shot id."""
-    empty = latest.sparkSession.createDataFrame([], schema_of("shots"))
-    return load.load_shots(empty, latest, wh.teams, wh.matches, wh.players).table
-
-
-def _latest_versions(rows: DataFrame) -> DataFrame:
-    return load.latest_per_key(rows.drop("batch"), ["shot_id"])
+def place_shots(versions: DataFrame, wh: Warehouse) -> DataFrame:
+    """Warehouse shot rows for the latest versions of cleaned shots."""
+    empty = versions.sparkSession.createDataFrame([], schema_of("shots"))
+    return load.load_shots(empty, versions, wh.teams, wh.matches, wh.players).table
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wh: Warehouse, root: str) -> None:
     """Fold one micro-batch of raw shot rows into the shot log and revise the matches it touches."""
-    cleaned = load.latest_per_key(clean_shots(batch), ["shot_id"])
-    cleaned.write.mode("overwrite").parquet(_partition(root, SHOT_LOG, batch_id))
+    clean_shots(batch).write.mode("overwrite").parquet(_partition(root, SHOT_LOG, batch_id))
 
     log = _log(spark, root, SHOT_LOG)
-    ids = cleaned.select("shot_id").distinct()
-    # Matches holding any version of a shot in this batch: a re-delivery may move a shot.
-    touched = log.join(ids, "shot_id", "left_semi").select("match_id").distinct()
-    shot_ids = log.join(touched, "match_id", "left_semi").select("shot_id").distinct()
-    current = place_shots(_latest_versions(log.join(shot_ids, "shot_id", "left_semi")), wh)
-    sides = views.match_side_xg(views.sum_shots(current.join(touched, "match_id", "left_semi")), wh.matches)
-    revised = touched.join(sides, "match_id", "left").select(
-        "match_id", "hx", "ax", F.coalesce(F.col("shots"), F.lit(0)).cast("bigint").alias("shots")
+    new = log.where(F.col("batch") == batch_id).drop("batch")
+    earlier = log.where(F.col("batch") < batch_id).drop("batch").join(new.select("shot_id"), "shot_id", "left_semi")
+    # A re-delivery may move a shot to another match, which then loses what the first one gains.
+    before = place_shots(earlier, wh).select("match_id", "team_id", F.lit(-1).alias("shots"), (-F.col("xg_value")).alias("xg"))
+    after = place_shots(earlier.unionByName(new), wh).select("match_id", "team_id", F.lit(1).alias("shots"), F.col("xg_value").alias("xg"))
+    changes = _sum_changes(after.unionByName(before)).where("shots != 0 or xg != 0")
+    changes.write.mode("overwrite").parquet(_partition(root, MATCH_LOG, batch_id))
+
+
+def _sum_changes(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("match_id", "team_id").agg(
+        F.sum("shots").alias("shots"), F.sum("xg").cast("decimal(16,4)").alias("xg")
     )
-    revised.write.mode("overwrite").parquet(_partition(root, MATCH_LOG, batch_id))
 
 
 def start_shot_stream(
@@ -96,13 +97,10 @@ def start_shot_stream(
 
 def current_shots(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     """The shot table now: the latest fetched version of every shot id, placed like a batch load."""
-    return place_shots(_latest_versions(_log(spark, root, SHOT_LOG)), wh)
+    return place_shots(_log(spark, root, SHOT_LOG).drop("batch"), wh)
 
 
 def current_match_shadow(spark: SparkSession, root: str, wh: Warehouse, draw_gap: float = 1) -> DataFrame:
-    """Each match's shot-xG scoreline and verdict from its latest revision."""
-    revisions = _log(spark, root, MATCH_LOG)
-    latest = revisions.groupBy("match_id").agg(
-        F.max_by(F.struct("hx", "ax", "shots"), F.col("batch")).alias("r")
-    ).select("match_id", "r.*")
-    return views.shadow_from_sides(wh, latest.filter(F.col("shots") > 0), draw_gap)
+    """Each match's shot-xG scoreline and verdict after all revisions."""
+    totals = _sum_changes(_log(spark, root, MATCH_LOG)).where("shots > 0")
+    return views.shadow_from_sides(wh, views.match_side_xg(totals, wh.matches), draw_gap)
