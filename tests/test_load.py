@@ -31,6 +31,13 @@ def test_latest_per_key_keeps_latest_fetch_once(spark):
     assert [(k, v) for k, v, _ in got] == [(1, "new"), (2, "only"), (3, None)]
 
 
+def test_latest_per_key_sorts_no_rows_before_the_exchange(spark):
+    df = frame(spark, "k bigint, v string, fetched_at timestamp_ntz", [{"k": 1, "v": "only", "fetched_at": ts("2024-01-01")}])
+    plan = load.latest_per_key(df, ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan.partition("Exchange")[2]
+
+
 def test_shot_skip_reasons_in_order(spark):
     teams = frame(spark, "team_id bigint, team_name string", [
         {"team_id": 1, "team_name": "Alpha"}, {"team_id": 2, "team_name": "Beta"}, {"team_id": 3, "team_name": "Beta"},
