@@ -30,3 +30,8 @@ def test_plan_stays_in_the_jvm_without_pairwise_joins(spark, name):
 def test_penalty_filter_reaches_the_scan(spark):
     plan = _plan(feed_queries.penalty_takers(spark, data_dir("odd")))
     assert "PushedFilters: [IsNotNull(situation), EqualTo(situation,Penalty)" in plan
+
+
+def test_game_states_read_the_shot_feed_once(spark):
+    plan = _plan(feed_queries.game_state_xg(spark, data_dir("odd")))
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "fetched_at" in line]) == 1
