@@ -63,3 +63,15 @@ def test_small_files_share_a_batch_and_moved_shots_leave_their_match(spark, tmp_
         assert len([f for f in os.listdir(os.path.join(root, "shot_log")) if f.startswith("batch=")]) == batches
         assert rows_of(stream_shots.current_shots(spark, root, odd_wh)) == rows_of(expected)
         assert rows_of(stream_shots.current_match_shadow(spark, root, odd_wh)) == expected_shadow
+
+
+def test_first_batch_places_each_shot_once_and_without_text(spark, tmp_path, odd_wh, monkeypatch):
+    feed = spark.read.parquet(os.path.join(data_dir("odd"), "shot_feed.parquet"))
+    place, placed = stream_shots.place_shots, []
+    monkeypatch.setattr(stream_shots, "place_shots", lambda versions, wh: placed.append(versions) or place(versions, wh))
+    stream_shots.apply_batch(spark, feed, 0, odd_wh, str(tmp_path))
+    [versions] = placed
+    assert versions.where("situation is not null or last_action is not null").isEmpty()
+    monkeypatch.undo()
+    expected = views.shadow_from_sides(odd_wh, views.match_side_xg(views.sum_shots(odd_wh.shots), odd_wh.matches))
+    assert rows_of(stream_shots.current_match_shadow(spark, str(tmp_path), odd_wh)) == rows_of(expected)

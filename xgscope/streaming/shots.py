@@ -36,6 +36,9 @@ from xgscope.sources.warehouse import Warehouse, schema_of
 SHOT_LOG = "shot_log"
 MATCH_LOG = "match_log"
 
+NOT_SCORED = ("is_goal", "result", "situation", "body_part", "minute", "x_coord", "y_coord", "player_assisted", "last_action")
+"""Columns of a shot that its match's xG scoreline doesn't depend on."""
+
 
 def read_shot_stream(spark: SparkSession, path: str, schema, batch_size: int = 1 << 30) -> DataFrame:
     """Raw shot rows as a stream of Parquet files landing under ``path`` (a folder or glob).
@@ -63,14 +66,19 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wh: Wareho
     """Fold one micro-batch of raw shot rows into the shot log and revise the matches it touches."""
     clean_shots(batch).write.mode("overwrite").parquet(_partition(root, SHOT_LOG, batch_id))
 
+    # Scorelines need no more of a shot than its place and xG; the other columns stay out of the exchange.
     log = _log(spark, root, SHOT_LOG)
+    log = log.withColumns({c: F.lit(None).cast(log.schema[c].dataType) for c in NOT_SCORED})
     new = log.where(F.col("batch") == batch_id).drop("batch")
     earlier = log.where(F.col("batch") < batch_id).drop("batch").join(new.select("shot_id"), "shot_id", "left_semi")
+
+    def scored(versions: DataFrame, sign: int) -> DataFrame:
+        placed = place_shots(versions, wh)
+        return placed.select("match_id", "team_id", F.lit(sign).alias("shots"), (sign * F.col("xg_value")).alias("xg"))
+
     # A re-delivery may move a shot to another match, which then loses what the first one gains.
-    before = place_shots(earlier, wh).select("match_id", "team_id", F.lit(-1).alias("shots"), (-F.col("xg_value")).alias("xg"))
-    after = place_shots(earlier.unionByName(new), wh).select("match_id", "team_id", F.lit(1).alias("shots"), F.col("xg_value").alias("xg"))
-    changes = _sum_changes(after.unionByName(before)).where("shots != 0 or xg != 0")
-    changes.write.mode("overwrite").parquet(_partition(root, MATCH_LOG, batch_id))
+    changes = scored(earlier.unionByName(new), 1).unionByName(scored(earlier, -1)) if batch_id else scored(new, 1)
+    _sum_changes(changes).where("shots != 0 or xg != 0").write.mode("overwrite").parquet(_partition(root, MATCH_LOG, batch_id))
 
 
 def _sum_changes(changes: DataFrame) -> DataFrame:
