@@ -152,3 +152,21 @@ def test_ratio_of_very_large_totals_is_exact(spark):
     units = 240_000_000_000 * 10_000
     row = spark.range(1).select(round_ratio(F.lit(units), F.lit(7 * 10**12), 4, 20).alias("r")).first()
     assert row["r"] == (Decimal(units) / (7 * 10**12)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+
+
+def test_long_dicts_are_read_in_one_go(spark):
+    # Made up for the test: one text of plain members, and one that an escape keeps from being plain.
+    members = {f"k{i}": str(i) for i in range(8000)}
+    texts = [repr(members), repr(members | {"title": "it's \\ \"so\""})]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", parse_pydict("t").alias("m"))
+    assert {r["i"]: len(r["m"]) for r in rows.collect()} == {0: 8000, 1: 8001}
+    # Rewriting one token must not split the whole text again.
+    plan = spark.createDataFrame([("{}",)], "t string").select(parse_pydict("t").alias("m"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan[plan.index("lambdafunction("):]
+
+
+def test_plain_numbers_and_odd_commas_read_as_python_does(spark):
+    texts = ["{'a': 0}", "{'a': 10, 'b': 'x'}", "{'a': 007}", "{'a': '1', }", "{'a': 1,}", "{'a': '1',, 'b': '2'}", "{'a': 'x'}\n", "{'a': '', '': 'b'}", "{'a': 12345678901234567890123}"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_pydict("t").alias("m"))
+    expected = {t: _expected(t) for t in texts if "007" not in t}
+    assert {t: m for t, m in df.collect() if "007" not in t} == expected

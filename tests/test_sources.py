@@ -134,3 +134,10 @@ def test_player_lists_become_a_row_per_player(spark):
 def test_column_profiles_count_rows_and_nulls(spark):
     rows = spark.createDataFrame([(1, "", None), (1, "", None), (None, None, float("nan"))], "`a.b` int, text string, x double")
     assert rows_of(profile.profile_columns(rows)) == [("a.b", "int", 3, 1), ("text", "string", 3, 1), ("x", "double", 3, 2)]
+
+
+def test_payloads_of_one_file_are_dealt_out_before_they_are_parsed(spark):
+    # Made up for the test: an empty history is enough to see the plan.
+    landed = spark.createDataFrame([("L", "2023", None, "{}")], "league string, season string, fetched_at timestamp_ntz, payload string")
+    plan = payloads.ingest_team_history(landed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("from_json") < plan.index("RepartitionByExpression")
