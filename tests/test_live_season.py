@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from helpers import data_dir, rows_of
 
+from xgscope.operators import load
 from xgscope.plans import live_season, pipeline
-from xgscope.sources.warehouse import read_warehouse
+from xgscope.sources.warehouse import empty_warehouse, read_warehouse
 
 
 def _tables(wh):
@@ -29,3 +30,11 @@ def test_split_fetches_give_the_tables_of_one_load(spark, tmp_path):
     late = live_season.fetched(feeds, since=cut)
     assert _tables(live_season.update_warehouse(spark, root, late)) == expected
     assert _tables(live_season.update_warehouse(spark, root, late)) == expected
+
+
+def test_shots_reduced_to_one_row_each_are_not_shuffled_again(spark):
+    shots = pipeline.clean_feeds(pipeline.read_feeds(spark, data_dir("odd"))).shots
+    none = empty_warehouse(spark)
+    table = load.load_shots(none.shots, shots.select(*load.SHOT_SOURCE), none.teams, none.matches, none.players, reduced=True).table
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert [step for step in ("Aggregate", "Repartition", "Join") if step in plan] == []

@@ -3,7 +3,7 @@
 A plain load never changes a stored match or shot. While a season runs, fixtures get their
 scores and shots are corrected, so here the newest fetch wins, and rows that could not be placed
 are tried again. For this the warehouse keeps, beside each version, the latest cleaned row per
-match, shot and team-history entry, placed or not, and the first name seen per team. They grow
+match, shot and team-history entry, placed or not, and the first name seen per team; of a shot, the columns its table needs. They grow
 with the number of matches and shots, not with the number of fetches.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xgscope.operators import clean
-from xgscope.operators.load import STAT_ENTRY_KEY, latest_per_key
+from xgscope.operators.load import SHOT_SOURCE, STAT_ENTRY_KEY, latest_per_key
 from xgscope.plans.pipeline import Feeds, Processed, publish_staged, stage_load
 from xgscope.sources.warehouse import Warehouse, latest, read_dataset, read_warehouse
 
@@ -48,7 +48,7 @@ def update_warehouse(spark: SparkSession, root: str, feeds: Feeds) -> Warehouse:
         matches = clean.clean_matches(feeds.match_feed)
         names = keep("team_names", clean.first_team_names(matches), clean.earliest_names)
         newest = Processed(
-            shots=keep("shots", clean.clean_shots(feeds.shot_feed), lambda df: latest_per_key(df, ["shot_id"])),
+            shots=keep("shots", clean.clean_shots(feeds.shot_feed).select(*SHOT_SOURCE), lambda df: latest_per_key(df, ["shot_id"])),
             players=clean.clean_players(feeds.player_feed),
             matches=keep("matches", matches, lambda df: latest_per_key(df, ["match_id"])),
             team_stats=keep(

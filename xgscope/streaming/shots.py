@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from xgscope.operators import load
 from xgscope.operators.clean import clean_shots
 from xgscope.plans import views
-from xgscope.sources.warehouse import Warehouse, schema_of
+from xgscope.sources.warehouse import Warehouse, no_rows, schema_of
 
 SHOT_LOG = "shot_log"
 MATCH_LOG = "match_log"
@@ -58,7 +58,7 @@ def _log(spark: SparkSession, root: str, log: str) -> DataFrame:
 
 def place_shots(versions: DataFrame, wh: Warehouse) -> DataFrame:
     """Warehouse shot rows for the latest versions of cleaned shots."""
-    empty = versions.sparkSession.createDataFrame([], schema_of("shots"))
+    empty = no_rows(versions.sparkSession, schema_of("shots"))
     return load.load_shots(empty, versions, wh.teams, wh.matches, wh.players).table
 
 
