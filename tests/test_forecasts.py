@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import threading
 from collections import Counter, defaultdict
 from dataclasses import replace
 from decimal import Decimal
@@ -105,6 +106,25 @@ def test_xg_model_of_a_single_match_or_no_shots(spark, tmp_path):
     assert xg_model.train_xg_model(shots.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_xg_model_keeps_no_shots_in_memory_while_it_is_fitted(spark, tmp_path):
+    _, shots = made_up_shots(spark, 400)
+    kept, done = set(), threading.Event()
+
+    def watch():
+        while not done.wait(0.01):
+            kept.update(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+
+    before = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        xg_model.train_xg_model(shots, str(tmp_path / "m"))
+    finally:
+        done.set()
+        watcher.join()
+    assert kept <= before
+
+
 @pytest.fixture(scope="module")
 def shooters(spark):
     """Players with their own habits, one of them with far more shots, one with too few, and two alike."""
