@@ -106,3 +106,17 @@ def test_changed_feeds_are_loaded_again(spark, tmp_path):
     extra = spark.read.parquet(feed_path(feeds, "shot_feed")).withColumn("id", F.col("id") + 10**12)
     extra.write.mode("append").parquet(feed_path(feeds, "shot_feed"))
     assert pipeline.warehouse_from_feeds(spark, feeds).shots.count() == 2 * before
+
+
+def test_analyses_in_a_row_share_their_sums(spark, odd_wh, tmp_path):
+    folder = str(tmp_path / "analyses")
+    counts = {r["query"]: r["rows"] for r in pipeline.run_analysis_scripts(spark, odd_wh, folder).collect()}
+    assert set(counts) == set(analyses.ANALYSES)
+    for name in ("team_xg_summary", "consistent_finishers", "verdict_distribution", "peak_form"):
+        written = rows_of(spark.read.parquet(os.path.join(folder, name)))
+        assert written == rows_of(analyses.ANALYSES[name](odd_wh)) and len(written) == counts[name]
+
+    # With the sums written, these read neither the shots nor the finer sums again.
+    summed = views.write_sums(odd_wh, str(tmp_path / "sums"))
+    for name in ("team_xg_summary", "worst_finishers", "verdict_distribution", "form_volatility"):
+        assert not [f for f in analyses.ANALYSES[name](summed).inputFiles() if "/shots/" in f or "/shot_totals/" in f]
