@@ -141,3 +141,13 @@ def test_payloads_of_one_file_are_dealt_out_before_they_are_parsed(spark):
     landed = spark.createDataFrame([("L", "2023", None, "{}")], "league string, season string, fetched_at timestamp_ntz, payload string")
     plan = payloads.ingest_team_history(landed)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("from_json") < plan.index("RepartitionByExpression")
+
+
+def test_shot_payloads_meet_their_match_before_they_are_parsed(spark):
+    # Made up for the test: one payload and one match are enough to see the plan.
+    landed = spark.createDataFrame([(1, None, "{}")], "match_id bigint, fetched_at timestamp_ntz, payload string")
+    side, goals = "struct<id:string,title:string,short_title:string>", "struct<h:string,a:string>"
+    matches = spark.createDataFrame([], f"id bigint, isResult boolean, datetime string, h {side}, a {side}, goals {goals}, season string")
+    shots = payloads.ingest_shots_payload(landed, matches.union(matches))
+    plan = shots._jdf.queryExecution().analyzed().toString()
+    assert plan.index("from_json") < plan.index("Join Inner")
