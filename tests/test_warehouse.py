@@ -77,7 +77,7 @@ def test_a_version_is_published_once(spark, tmp_path):
     assert not publish(spark, str(tmp_path), Version(1, {"shots": ["b"]}))
     assert latest(spark, str(tmp_path)).folders == {"shots": ["a"]}
     # Shared file systems get the marker by renaming.
-    marker, files = warehouse._file_system(spark, str(tmp_path / "_commits" / "2.json"))
+    marker, files = warehouse.file_system(spark, str(tmp_path / "_commits" / "2.json"))
     assert warehouse._rename_new(spark, files, marker, "draft-1", '{"number": 2}')
     assert not warehouse._rename_new(spark, files, marker, "draft-2", '{"number": 3}')
     assert latest(spark, str(tmp_path)) == Version(2)
